@@ -29,6 +29,8 @@ KINDS = ("user", "product")
 # Spark ML gets about this many ratings per block, and is not used if a single id has more.
 RATINGS_PER_TASK = 5_000_000
 _LARGEST_INT = 2**31 - 1
+# Scores have no range check, and one far beyond this makes Spark ML's Cholesky solver fail.
+_TAME_SCORE = 1e4
 # Lineage is cut after this many iterations.
 _ITERATIONS_PER_PLAN = 5
 
@@ -82,7 +84,8 @@ def fit(
     ratings = scored_ratings(ratings).select("user_id", "product_id", "score")
     ids = with_position(rating_counts(ratings), ["kind", "id"], "code")
     id_count, mention_count, busiest = ids.agg(F.count("*"), F.sum("rating_count"), F.max("rating_count")).first()
-    if not 0 < id_count <= _LARGEST_INT or busiest > ratings_per_task:
+    has_wild_scores = not ratings.where(~F.col("score").between(-_TAME_SCORE, _TAME_SCORE)).isEmpty()
+    if not 0 < id_count <= _LARGEST_INT or busiest > ratings_per_task or has_wild_scores:
         stack = Stack((Setting(rank, reg),))
         users, products = _alternate(materialize(score_pairs(ratings)), stack, iterations, seed)
         return _unpacked_model(users, products, stack, iterations, seed)

@@ -102,8 +102,8 @@ def search_visits(
     pieces = _search_tiles(index, visits, key, k, above, barred)
     if index.block_count == 1:
         return pieces
-    best = top_k(flatten(pieces), [key], [F.desc("score"), index.item], k)
-    return best.groupBy(key).agg(ordered_list("rank", index.item, "score").alias("recs"))
+    best = top_k(flatten(pieces.toDF("id", "recs")), ["id"], [F.desc("score"), index.item], k)
+    return best.groupBy("id").agg(ordered_list("rank", index.item, "score")).toDF(key, "recs")
 
 
 def with_floor(queries: DataFrame, above: float, floors: DataFrame | None) -> DataFrame:

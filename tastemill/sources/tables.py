@@ -134,3 +134,5 @@ LOG_HEALTH = Table(
     "malformed_count bigint, late_count bigint",
     key=("hour_start",),
 )
+
+BY_NAME = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}

@@ -1,6 +1,7 @@
 import pytest
 
 from tastemill.sources.store import Store
+from tests.shops import OddRows, write_shop
 from tests.support import local_session, sample_dir
 
 
@@ -27,3 +28,18 @@ def large_shop_dir():
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, tmp_path / "store")
+
+
+@pytest.fixture(scope="session")
+def odd_shop_dir(spark, tmp_path_factory):
+    return write_shop(tmp_path_factory.mktemp("odd_shop"), OddRows(seed=1).tables())
+
+
+@pytest.fixture(scope="session")
+def empty_shop_dir(spark, tmp_path_factory):
+    return write_shop(tmp_path_factory.mktemp("empty_shop"), {})
+
+
+@pytest.fixture(scope="session", params=["shop_dir", "odd_shop_dir"])
+def any_shop_dir(request):
+    return request.getfixturevalue(request.param)

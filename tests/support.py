@@ -1,7 +1,12 @@
 """Helpers shared by the tests."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -9,6 +14,26 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill.sources.folders import Folders
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_write(number: int) -> Iterator[None]:
+    """From the given write to any store on, fail after the data is on disk but before it is published."""
+    writes, touch = count(1), Folders.touch
+
+    def failing_touch(folders: Folders, path: str) -> None:
+        if next(writes) >= number:
+            raise Stopped
+        touch(folders, path)
+
+    with patch.object(Folders, "touch", failing_touch):
+        yield
+
 
 def local_session() -> SparkSession:
     """A local session whose time zone is deliberately not UTC, since no result may depend on it."""
@@ -26,6 +51,24 @@ def local_session() -> SparkSession:
     return spark
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
