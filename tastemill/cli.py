@@ -72,7 +72,8 @@ def _recommend_from_vectors(
     events: DataFrame, store: Store, interval: str | None = defaults.TRIGGER_INTERVAL
 ) -> StreamingQuery:
     """Keep users' lists current, with similarities taken straight from the exported model's product vectors."""
-    return recommender.start_recommender(events, store, interval, VectorSimilarities(store.read(tables.PRODUCT_FACTORS)))
+    cosines = VectorSimilarities(store.read(tables.PRODUCT_FACTORS))
+    return recommender.start_recommender(events, store, interval, cosines)
 
 
 # A command's arguments are the parameters of its function: positional without a default, options with one.
@@ -133,12 +134,13 @@ _INPUTS = {
 # How every other parameter is parsed. Those that are missing here keep their defaults.
 _ARGUMENTS = {
     **{name: {"help": "Parquet files, or for a stream kafka://host:port/topic"} for name in _INPUTS},
-    **{name: {"type": topic, "help": "a folder, or kafka://host:port/topic"} for name in ("destination", "rating_topic")},
+    **{name: {"type": topic, "help": "a folder or kafka://host:port/topic"} for name in ("destination", "via")},
     **{name: {"help": "UTF-8 text, or a .parquet archive of lines"} for name in ("product_file", "rating_file")},
-    **{name: {"type": int} for name in ("rank", "iterations", "seed", "k", "neighbours", "buckets", "size", "wanted_id")},
+    **{name: {"type": int} for name in ("rank", "iterations", "seed", "k", "neighbours", "buckets", "size")},
     **{name: {"type": float} for name in ("reg", "threshold")},
     **{name: {"type": _pair, "nargs": "+", "metavar": "KEY=VALUE"} for name in ("options", "names")},
     **{name: {} for name in ("time_zone", "batch_id", "interval", "retraining_interval", "statement", "source_format")},
+    "wanted_id": {"type": int},
     "ranks": {"type": int, "nargs": "+"},
     "regs": {"type": float, "nargs": "+"},
     "strict": {"action": "store_true", "help": "fail on the first malformed line"},

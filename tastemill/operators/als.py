@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from tastemill.defaults import MODEL_ITERATIONS, MODEL_RANK, MODEL_REG, SEED
 from tastemill.functions.vectors import dot
 from tastemill.operators.cleaning import rated_pairs, scored_ratings
-from tastemill.operators.least_squares import LeastSquares, gram_matrix, unpacked
+from tastemill.operators.least_squares import LeastSquares, both_equations, gram_matrix, unpacked
 from tastemill.operators.matrices import values
 from tastemill.operators.positions import with_position
 from tastemill.operators.ridge import Setting, Stack
 from tastemill.session import parallelism, spread
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import materialize, scratch_scope
 
 KINDS = ("user", "product")
 # Spark ML gets about this many ratings per block, and is not used if a single id has more.
@@ -31,6 +31,8 @@ RATINGS_PER_TASK = 5_000_000
 _LARGEST_INT = 2**31 - 1
 # Scores have no range check, and one far beyond this makes Spark ML's Cholesky solver fail.
 _TAME_SCORE = 1e4
+# Settings are fitted side by side while their ranks add up to no more than this.
+_RANKS_PER_PASS = 600
 # Lineage is cut after this many iterations.
 _ITERATIONS_PER_PLAN = 5
 
@@ -69,7 +71,8 @@ def rating_counts(ratings: DataFrame) -> DataFrame:
 def score_pairs(ratings: DataFrame) -> DataFrame:
     """The scored ratings summed up per user and product, which is all that least squares needs of repeats."""
     pairs = scored_ratings(ratings).groupBy("user_id", "product_id")
-    return pairs.agg(F.expr("count(*) AS ratings"), F.expr("double(count(*)) AS weight"), F.expr("sum(score) AS target"))
+    sums = pairs.agg(F.count("*").alias("ratings"), F.sum("score").alias("target"))
+    return sums.withColumn("weight", F.col("ratings").cast("double"))
 
 
 def fit(
@@ -86,9 +89,7 @@ def fit(
     id_count, mention_count, busiest = ids.agg(F.count("*"), F.sum("rating_count"), F.max("rating_count")).first()
     has_wild_scores = not ratings.where(~F.col("score").between(-_TAME_SCORE, _TAME_SCORE)).isEmpty()
     if not 0 < id_count <= _LARGEST_INT or busiest > ratings_per_task or has_wild_scores:
-        stack = Stack((Setting(rank, reg),))
-        users, products = _alternate(materialize(score_pairs(ratings)), stack, iterations, seed)
-        return _unpacked_model(users, products, stack, iterations, seed)
+        return fit_in_blocks(ratings, rank, reg, iterations, seed)
 
     codes = {
         kind: ids.where(F.col("kind") == kind).selectExpr(f"id AS {kind}_id", f"int(code) AS {kind}")
@@ -107,6 +108,15 @@ def fit(
     return FactorModel(users, products, rank, reg, iterations, seed)
 
 
+def fit_in_blocks(
+    ratings: DataFrame, rank: int, reg: float, iterations: int = MODEL_ITERATIONS, seed: int = SEED
+) -> FactorModel:
+    """The same model as ``fit``, through ``least_squares``, which has no limit on ids or on ratings per id."""
+    pairs, stack = materialize(score_pairs(ratings)), Stack((Setting(rank, reg),))
+    users, products = _alternate(both_equations(pairs, stack), _random_products(pairs, stack, seed), stack, iterations)
+    return _unpacked_model(users, products, stack, iterations, seed)
+
+
 def fit_implicit(
     ratings: DataFrame, rank: int = 64, reg: float = 0.5, alpha: float = 10.0, iterations: int = 4, seed: int = SEED
 ) -> FactorModel:
@@ -119,38 +129,29 @@ def fit_implicit(
     counted = rated_pairs(ratings).groupBy("user_id", "product_id").count()
     pairs = counted.selectExpr("user_id", "product_id", "1L AS ratings", f"{extra} AS weight", f"1 + {extra} AS target")
     pairs, stack = materialize(pairs), Stack((Setting(rank, reg),), np.float32)
-    user_side, product_side = LeastSquares(pairs, "user_id", stack), LeastSquares(pairs, "product_id", stack)
+    user_side, product_side = both_equations(pairs, stack)
     products = _random_products(pairs, stack, seed, lowest=-1.0)
     for _ in range(iterations):
-        users = materialize(user_side.solve(products, gram_matrix(products, stack)))
-        products = materialize(product_side.solve(users, gram_matrix(users, stack)))
+        users = materialize(user_side.solve(products, stack, gram_matrix(products, stack)))
+        products = materialize(product_side.solve(users, stack, gram_matrix(users, stack)))
     return _unpacked_model(users, products, stack, iterations, seed)
 
 
 def holdout_errors(
     train: DataFrame, test: DataFrame, settings: Sequence[Setting], iterations: int = MODEL_ITERATIONS, seed: int = SEED
-) -> list[tuple[int, float | None]]:
-    """Per setting, how many ``test`` ratings a fit to the ``train`` pairs can score, and their RMSE.
+) -> Iterator[dict[Setting, tuple[int, float | None]]]:
+    """Per setting, how many ``test`` ratings a fit to the ``train`` ratings can score, and their RMSE.
 
-    The settings are fitted side by side, so they share every scan and shuffle of the ratings.
+    Settings are fitted side by side in a few passes, in which they share every scan and shuffle of the ratings.
+    Each pass's results are yielded as soon as they are known.
     """
-    stack = Stack(tuple(settings), np.float32)
-    users, products = _alternate(train, stack, iterations, seed)
-    starts = np.cumsum([0, *(setting.rank for setting in settings[:-1])])
-
-    def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            terms = stack.matrix(batch["user"]) * stack.matrix(batch["product"])
-            errors = values(batch["score"])[:, None] - np.add.reduceat(terms, starts, axis=1, dtype=np.float64)
-            sums = [np.arange(len(starts)), np.full(len(starts), len(batch)), (errors * errors).sum(axis=0)]
-            yield pa.record_batch(sums, ["setting", "scored", "squared"])
-
-    scored = spread(test).join(users.toDF("user_id", "user"), "user_id")
-    scored = scored.join(products.toDF("product_id", "product"), "product_id").select("score", "user", "product")
-    sums = scored.mapInArrow(squared_errors, "setting bigint, scored bigint, squared double").groupBy("setting")
-    totals = sums.agg(F.sum("scored"), F.expr("sqrt(sum(squared) / sum(scored))")).collect()
-    found = {setting: (count, rmse) for setting, count, rmse in totals}
-    return [found.get(setting, (0, None)) for setting in range(len(settings))]
+    pairs, stacks = materialize(score_pairs(train)), list(_side_by_side(settings))
+    sides = both_equations(pairs, max(stacks, key=lambda stack: stack.width))
+    for stack in stacks:
+        with scratch_scope(pairs.sparkSession):
+            users, products = _alternate(sides, _random_products(pairs, stack, seed), stack, iterations)
+            errors = _stacked_errors(test, users, products, stack)
+        yield errors
 
 
 def with_predictions(rows: DataFrame, users: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
@@ -168,26 +169,58 @@ def with_predictions(rows: DataFrame, users: DataFrame, products: DataFrame, how
     )
 
 
-def _alternate(pairs: DataFrame, stack: Stack, iterations: int, seed: int) -> tuple[DataFrame, DataFrame]:
+def _side_by_side(settings: Sequence[Setting]) -> Iterator[Stack]:
+    together: list[Setting] = []
+    for setting in settings:
+        if together and sum(other.rank for other in together) + setting.rank > _RANKS_PER_PASS:
+            yield Stack(tuple(together), np.float32)
+            together = []
+        together.append(setting)
+    yield Stack(tuple(together), np.float32)
+
+
+def _alternate(
+    sides: tuple[LeastSquares, LeastSquares], products: DataFrame, stack: Stack, iterations: int
+) -> tuple[DataFrame, DataFrame]:
     """Packed user and product vectors after the iterations, each of which sets the users and then the products."""
-    user_side, product_side = LeastSquares(pairs, "user_id", stack), LeastSquares(pairs, "product_id", stack)
-    products = _random_products(pairs, stack, seed, lowest=0.0)
+    user_side, product_side = sides
     for done in range(1, iterations):
-        products = product_side.solve(user_side.solve(products))
+        products = product_side.solve(user_side.solve(products, stack), stack)
         if done % _ITERATIONS_PER_PLAN == 0:
             products = materialize(products)
-    users = materialize(user_side.solve(products))
-    return users, materialize(product_side.solve(users))
+    users = materialize(user_side.solve(products, stack))
+    return users, materialize(product_side.solve(users, stack))
+
+
+def _stacked_errors(
+    test: DataFrame, users: DataFrame, products: DataFrame, stack: Stack
+) -> dict[Setting, tuple[int, float | None]]:
+    starts = np.cumsum([0, *(setting.rank for setting in stack.settings[:-1])])
+
+    def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = stack.matrix(batch["user"]) * stack.matrix(batch["product"])
+            errors = values(batch["score"])[:, None] - np.add.reduceat(terms, starts, axis=1, dtype=np.float64)
+            sums = [np.arange(len(starts)), np.full(len(starts), len(batch)), (errors * errors).sum(axis=0)]
+            yield pa.record_batch(sums, ["place", "scored", "squared"])
+
+    scored = spread(test).join(users.toDF("user_id", "user"), "user_id")
+    scored = scored.join(products.toDF("product_id", "product"), "product_id").select("score", "user", "product")
+    sums = scored.mapInArrow(squared_errors, "place bigint, scored bigint, squared double").groupBy("place")
+    totals = sums.agg(F.sum("scored"), F.expr("sqrt(sum(squared) / sum(scored))")).collect()
+    found = {place: (count, rmse) for place, count, rmse in totals}
+    return {setting: found.get(place, (0, None)) for place, setting in enumerate(stack.settings)}
 
 
-def _random_products(pairs: DataFrame, stack: Stack, seed: int, lowest: float) -> DataFrame:
+def _random_products(pairs: DataFrame, stack: Stack, seed: int, lowest: float = 0.0) -> DataFrame:
     """Starting vectors of about unit length, drawn evenly from ``lowest`` to 1 by hashing the id and the seed."""
     draw = f"{lowest}D + {1 - lowest}D * shiftrightunsigned(xxhash64({seed}L, product_id, i), 11) / pow(2, 53)"
     parts = (
         f"flatten(array_repeat(transform(sequence(1, {rank}), i -> ({draw}) * sqrt(3 / {rank})), {len(regs)}))"
         for _, rank, regs in stack.by_rank()
     )
-    return pairs.select("product_id").distinct().selectExpr("product_id AS id", f"concat({', '.join(parts)}) AS features")
+    ids = pairs.select("product_id").distinct()
+    return ids.selectExpr("product_id AS id", f"concat({', '.join(parts)}) AS features")
 
 
 def _unpacked_model(users: DataFrame, products: DataFrame, stack: Stack, iterations: int, seed: int) -> FactorModel:

@@ -45,6 +45,11 @@ def current_catalog(products: DataFrame) -> DataFrame:
     return newest(products.where("product_id IS NOT NULL"), ["product_id"], ["row_id"])
 
 
+def catalog_ids(products: DataFrame) -> DataFrame:
+    """The distinct ids of the catalogue."""
+    return products.select("product_id").dropna().distinct()
+
+
 def usable_vectors(factors: DataFrame, rank: int = STORED_MODEL_RANK) -> DataFrame:
     """The rows whose ``features`` are exactly ``rank`` finite numbers."""
     return factors.where(is_vector("features", rank))

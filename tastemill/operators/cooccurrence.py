@@ -26,7 +26,7 @@ def co_rated_neighbours(pairs: DataFrame, k: int, min_shared: int, basket_size:
     busy = materialize(pairs.groupBy("user_id").count().where(f"count > {basket_size}"))
     busiest = busy.orderBy(F.desc("count"), "user_id").take(_MASK_BITS)
     bits = [(row.user_id, 1 << place) for place, row in enumerate(busiest)]
-    marked = pairs.join(F.broadcast(small_table(pairs.sparkSession, bits, "user_id bigint, bit bigint")), "user_id", "left")
+    marked = pairs.join(small_table(pairs.sparkSession, bits, "user_id bigint, bit bigint"), "user_id", "left")
     profile = [F.expr("count(*) AS raters"), F.expr("coalesce(bit_or(bit), 0L) AS mask")]
     products = materialize(marked.groupBy("product_id").agg(*profile))
     others = products.toDF("similar_id", "other_raters", "other_mask")
@@ -37,7 +37,8 @@ def co_rated_neighbours(pairs: DataFrame, k: int, min_shared: int, basket_size:
     def with_similarity(counted: DataFrame) -> DataFrame:
         shared = counted.withColumn("shared_raters", F.expr("count + bit_count(mask & other_mask)"))
         cosine = rounded(F.expr("shared_raters / sqrt(double(raters) * other_raters)")).alias("similarity")
-        return shared.where(f"shared_raters >= {min_shared}").select("product_id", "similar_id", "shared_raters", cosine)
+        enough = shared.where(F.col("shared_raters") >= min_shared)
+        return enough.select("product_id", "similar_id", "shared_raters", cosine)
 
     counted = _basket_counts(marked.where("bit IS NULL"), busy, basket_size)
     through_baskets = with_similarity(counted.join(products, "product_id").join(others, "similar_id")).selectExpr(

@@ -30,7 +30,8 @@ def connected_components(nodes: DataFrame, links: DataFrame, remnant_edges: int
     edges, merges = links.selectExpr("product_id AS a", "similar_id AS b"), []
     while not merges or edges.count() > remnant_edges:
         around = edges.selectExpr("stack(4, a, a, a, b, b, b, b, a) AS (node, other)")
-        merge = materialize(around.groupBy("node").agg(F.expr(f"min_by(other, xxhash64(other, {len(merges)})) AS root")))
+        luckiest = F.min_by("other", F.xxhash64("other", F.lit(len(merges))))
+        merge = materialize(around.groupBy("node").agg(luckiest.alias("root")))
         ends = edges.join(merge.toDF("a", "root_a"), "a").join(merge.toDF("b", "root_b"), "b").where("root_a <> root_b")
         edges = materialize(ends.selectExpr("least(root_a, root_b) AS a", "greatest(root_a, root_b) AS b").distinct())
         merges.append(merge)
@@ -61,7 +62,7 @@ def pagerank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float
 
 
 def strongest_paths(links: DataFrame, threshold: float) -> DataFrame:
-    """``(product_id, similar_id, strength)`` for all pairs joined by a path whose weights multiply to over ``threshold``.
+    """``(product_id, similar_id, strength)`` for all pairs with a path whose weights multiply to over ``threshold``.
 
     Only paths that improved in the last iteration are extended. Links are banded by weight, and a path is joined
     just to the bands that can keep it above the threshold, so it never meets the mass of a hub's weak links.

@@ -28,5 +28,5 @@ def number_runs(rows: DataFrame, run: Sequence[str], name: str) -> DataFrame:
         shifts.append((*key, before + 1 - first_slot))
         before += size
     schema = f"{placed.select(*run).schema.toDDL()}, _shift bigint"
-    shifted = placed.join(F.broadcast(small_table(placed.sparkSession, shifts, schema)), list(run))
+    shifted = placed.join(small_table(placed.sparkSession, shifts, schema), list(run))
     return shifted.select(*rows.columns, (F.col("_slot") + F.col("_shift")).alias(name))

@@ -23,6 +23,8 @@ from tastemill.sources.scratch import materialize
 
 # Nearly every trigger finds its candidates among this many of its product's nearest neighbours.
 _HEAD_SIZE = 128
+# A long list is narrowed down for spans of this many binary digits of moments, and at last for single moments.
+_SPAN_BITS = (24, 18, 12, 6, 0)
 
 
 class Similarities(Protocol):
@@ -41,7 +43,9 @@ class Similarities(Protocol):
 class StoredSimilarities:
     """Similarities looked up in a table of neighbour lists."""
 
-    def __init__(self, neighbour_lists: DataFrame, threshold: float = SIMILARITY_THRESHOLD, head_size: int = _HEAD_SIZE):
+    def __init__(
+        self, neighbour_lists: DataFrame, threshold: float = SIMILARITY_THRESHOLD, head_size: int = _HEAD_SIZE
+    ):
         self._threshold = threshold
         self._edges = materialize(stored_similarities(neighbour_lists))
         long_lists = self._edges.groupBy("product_id").count().where(f"count > {head_size}").select("product_id")
@@ -58,7 +62,11 @@ class StoredSimilarities:
         found = materialize(found)
         at_risk = triggers.join(self._long_lists, "product_id", "left_semi")
         short = materialize(at_risk.join(found.where(f"rank = {k}"), "moment", "left_anti"))
-        return found.join(short, "moment", "left_anti").unionByName(_nearest_unrated(short, self._edges, rated, k))
+        repeats = short.groupBy("user_id", "product_id").count().agg(F.max("count")).first()[0]
+        if repeats is None:
+            return found
+        search = _nearest_unrated if repeats <= 2 ** _SPAN_BITS[-2] else _nearest_unrated_by_spans
+        return found.join(short, "moment", "left_anti").unionByName(search(short, self._edges, rated, k))
 
     def similar_pairs(self, pairs: DataFrame) -> DataFrame:
         close = self._edges.where(F.col("similarity") > self._threshold)
@@ -123,4 +131,33 @@ def _nearest_unrated(triggers: DataFrame, edges: DataFrame, rated: DataFrame, k:
     neighbours = neighbours.selectExpr("moment", "user_id", "similar_id AS candidate_id", "similarity")
     rated = rated.selectExpr("user_id AS rater_id", "product_id AS rated_id", "since")
     by_then = F.expr("user_id = rater_id AND candidate_id = rated_id AND (since IS NULL OR since <= moment)")
-    return top_k(neighbours.join(rated, by_then, "left_anti"), ["moment"], [F.desc("similarity"), "candidate_id"], k)
+    return top_k(neighbours.join(rated, by_then, "left_anti"), ["moment"], _nearest_first(), k)
+
+
+def _nearest_unrated_by_spans(triggers: DataFrame, edges: DataFrame, rated: DataFrame, k: int) -> DataFrame:
+    """The same, for a user who returns to one product so often that its list must not be read each time.
+
+    All candidates of a span of moments lie among the ``k`` nearest products that outlast it unrated and those that
+    get rated during it, at most one per moment. Each span draws that pool from the pool of the longer span around it.
+    """
+    pair = ["user_id", "product_id"]
+    pool = triggers.select(pair).distinct().join(edges.withColumnRenamed("similar_id", "candidate_id"), "product_id")
+    first_rated = rated.groupBy("user_id", F.col("product_id").alias("candidate_id")).agg(
+        F.expr("bool_or(since IS NULL) AS always"), F.expr("min(since) AS since")
+    )
+    pool = pool.join(first_rated, ["user_id", "candidate_id"], "left").where("always IS NOT TRUE")
+    pool, around = pool.withColumn("span", F.lit(0)), "0"
+    for bits in _SPAN_BITS:
+        spans = triggers.selectExpr(*pair, f"{around} AS around", f"shiftright(moment, {bits}) AS span").distinct()
+        pool = pool.withColumnRenamed("span", "around").join(spans, [*pair, "around"]).drop("around")
+        outlasts = F.expr(f"since IS NULL OR shiftright(since, {bits}) > span")
+        ends_within = F.expr(f"shiftright(since, {bits}) = span")
+        # A product that gets rated within the span forms a group of its own, so the cut spares it.
+        groups = [*pair, "span", F.when(ends_within, F.col("candidate_id"))]
+        pool = top_k(pool.where(outlasts | ends_within if bits else outlasts), groups, _nearest_first(), k)
+        around = f"shiftright(moment, {bits})"
+    return pool.selectExpr("span AS moment", "user_id", "candidate_id", "similarity", "rank")
+
+
+def _nearest_first() -> list[Column]:
+    return [F.desc("similarity"), F.asc("candidate_id")]

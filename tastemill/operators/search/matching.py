@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.numbers import hash_bucket
 from tastemill.operators.ranking import flatten, ordered_list, top_k
 from tastemill.operators.search.tiles import Block, TileSearch
-from tastemill.session import parallelism
+from tastemill.session import parallelism, task_count
 from tastemill.sources.scratch import materialize, small_table
 
 # About this many items share a block, which is all that a task keeps in memory: 26 MB at rank 50.
@@ -21,6 +21,8 @@ BLOCK_ROWS = 65_536
 ROW_ENTRIES = 1_000_000
 # A block with more visitors than this is copied to several tasks, however small the cluster.
 _VISITS_PER_TASK = 500_000
+# A block that needs more copies than this is first dealt out, so that many tasks share the copying.
+_COPIES_FROM_ONE_TASK = 16
 
 
 @dataclass
@@ -118,7 +120,7 @@ def without_spare_copies(items: DataFrame, content: str, k: int | None) -> DataF
 
     Ties go to smaller ids, so no later copy can enter a list of ``k`` from which only the query itself is excluded.
     """
-    return items if k is None else top_k(items, [content], ["id"], k + 1).drop("rank")
+    return items if k is None else top_k(items, [F.xxhash64(content), content], ["id"], k + 1).drop("rank")
 
 
 def _barred_by_block(index: Index, pairs: DataFrame) -> DataFrame:
@@ -138,7 +140,7 @@ def _search_tiles(
     for block, copies in _copies_per_block(index, visits).items():
         layout.append((block, tile_count, copies))
         tile_count += copies
-    tiles = F.broadcast(small_table(spark, layout, "block int, first_tile int, copies int"))
+    tiles = small_table(spark, layout, "block int, first_tile int, copies int")
 
     if barred is None:
         visits = visits.withColumn("barred", F.lit(None).cast("array<bigint>"))
@@ -147,14 +149,17 @@ def _search_tiles(
     visits = visits.join(tiles, "block").withColumns(
         {"tile": F.col("first_tile") + hash_bucket(F.col("copies"), "id"), "is_visit": F.lit(True)}
     )
-    items = index.items.join(tiles, "block").selectExpr(
+    items = index.items
+    if any(copies > _COPIES_FROM_ONE_TASK for _, _, copies in layout):
+        items = items.repartition(task_count(spark, tile_count / _COPIES_FROM_ONE_TASK), "id")
+    items = items.join(tiles, "block").selectExpr(
         "*", "explode(sequence(first_tile, first_tile + copies - 1)) AS tile", "false AS is_visit"
     )
     search = TileSearch(index.open_block, index.item, k, above, skip_self=key == index.item)
     return (
         items.unionByName(visits, allowMissingColumns=True)
         .drop("block", "first_tile", "copies")
-        .repartitionById(max(tile_count, 1), "tile")
+        .repartitionById(task_count(spark, tile_count), "tile")
         .sortWithinPartitions("tile", "is_visit")
         .mapInArrow(search.run, f"id bigint, recs array<struct<{index.item}: bigint, score: double>>")
         .toDF(key, "recs")

@@ -12,6 +12,7 @@ from tastemill.operators.matrices import list_entries, place_in_run, ragged_list
 
 # A task holds about this many scores at a time.
 _SCORES_AT_ONCE = 1 << 20
+_LANES_PER_MATCH = 8
 _STEP = 10.0**-SCORE_DECIMALS
 
 
@@ -64,18 +65,16 @@ class TileSearch:
                         yield self._search(block, by_id, part.slice(first, step))
 
     def _search(self, block: Block, by_id: np.ndarray, visits: pa.RecordBatch) -> pa.RecordBatch:
-        limits = np.maximum(self.above + 0.4 * _STEP, _just_below(values(visits["floor"])))
+        shortlist = _Shortlist(values(visits["floor"]), self.k, self.above)
         barred_rows, barred_items = self._barred(block.ids, by_id, visits)
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for rows, first, scores in block.panels(visits, limits):
+        for panel in block.panels(visits, shortlist.limits):
+            rows, first, scores = panel
             inside = slice(*np.searchsorted(barred_items, [first, first + scores.shape[1]]))
             places, present = _locate(rows, barred_rows[inside])
             scores[places[present], barred_items[inside][present] - first] = -np.inf
-            local_rows, columns, kept, limits[rows] = self._contenders(scores, limits[rows])
-            found.append((rows[local_rows], block.ids[first + columns], kept))
-        rows, ids, scores = map(np.concatenate, zip(*found))
-        alive = scores >= limits[rows]
-        return self._as_lists(values(visits["id"]), rows[alive], ids[alive], scores[alive])
+            shortlist.add(panel)
+        rows, items, scores = shortlist.entries()
+        return self._as_lists(values(visits["id"]), rows, block.ids[items], scores)
 
     def _barred(self, ids: np.ndarray, by_id: np.ndarray, visits: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The visitor rows and item places that must not match, sorted by item place."""
@@ -88,27 +87,6 @@ class TileSearch:
         order = np.argsort(items)
         return rows[present][order], items[order]
 
-    def _contenders(self, scores: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The rows, columns and rounded scores that may reach a list, and the rows' raised limits."""
-        k, (height, width) = self.k, scores.shape
-        hits = scores >= limits[:, None]
-        crowded = k is not None and np.count_nonzero(hits) > 2 * k * height
-        if crowded:
-            # The k-th best of the maxima of disjoint lanes is a cheap lower bound on the k-th best score.
-            lanes = min(width, 8 * k)
-            peaks = scores[:, : width - width % lanes].reshape(height, -1, lanes).max(axis=1)
-            kth = np.partition(peaks, -k, axis=1)[:, -k]
-            limits = np.fmax(limits, _just_below(kth.round(SCORE_DECIMALS)))
-            hits = scores >= limits[:, None]
-        rows, columns = np.divmod(np.flatnonzero(hits), width)
-        kept = scores[rows, columns].round(SCORE_DECIMALS)
-        alive = (kept >= limits[rows]) & (kept > self.above)
-        if crowded:
-            # Of many items tied at the limit, only the k smallest ids can win.
-            tied = np.flatnonzero(alive & (kept < limits[rows] + _STEP))
-            alive[tied[place_in_run(rows[tied]) >= k]] = False
-        return rows[alive], columns[alive], kept[alive], limits
-
     def _as_lists(self, visitors: np.ndarray, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
         order = np.lexsort((ids, -scores, rows.astype(np.min_scalar_type(len(visitors)))))
         if self.k is not None:
@@ -118,8 +96,64 @@ class TileSearch:
         return pa.record_batch({"id": visitors[rows[order[starts]]], "recs": ragged_lists(lengths, entries)})
 
 
+class _Shortlist:
+    """The scores that may still reach a visitor's list, and the ``limits`` below which no score can.
+
+    Items are dealt into lanes. The k-th best of the lanes' maxima is a cheap lower bound on the k-th best score,
+    so limits rise as panels come in, and little more than ``k`` scores per visitor are left to sort.
+    """
+
+    def __init__(self, floors: np.ndarray, k: int | None, above: float):
+        self.limits = np.maximum(above + 0.4 * _STEP, _just_below(floors))
+        self._k, self._above = k, above
+        self._peaks = np.full((len(floors), _LANES_PER_MATCH * (k or 0)), -np.inf)
+        self._found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        self._found_since_raise = 0
+
+    def add(self, panel: Panel) -> None:
+        visitors, first, scores = panel
+        (height, width), lanes = scores.shape, self._peaks.shape[1]
+        hits = scores >= self.limits[visitors, None]
+        crowded = self._k is not None and np.count_nonzero(hits) > lanes * height
+        if crowded:
+            self._raise_limits(visitors, scores[:, : width - width % lanes].reshape(height, -1, lanes).max(axis=1))
+            hits = scores >= self.limits[visitors, None]
+        places = np.flatnonzero(hits)
+        rows, items = visitors[places // width], first + places % width
+        kept = scores.ravel()[places].round(SCORE_DECIMALS)
+        alive = (kept >= self.limits[rows]) & (kept > self._above)
+        if crowded:
+            # Of many items tied at the limit, only the k smallest ids can win.
+            tied = np.flatnonzero(alive & (kept < self.limits[rows] + _STEP))
+            alive[tied[place_in_run(rows[tied]) >= self._k]] = False
+        self._keep(rows[alive], items[alive], kept[alive])
+
+    def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The visitor rows, item places and rounded scores that are left."""
+        if self._k is not None:
+            self._raise_limits(slice(None), self._peaks)
+        rows, items, scores = map(np.concatenate, zip(*self._found))
+        alive = scores >= self.limits[rows]
+        return rows[alive], items[alive], scores[alive]
+
+    def _keep(self, rows: np.ndarray, items: np.ndarray, scores: np.ndarray) -> None:
+        self._found.append((rows, items, scores))
+        if self._k is None:
+            return
+        lanes = self._peaks.shape[1]
+        np.maximum.at(self._peaks.ravel(), rows * lanes + items % lanes, scores)
+        self._found_since_raise += len(rows)
+        if self._found_since_raise > self._k * len(self.limits):
+            self._raise_limits(slice(None), self._peaks)
+            self._found_since_raise = 0
+
+    def _raise_limits(self, rows: np.ndarray | slice, peaks: np.ndarray) -> None:
+        kth = np.partition(peaks, -self._k, axis=1)[:, -self._k]
+        self.limits[rows] = np.fmax(self.limits[rows], _just_below(kth.round(SCORE_DECIMALS)))
+
+
 def _just_below(scores: np.ndarray) -> np.ndarray:
-    """A limit that every number which rounds to the score or above is sure to reach."""
+    """A limit that every number whose rounded value is the score or above is sure to reach."""
     return scores - 0.6 * _STEP - 1e-14 * np.abs(scores)
 
 

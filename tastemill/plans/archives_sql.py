@@ -11,7 +11,9 @@ UNION ALL SELECT message_id, is_valid, NULL, NULL, NULL, NULL FROM messages WHER
 RECENT_LIST_ENTRIES = f"""
 SELECT try_cast(list_key[8:] AS BIGINT) AS user_id, CAST(place AS INTEGER) AS recency,
        {integer(trimmed("f[1]"))} AS product_id, {score("f[2]")} AS score
-FROM (SELECT list_key, generate_subscripts(entries, 1) AS place, string_split(unnest(entries), ':') AS f FROM recent_lists)
+FROM (
+    SELECT list_key, generate_subscripts(entries, 1) AS place, string_split(unnest(entries), ':') AS f FROM recent_lists
+)
 WHERE regexp_full_match(list_key, 'userId:(0|-?[1-9][0-9]*)')
   AND user_id IS NOT NULL AND product_id IS NOT NULL AND score IS NOT NULL
 """

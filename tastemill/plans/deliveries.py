@@ -57,7 +57,7 @@ def append_ratings(store: Store, rating_file: str, run_id: str | None = None) ->
     earliest, latest = delivered.agg(F.min("ts"), F.max("ts")).first()
     copies = [tables.RATINGS_BY_PRODUCT] if store.version(tables.RATINGS_BY_PRODUCT) else []
     for table in [tables.RATINGS, *copies]:
-        same_period = store.read(table).where(F.col("ts").between(earliest, latest))
+        same_period = store.read(table).where(F.col("ts").between(earliest, latest)).distinct()
         store.append(table, delivered.distinct().join(same_period, list(RATING_COLUMNS), "left_anti"), run_id)
 
 

@@ -10,7 +10,8 @@ SELECT d.*, CASE WHEN c.product_id IS NULL THEN 'inserted'
                  ELSE 'updated' END AS outcome
 FROM delivery d LEFT JOIN catalogue c ON d.product_id = c.product_id
 UNION ALL
-SELECT product_id, product_name, categories, image_url, tags, 'kept' FROM catalogue ANTI JOIN delivery USING (product_id)
+SELECT product_id, product_name, categories, image_url, tags, 'kept'
+FROM catalogue ANTI JOIN delivery USING (product_id)
 """
 
 NEW_RATINGS = f"""

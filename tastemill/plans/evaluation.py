@@ -34,7 +34,9 @@ def monthly_error(ratings: DataFrame, users: DataFrame, products: DataFrame) ->
     """Coverage and root mean squared error per UTC month, and over all ratings under ``year_month`` 0."""
     predicted = als.with_predictions(scored_ratings(ratings), users, products, "left")
     monthly = predicted.groupBy(year_month("ts").alias("year_month")).agg(
-        F.expr("count(*) AS taken"), F.expr("count(prediction) AS scored"), F.expr("sum(pow(score - prediction, 2)) AS squared")
+        F.expr("count(*) AS taken"),
+        F.expr("count(prediction) AS scored"),
+        F.expr("sum(pow(score - prediction, 2)) AS squared"),
     )
     # The blank row makes sure that there is a total even without any rating.
     monthly = monthly.union(small_table(ratings.sparkSession, [(NO_MONTH, 0, 0, None)], monthly.schema.toDDL()))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.defaults import LIST_SIZE, SIMILARITY_THRESHOLD, STORED_MODEL_RANK
-from tastemill.operators.cleaning import directions, rated_pairs, usable_vectors
+from tastemill.operators.cleaning import catalog_ids, directions, rated_pairs, usable_vectors
 from tastemill.operators.ranking import flatten, flatten_neighbours
 from tastemill.operators.search import all_matches, approximate_matches, best_matches, cell_index, vector_index
 from tastemill.sources import tables
@@ -45,7 +45,9 @@ def write_user_lists(store: Store, rank: int = STORED_MODEL_RANK, k: int = LIST_
     store.replace(tables.USER_RECS, top_predictions(*stored_model(store, rank), rank, k))
 
 
-def write_similar_products(store: Store, rank: int = STORED_MODEL_RANK, threshold: float = SIMILARITY_THRESHOLD) -> None:
+def write_similar_products(
+    store: Store, rank: int = STORED_MODEL_RANK, threshold: float = SIMILARITY_THRESHOLD
+) -> None:
     """Replace ``neighbour_lists`` with the exported model's whole similarity table."""
     store.replace(tables.NEIGHBOUR_LISTS, product_neighbours(store.read(tables.PRODUCT_FACTORS), rank, None, threshold))
 
@@ -61,7 +63,7 @@ def user_top_unseen_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's top products among those that are in the catalogue and that they have not rated."""
     store = Store.over(spark, data_dir)
     users, products = stored_model(store)
-    showable = products.join(store.read(tables.PRODUCTS), "product_id", "left_semi")
+    showable = products.join(catalog_ids(store.read(tables.PRODUCTS)), "product_id")
     return flatten(top_predictions(users, showable, STORED_MODEL_RANK, exclude=rated_pairs(store.read(tables.RATINGS))))
 
 

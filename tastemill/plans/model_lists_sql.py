@@ -27,5 +27,6 @@ FROM scores ANTI JOIN ratings USING (user_id, product_id) WHERE score > 0 QUALIF
 
 SIMILAR_PAIRS = f"""
 WITH {COSINES}
-SELECT product_id, similar_id, round(cosine, 9) AS similarity FROM cosines WHERE similarity > 0.6 AND product_id <> similar_id
+SELECT product_id, similar_id, round(cosine, 9) AS similarity
+FROM cosines WHERE similarity > 0.6 AND product_id <> similar_id
 """

@@ -19,7 +19,8 @@ class Replay:
         self._k = k
         self._moments = timeline(complete_events(events))
         self._similarities = StoredSimilarities(neighbour_lists)
-        before_any_event = rated_pairs(ratings).join(self._moments, "user_id", "left_semi").selectExpr("*", "0L AS moment")
+        users = self._moments.select("user_id").distinct()
+        before_any_event = rated_pairs(ratings).join(users, "user_id").selectExpr("*", "0L AS moment")
         rated = before_any_event.unionByName(self._moments.select(before_any_event.columns))
         self._rated = materialize(rated.groupBy("user_id", "product_id").agg(F.min("moment").alias("since")))
 
@@ -49,7 +50,8 @@ class Replay:
         return rows.selectExpr("hit_rank", "trial_count", f"try_divide({within}, trials) AS hit_rate")
 
     def _candidates(self) -> DataFrame:
-        return self._similarities.candidates(self._moments.select("moment", "user_id", "product_id"), self._rated, self._k)
+        triggers = self._moments.select("moment", "user_id", "product_id")
+        return self._similarities.candidates(triggers, self._rated, self._k)
 
     def _lists(self) -> DataFrame:
         return prioritize(self._candidates(), with_history(self._moments), self._similarities)

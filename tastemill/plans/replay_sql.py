@@ -17,7 +17,8 @@ _REPLAY = f"""{EVENTS}, {SIMILARITIES}, turns AS (
     QUALIFY rank <= 20
 ), terms AS (
     SELECT event_id, user_id, candidate_id, avg(similarity * score) AS base,
-           CAST(count(*) FILTER (score > 3) AS INTEGER) AS likes, CAST(count(*) FILTER (score <= 3) AS INTEGER) AS dislikes,
+           CAST(count(*) FILTER (score > 3) AS INTEGER) AS likes,
+           CAST(count(*) FILTER (score <= 3) AS INTEGER) AS dislikes,
            round({PRIORITY}, 9) AS priority
     FROM (SELECT event_id, candidate_id FROM candidates) JOIN histories h USING (event_id)
     JOIN similarities s ON s.product_id = candidate_id AND s.similar_id = h.product_id AND similarity > 0.6
@@ -39,7 +40,8 @@ WITH {_REPLAY}, trials AS (
     SELECT event_id, lead(product_id) OVER (PARTITION BY user_id ORDER BY turn) AS next_id FROM turns
     QUALIFY next_id IS NOT NULL
 ), outcomes AS (
-    SELECT coalesce(rank, 0) AS outcome FROM trials t LEFT JOIN lists l ON l.event_id = t.event_id AND product_id = next_id
+    SELECT coalesce(rank, 0) AS outcome
+    FROM trials t LEFT JOIN lists l ON l.event_id = t.event_id AND product_id = next_id
 )
 SELECT CAST(n AS INTEGER) AS hit_rank, (SELECT count(*) FROM outcomes WHERE outcome = n) AS trial_count,
        (SELECT avg(CAST(outcome BETWEEN 1 AND n AS INTEGER)) FROM outcomes) AS hit_rate

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from tastemill.defaults import LIST_SIZE
 from tastemill.functions.dates import DAY, day_number, second_of_day
 from tastemill.functions.numbers import finite_or_null, is_like
-from tastemill.operators.cleaning import current_catalog, is_complete, list_writes, rated_pairs, shown_products
+from tastemill.operators.cleaning import (
+    catalog_ids,
+    current_catalog,
+    is_complete,
+    list_writes,
+    rated_pairs,
+    shown_products,
+)
 from tastemill.operators.ranking import flatten, newest, ordered_list
 from tastemill.operators.totals import product_statistics
 from tastemill.sources import tables
@@ -36,7 +43,7 @@ def export_lists(store: Store) -> None:
     ratings = store.read(tables.RATINGS)
     current = newest(list_writes(store.read(tables.SERVED_LISTS)), ["user_id"], _WRITE_ORDER)
     details = current_catalog(store.read(tables.PRODUCTS)).join(product_statistics(ratings), "product_id", "left")
-    unrated = shown_products(current).join(rated_pairs(ratings), ["user_id", "product_id"], "left_anti")
+    unrated = shown_products(current).join(rated_pairs(ratings).distinct(), ["user_id", "product_id"], "left_anti")
     entries = ordered_list("place", "product_id", "product_name", "image_url", "avg_score").alias("products")
     store.replace(tables.STOREFRONT_LISTS, unrated.join(details, "product_id").groupBy("user_id").agg(entries))
 
@@ -46,7 +53,8 @@ def list_quality(served_lists: DataFrame, events: DataFrame, k: int = LIST_SIZE)
 
     Lists are never paired with events, which for a busy account would be many times many; see ``_liked_spells``.
     """
-    lists = list_writes(served_lists).withColumns({"day": day_number("served_ts"), "second": second_of_day("served_ts")})
+    served_at = {"day": day_number("served_ts"), "second": second_of_day("served_ts")}
+    lists = list_writes(served_lists).withColumns(served_at)
     spells = materialize(_liked_spells(events))
     hits = (
         shown_products(lists.withColumn("recs", F.slice("recs", 1, k)))
@@ -55,7 +63,8 @@ def list_quality(served_lists: DataFrame, events: DataFrame, k: int = LIST_SIZE)
         .groupBy("list_id")
         .agg(F.expr("count(*) AS hit_count"), F.expr("sum(1 / log2(place + 1)) AS gain"))
     )
-    judged = lists.drop("recs").join(_liked_counts(lists, spells), ["user_id", "day", "second"]).where("liked_count > 0")
+    liked = _liked_counts(lists, spells).where("liked_count > 0")
+    judged = lists.drop("recs").join(liked, ["user_id", "day", "second"])
     ideal = f"aggregate(sequence(1, least(liked_count, {k})), 0D, (total, place) -> total + 1 / log2(place + 1))"
     return (
         judged.join(hits, "list_id", "left")
@@ -76,9 +85,11 @@ def exposure(served_lists: DataFrame, products: DataFrame, ratings: DataFrame) -
     """For every catalogue or shown product: in how many lists and at what place it was shown, and how often rated."""
     shown = shown_products(served_lists).groupBy("product_id")
     shown = shown.agg(
-        F.count("*").alias("list_count"), F.count_distinct("user_id").alias("user_count"), F.avg("place").alias("avg_place")
+        F.count("*").alias("list_count"),
+        F.count_distinct("user_id").alias("user_count"),
+        F.avg("place").alias("avg_place"),
     )
-    catalog = products.select("product_id").dropna().distinct().withColumn("in_catalog", F.lit(True))
+    catalog = catalog_ids(products).withColumn("in_catalog", F.lit(True))
     return (
         catalog.join(shown, "product_id", "full")
         .join(product_statistics(ratings).drop("avg_score"), "product_id", "left")
@@ -104,7 +115,8 @@ def _liked_counts(lists: DataFrame, spells: DataFrame) -> DataFrame:
     steps = spells.selectExpr("user_id", "day", "stack(3, 0L, 1, gap_start, -1, gap_end, 1) AS (second, step)")
     steps = steps.union(lists.selectExpr("user_id", "day", "second", "0"))
     per_second = steps.groupBy("user_id", "day", "second").agg(F.sum("step").alias("step"))
-    return per_second.withColumn("liked_count", F.sum("step").over(Window.partitionBy("user_id", "day").orderBy("second")))
+    so_far = Window.partitionBy("user_id", "day").orderBy("second")
+    return per_second.withColumn("liked_count", F.sum("step").over(so_far))
 
 
 def upsert_user_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ _STANDING = """standing AS (
 
 STANDING_LISTS = f"""
 WITH {_STANDING}
-SELECT user_id, CAST(place AS INTEGER) AS rank, list_id, entry.product_id AS product_id, {finite("entry.score")} AS score
+SELECT user_id, CAST(place AS INTEGER) AS rank, list_id, entry.product_id AS product_id,
+       {finite("entry.score")} AS score
 FROM (SELECT *, unnest(recs) AS entry, generate_subscripts(recs, 1) AS place FROM standing)
 UNION ALL SELECT user_id, 0, list_id, NULL, NULL FROM standing WHERE coalesce(len(recs), 0) = 0
 """
@@ -29,14 +30,16 @@ WITH {EVENTS}, {SHOWN}, liked AS (
     SELECT list_id, user_id, count(*) AS liked_count, count(place) AS hit_count, sum(1 / log2(place + 1)) AS gain
     FROM liked LEFT JOIN (SELECT * FROM shown WHERE place <= 20) USING (list_id, user_id, product_id) GROUP BY ALL
 )
-SELECT list_id, user_id, liked_count, hit_count, hit_count / 20 AS precision_at_20, hit_count / liked_count AS recall_at_20,
+SELECT list_id, user_id, liked_count, hit_count,
+       hit_count / 20 AS precision_at_20, hit_count / liked_count AS recall_at_20,
        coalesce(gain, 0) / list_sum([1 / log2(n + 2) FOR n IN range(least(liked_count, 20))]) AS ndcg_at_20
 FROM judged
 """
 
 EXPOSURE = f"""
 WITH {SHOWN}, {CATALOG}, {RATING_FIGURES}
-SELECT product_id, row_id IS NOT NULL AS in_catalog, count(list_id) AS list_count, count(DISTINCT user_id) AS user_count,
+SELECT product_id, row_id IS NOT NULL AS in_catalog,
+       count(list_id) AS list_count, count(DISTINCT user_id) AS user_count,
        avg(place) AS avg_place, coalesce(min(rating_count), 0) AS rating_count
 FROM catalogue FULL JOIN shown USING (product_id) LEFT JOIN rating_figures USING (product_id) GROUP BY 1, 2
 """

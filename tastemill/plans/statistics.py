@@ -34,6 +34,12 @@ def add_to_statistics(store: Store, events: DataFrame, batch_id: str, time_zone:
         store.upsert(table, with_average(totals) if "score_sum" in totals.columns else totals, f"batch:{batch_id}")
 
 
+def monthly_statistics(store: Store) -> DataFrame:
+    """The stored monthly figures. ``added_count`` is the part of a count that came after the last full recount."""
+    columns = ["product_id", "year_month", "rating_count", "added_count", "avg_score"]
+    return store.read(tables.MONTHLY_COUNTS).select(columns)
+
+
 def added_to_stored(store: Store, table: Table, added: DataFrame) -> DataFrame:
     """For the keys in ``added``: the stored plus the added value of every column that both have."""
     stored = store.read(table, lambda rows: rows.join(added, list(table.key), "left_semi"))
@@ -76,11 +82,11 @@ def rating_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the statistics job and return the rows of its three tables, told apart by ``statistic``."""
     store = Store.over(spark, data_dir)
     write_statistics(store)
-    no_month = f"{NO_MONTH}L AS year_month"
-    counts = store.read(tables.PRODUCT_COUNTS).selectExpr("'count' AS statistic", "product_id", no_month, "rating_count")
-    monthly = store.read(tables.MONTHLY_COUNTS).selectExpr("'monthly'", "product_id", "year_month", "rating_count")
-    averages = store.read(tables.PRODUCT_AVERAGES).selectExpr("'average' AS statistic", "product_id", no_month, "avg_score")
-    return counts.union(monthly).unionByName(averages, allowMissingColumns=True)
+    counts = store.read(tables.PRODUCT_COUNTS).selectExpr("'count' AS statistic", "product_id", "rating_count")
+    monthly = monthly_statistics(store).selectExpr("'monthly' AS statistic", "product_id", "year_month", "rating_count")
+    averages = store.read(tables.PRODUCT_AVERAGES).selectExpr("'average' AS statistic", "product_id", "avg_score")
+    rows = monthly.unionByName(counts, allowMissingColumns=True).unionByName(averages, allowMissingColumns=True)
+    return rows.fillna({"year_month": NO_MONTH})
 
 
 def incremental_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +94,7 @@ def incremental_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.over(spark, data_dir)
     write_statistics(store)
     add_to_statistics(store, store.read(tables.RATING_EVENTS), tables.RATING_EVENTS.name)
-    return store.read(tables.MONTHLY_COUNTS).select("product_id", "year_month", "rating_count", "added_count", "avg_score")
+    return monthly_statistics(store)
 
 
 def monthly_counts_local_time(spark: SparkSession, data_dir: str, time_zone: str = "Asia/Shanghai") -> DataFrame:

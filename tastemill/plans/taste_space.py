@@ -64,7 +64,8 @@ def estimate_similar_pairs(factors: DataFrame, rank: int = STORED_MODEL_RANK) ->
         return pa.table({"percent": _THRESHOLD_PERCENTS, "similar": similar, "compared": [len(cosines)] * len(similar)})
 
     schema = "percent bigint, similar bigint, compared bigint"
-    hands = points.withColumn("hand", hash_bucket(max(1, ceil(count / _SAMPLED_PARTNERS)), "product_id")).groupBy("hand")
+    hand = hash_bucket(max(1, ceil(count / _SAMPLED_PARTNERS)), "product_id")
+    hands = points.withColumn("hand", hand).groupBy("hand")
     blanks = small_table(factors.sparkSession, [(percent, 0, 0) for percent in _THRESHOLD_PERCENTS], schema)
     share = F.expr("coalesce(try_divide(sum(similar), sum(compared)), 0)")
     return (

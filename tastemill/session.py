@@ -1,7 +1,10 @@
-"""Spark session settings that the jobs rely on."""
+"""Spark session settings that the jobs rely on, and how many tasks a step gets."""
+
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SQL_SETTINGS = {
     # Split the partitions of a hot join key even where that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -11,11 +14,17 @@ _SQL_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_MOST_TASKS = 50_000
+# Spark's smallest file split is twice this, so a smaller table leaves over half of the cores idle.
+_BYTES_PER_CORE = 2 << 20
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's SQL settings, except those that the session has chosen itself."""
-    for key, value in _SQL_SETTINGS.items():
+    settings = dict(_SQL_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        settings[_SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -23,14 +32,19 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy: its cores, or the chosen number of shuffle partitions if larger."""
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(chosen or 0))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_SHUFFLE_PARTITIONS, None) or 0))
+
+
+def task_count(spark: SparkSession, units: float) -> int:
+    """One task per unit of work, but enough to keep the cluster busy and no more than a stage can bear."""
+    return max(parallelism(spark), min(ceil(units), _MOST_TASKS))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits for costly per-row work.
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a table that is too small to be split, ahead of costly per-row work.
 
-    A scan with enough splits, which is any large one, is returned as it is.
+    Any larger table is returned as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows.repartition(cores) if estimated_bytes < cores * _BYTES_PER_CORE else rows

@@ -87,6 +87,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A short Python list as a DataFrame that is part of the plan and needs no task to read."""
+    """A short Python list as a DataFrame. Its size is known to the optimizer, which decides on broadcasting it."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))

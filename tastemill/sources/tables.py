@@ -112,12 +112,15 @@ LAST_MESSAGES = Table(
 
 # Outputs of the other streams.
 STREAMED_RATINGS = Table("streamed_ratings", _RATING, order=("ts",))
+RETRAINING_RATINGS = Table("retraining_ratings", _RATING, order=("ts",))
 REJECTED_MESSAGES = Table("rejected_messages", f"{RATING_MESSAGES.schema}, reason string")
 LIVE_STATISTICS = Table("live_statistics", f"product_id bigint, {_COUNTS}, {_SCORES}", key=_PRODUCT)
 HOT_PRODUCTS = Table(
     "hot_products", "window_start bigint, rank int, product_id bigint, rating_count bigint", key=("window_start",)
 )
-HEAVY_HITTERS = Table("heavy_hitters", "kind string, id bigint, counter bigint, undercount bigint, message_count bigint")
+HEAVY_HITTERS = Table(
+    "heavy_hitters", "kind string, id bigint, counter bigint, undercount bigint, message_count bigint"
+)
 LIST_HITS = Table(
     "list_hits",
     "list_id bigint, event_id bigint, user_id bigint, product_id bigint, score double, place int, delay_seconds bigint",

@@ -7,7 +7,6 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tastemill.sources import tables
 from tastemill.sources.folders import Folders, literal_glob
 from tastemill.sources.formats import accepted, parse_messages
 from tastemill.sources.tables import Table
@@ -57,7 +56,8 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def subscribe(self, spark: SparkSession, table: Table) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(subscribe=self.name, includeHeaders=True, **self._connection())
+        options = {"subscribe": self.name, "includeHeaders": True, **self._connection()}
+        reader = spark.readStream.format("kafka").options(**options)
         return from_kafka_records(reader.load()).toDF(*table.columns)
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:

@@ -22,7 +22,7 @@ _LATE_AFTER = HOUR
 
 
 def hourly_log_health(log: DataFrame) -> DataFrame:
-    """Per UTC hour of arrival: the records without a rating, with an empty, valid or malformed one, and the late ones."""
+    """Per UTC hour of arrival: the records with no rating or an empty, valid or malformed one, and the late ones."""
     parsed = parse_messages(log.withColumn("body", log_payload("body")))
     return parsed.groupBy(hour_start("arrived_at").alias("hour_start")).agg(
         F.expr("count(*) AS record_count"),

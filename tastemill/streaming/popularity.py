@@ -13,7 +13,7 @@ from tastemill.operators.totals import rating_totals, summed, with_average
 from tastemill.plans.statistics import added_to_stored
 from tastemill.sources import tables
 from tastemill.sources.formats import accepted, parse_messages
-from tastemill.sources.store import Store
+from tastemill.sources.store import Store, id_filter
 from tastemill.sources.topics import recording
 from tastemill.streaming.runner import CATCH_UP, for_each_batch
 
@@ -38,6 +38,12 @@ def start_live_statistics(events: DataFrame, store: Store, interval: str | None
     return for_each_batch(counted, store, "live_statistics", add, interval)
 
 
+def live_statistics(store: Store) -> DataFrame:
+    """Each product's current count and mean score; ``event_count`` is the part of the count that was streamed."""
+    columns = ["product_id", "rating_count", "added_count AS event_count", "avg_score"]
+    return store.read(tables.LIVE_STATISTICS).selectExpr(*columns)
+
+
 def start_hot_products(
     events: DataFrame, store: Store, interval: str | None = TRIGGER_INTERVAL, k: int = LIST_SIZE
 ) -> StreamingQuery:
@@ -49,7 +55,7 @@ def start_hot_products(
 
     def rechart(changed: DataFrame, label: str) -> None:
         # Counts only rise, so a window's new chart lies within its old chart and its changed counts.
-        old = store.read(tables.HOT_PRODUCTS, lambda rows: rows.join(changed, "window_start", "left_semi")).drop("rank")
+        old = store.read(tables.HOT_PRODUCTS, id_filter(changed.select("window_start").distinct())).drop("rank")
         merged = old.unionByName(changed).groupBy("window_start", "product_id")
         merged = merged.agg(F.max("rating_count").alias("rating_count"))
         store.upsert(tables.HOT_PRODUCTS, top_k(merged, ["window_start"], most_rated_first(), k), label)
@@ -73,7 +79,11 @@ def start_heavy_hitters(
         cut = F.max(F.expr(f"if(rank > {counters}, counter, 0)")).over(Window.partitionBy("kind"))
         before = summary.select("kind", "undercount", "message_count").distinct()
         kept = greatest.withColumn("cut", cut).where(f"rank <= {counters}").join(before, "kind", "left").fillna(0)
-        figures = ["counter - cut AS counter", "undercount + cut AS undercount", f"message_count + {batch.count()}L AS message_count"]
+        figures = [
+            "counter - cut AS counter",
+            "undercount + cut AS undercount",
+            f"message_count + {batch.count()}L AS message_count",
+        ]
         store.replace(tables.HEAVY_HITTERS, kept.selectExpr("kind", "id", *figures), label)
 
     ratings = accepted(parse_messages(messages)).select("user_id", "product_id")
@@ -90,7 +100,7 @@ def stream_rating_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products' statistics after the recorded events."""
     store = Store.over(spark, data_dir)
     start_live_statistics(recording(spark, data_dir, tables.RATING_EVENTS), store, CATCH_UP).awaitTermination()
-    return store.read(tables.LIVE_STATISTICS).selectExpr("product_id", "rating_count", "added_count AS event_count", "avg_score")
+    return live_statistics(store)
 
 
 def stream_hot_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,20 +65,20 @@ def start_stored_history_recommender(
         keys = last.select(recent_list_key(F.col("user_id")).alias("list_key"))
         lists = store.read(tables.RECENT_LISTS).join(keys, "list_key", "left_semi")
         recent = parse_recent_entries(lists.withColumn("entries", F.slice("entries", 1, HISTORY_SIZE)))
-        rated = rated_pairs(store.read(tables.RATINGS, their_rows))
+        rated = rated_pairs(store.read(tables.RATINGS, their_rows)).distinct()
         store.upsert(tables.STREAM_RECS, user_lists(last, recent, rated, similarities), label)
 
     return for_each_batch(accepted(parse_messages(messages)), store, "stored_history_recommender", recommend, interval)
 
 
 def start_live_path(
-    log: DataFrame, rating_topic: Topic, store: Store, interval: str | None = TRIGGER_INTERVAL
+    log: DataFrame, via: Topic, store: Store, interval: str | None = TRIGGER_INTERVAL
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the relay from the log to the rating topic, and the recommender on that topic. Each resumes on its own."""
-    relay = start_relay(log, rating_topic, store, interval)
+    """Start the relay from the log to the rating topic ``via``, and the recommender on it. Each resumes on its own."""
+    relay = start_relay(log, via, store, interval)
     if interval is CATCH_UP:
         relay.awaitTermination()
-    events = message_events(rating_topic.subscribe(store.spark, tables.RATING_MESSAGES))
+    events = message_events(via.subscribe(store.spark, tables.RATING_MESSAGES))
     return relay, start_recommender(events, store, interval)
 
 

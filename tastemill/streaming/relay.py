@@ -21,7 +21,9 @@ def relayed_messages(log: DataFrame) -> DataFrame:
     return messages.where("body <> ''").withColumn("message_key", F.substring_index("body", "|", 1))
 
 
-def start_relay(log: DataFrame, destination: Topic, store: Store, interval: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
+def start_relay(
+    log: DataFrame, destination: Topic, store: Store, interval: str | None = TRIGGER_INTERVAL
+) -> StreamingQuery:
     """Publish the rating payloads of a log stream as rating messages."""
     return start(destination.publisher(relayed_messages(log)), store, "relay", interval)
 
@@ -31,26 +33,27 @@ def start_rating_store(messages: DataFrame, store: Store, interval: str | None =
 
     def land(parsed: DataFrame, label: str) -> None:
         store.append(tables.REJECTED_MESSAGES, rejected(parsed), label)
-        land_ratings(store, accepted(parsed), label)
+        land_ratings(store, tables.STREAMED_RATINGS, accepted(parsed), label)
 
     return for_each_batch(parse_messages(messages), store, "rating_store", land, interval)
 
 
-def land_ratings(store: Store, ratings: DataFrame, label: str) -> None:
-    """Append to ``streamed_ratings`` those it lacks.
+def land_ratings(store: Store, table: tables.Table, ratings: DataFrame, label: str) -> None:
+    """Append to a table of ratings those that it lacks.
 
     The table is its own memory of what was seen, however long ago. A resend has the same ``ts``, so only the files
     that cover the batch's times are consulted.
     """
     ratings = ratings.select(*RATING_COLUMNS)
-    same_times = store.read(tables.STREAMED_RATINGS, id_filter(ratings.select("ts").distinct()))
-    store.append(tables.STREAMED_RATINGS, ratings.distinct().join(same_times, list(RATING_COLUMNS), "left_anti"), label)
+    same_times = store.read(table, id_filter(ratings.select("ts").distinct()))
+    store.append(table, ratings.distinct().join(same_times, list(RATING_COLUMNS), "left_anti"), label)
 
 
 def stream_log_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the recorded log and return what the destination then holds."""
     topic = FileTopic(new_folder(spark))
-    start_relay(recording(spark, data_dir, tables.APP_LOG), topic, Store.over(spark, data_dir), CATCH_UP).awaitTermination()
+    log = recording(spark, data_dir, tables.APP_LOG)
+    start_relay(log, topic, Store.over(spark, data_dir), CATCH_UP).awaitTermination()
     return spark.read.schema(_RELAYED).parquet(topic.path).toDF("record_id", "message_key", "payload")
 
 

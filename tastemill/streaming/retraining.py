@@ -1,7 +1,8 @@
 """Closing the loop: retrain on stored and streamed ratings, and switch the running recommender to the result.
 
-Two streams read the same events at their own pace and meet only in ``neighbour_lists``, so a long fit never holds
-up a user's list.
+Two streams read the same events at their own pace and meet only in ``saved_model``, so a long fit never holds up
+a user's list. Each new similarity table is handed over as the product vectors that define it. That gives the same
+lists as the whole, uncapped table, which at a low rank would hold most pairs of products.
 """
 
 from pyspark.sql import DataFrame
@@ -10,36 +11,41 @@ from pyspark.sql.streaming import StreamingQuery
 from tastemill.defaults import MODEL_RANK, MODEL_REG, TRIGGER_INTERVAL
 from tastemill.operators import als
 from tastemill.operators.cleaning import is_complete
-from tastemill.operators.realtime import StoredSimilarities
-from tastemill.plans.model_lists import product_neighbours
+from tastemill.operators.realtime import Similarities, StoredSimilarities, VectorSimilarities
+from tastemill.plans.training import load_model, save_model
 from tastemill.sources import tables
 from tastemill.sources.scratch import ScratchArea
 from tastemill.sources.store import Store
 from tastemill.streaming.recommender import start_recommender
 from tastemill.streaming.relay import land_ratings
-from tastemill.streaming.runner import for_each_batch
+from tastemill.streaming.runner import CATCH_UP, for_each_batch
 
 RETRAINING_INTERVAL = "1 hour"
 
 
 class NewestSimilarities:
-    """When called, gives the store's newest neighbour lists. Each version is prepared once."""
+    """When called, gives the newest saved model's similarities, or the stored lists until there is a model."""
 
     def __init__(self, store: Store):
         self._store = store
-        self._version = None
-        self._similarities = None
         self._area = ScratchArea(store.spark)
+        self._version: int | None = None
+        self._similarities: Similarities | None = None
 
-    def __call__(self) -> StoredSimilarities:
-        version = self._store.version(tables.NEIGHBOUR_LISTS)
+    def __call__(self) -> Similarities:
+        version = self._store.version(tables.SAVED_MODEL)
         if version != self._version:
             self._area.clear()
             with self._area.in_use():
-                self._similarities = StoredSimilarities(self._store.read(tables.NEIGHBOUR_LISTS))
-            self._version = version
+                self._similarities, self._version = self._prepare(version), version
         return self._similarities
 
+    def _prepare(self, version: int) -> Similarities:
+        if version == 0:
+            return StoredSimilarities(self._store.read(tables.NEIGHBOUR_LISTS))
+        model = load_model(self._store)
+        return VectorSimilarities(model.products, model.rank)
+
 
 def start_retraining(
     events: DataFrame,
@@ -47,18 +53,14 @@ def start_retraining(
     interval: str | None = RETRAINING_INTERVAL,
     rank: int = MODEL_RANK,
     reg: float = MODEL_REG,
-    neighbours: int | None = None,
 ) -> StreamingQuery:
-    """In every interval with new events: land them, fit a model to all ratings, and replace ``neighbour_lists``.
-
-    A product's list holds every similar product unless ``neighbours`` asks for only the nearest ones.
-    """
+    """In every interval with new events: land them, fit a model to stored and streamed ratings, and save it."""
 
     def retrain(batch: DataFrame, label: str) -> None:
-        land_ratings(store, batch, label)
-        if not store.has(tables.NEIGHBOUR_LISTS, label):
-            model = als.fit(store.read(tables.RATINGS).union(store.read(tables.STREAMED_RATINGS)), rank, reg)
-            store.replace(tables.NEIGHBOUR_LISTS, product_neighbours(model.products, rank, neighbours), label)
+        land_ratings(store, tables.RETRAINING_RATINGS, batch, label)
+        if not store.has(tables.SAVED_MODEL, label):
+            ratings = store.read(tables.RATINGS).union(store.read(tables.RETRAINING_RATINGS))
+            save_model(store, als.fit(ratings, rank, reg), ratings, label)
 
     return for_each_batch(events.where(is_complete()), store, "retraining", retrain, interval)
 
@@ -67,10 +69,11 @@ def start_refreshing_recommender(
     events: DataFrame,
     store: Store,
     interval: str | None = TRIGGER_INTERVAL,
-    retraining_interval: str | None = RETRAINING_INTERVAL,
+    retraining_interval: str = RETRAINING_INTERVAL,
     rank: int = MODEL_RANK,
-    neighbours: int | None = None,
+    reg: float = MODEL_REG,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the recommender and the retraining. Each batch is scored with the newest complete similarity table."""
+    """Start the recommender and the retraining. Each batch is scored with the newest complete similarities."""
     recommender = start_recommender(events, store, interval, NewestSimilarities(store))
-    return recommender, start_retraining(events, store, retraining_interval, rank, neighbours=neighbours)
+    pace = CATCH_UP if interval is CATCH_UP else retraining_interval
+    return recommender, start_retraining(events, store, pace, rank, reg)

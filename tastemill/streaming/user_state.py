@@ -43,10 +43,15 @@ def start_user_state(events: DataFrame, store: Store, interval: str | None = TRI
     return for_each_batch(events.where(is_complete()), store, "user_state", update, interval)
 
 
-def stream_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recent ratings after the recorded events, each with the size of its user's rated set."""
-    store = Store.over(spark, data_dir)
-    start_user_state(recording(spark, data_dir, tables.RATING_EVENTS), store, CATCH_UP).awaitTermination()
+def current_user_state(store: Store) -> DataFrame:
+    """The recent ratings, each with the size of its user's rated set."""
     sizes = store.read(tables.RATED_PRODUCTS).groupBy("user_id").agg(F.count("*").alias("rated_count"))
     recent = store.read(tables.RECENT_RATINGS).select("user_id", "recency", "event_id", "product_id", "score")
     return recent.join(sizes, "user_id")
+
+
+def stream_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is known about every user after the recorded events."""
+    store = Store.over(spark, data_dir)
+    start_user_state(recording(spark, data_dir, tables.RATING_EVENTS), store, CATCH_UP).awaitTermination()
+    return current_user_state(store)

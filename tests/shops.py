@@ -70,16 +70,20 @@ class OddRows:
         events = [(n * 3 - 90, *self.rating(), self.arrival()) for n in range(400)]
         stored_again = [",".join(map(str, rating)) for rating in ratings[:40]]
         messages = [self.rating_text("|") for _ in range(250)]
-        keys = [f"userId:{user}" for user in USERS] + ["userId:+7", "userId:07", "userid:7", "userId:", "userId:-0", "x"]
+        keys = [f"userId:{user}" for user in (*USERS, "+7", "07", "-0", "")] + ["userid:7", "x"]
         return {
             PRODUCT_LINES: list(enumerate([self.product_line() for _ in range(90)] + ["", " \t", "id^name"], -5)),
             RATING_LINES: list(enumerate([self.rating_text(",") for _ in range(300)] + stored_again * 2)),
             tables.PRODUCTS: [self.catalog_row(row_id) for row_id in range(-3, 90)],
             tables.RATINGS: ratings + ratings[:60],
             tables.APP_LOG: [(n, self.arrival(), self.log_record()) for n in range(350)],
-            tables.RATING_MESSAGES: [(n, self.arrival(), body) for n, body in enumerate([*messages, *messages[:30], None])],
+            tables.RATING_MESSAGES: [
+                (n, self.arrival(), body) for n, body in enumerate([*messages, *messages[:30], None])
+            ],
             tables.RATING_EVENTS: events + events[:50],
-            tables.RECENT_LISTS: [(key, [self.recent_entry() for _ in range(self.random.randrange(35))]) for key in keys],
+            tables.RECENT_LISTS: [
+                (key, [self.recent_entry() for _ in range(self.random.randrange(35))]) for key in keys
+            ],
             tables.NEIGHBOUR_LISTS: [(self.product(), self.recs(30)) for _ in range(100)],
             tables.SERVED_LISTS: [(n, self.user(), self.time(), self.recs(26)) for n in range(150)],
             tables.PRODUCT_FACTORS: [(product, self.vector()) for product in PRODUCTS[:-5]],

@@ -32,7 +32,11 @@ from tests.support import (
     tuples,
 )
 
-PRODUCT_TEXT = "id^name\n1^old lamp^10^X^1.jpg^home^lamp\n1^lamp^10^X^1.jpg^home^lamp|red\n2^book^20^Y^2.jpg^books^book\n"
+PRODUCT_TEXT = """id^name
+1^old lamp^10^X^1.jpg^home^lamp
+1^lamp^10^X^1.jpg^home^lamp|red
+2^book^20^Y^2.jpg^books^book
+"""
 RATING_TEXT = "1,10,5.0,1546300800\n2,10,3.0,1548950400\n1,10,4.0,1548979200\n2,20,2.5,1548979200\n2,20,five,0\n"
 
 
@@ -47,7 +51,8 @@ def files(tmp_path):
 def test_loading_twice_equals_loading_once(store, files):
     for _ in range(2):
         loading.load_files(store, *files)
-        assert tuples(store.read(tables.PRODUCTS).select("row_id", "product_name")) == [(2, "old lamp"), (3, "lamp"), (4, "book")]
+        names = store.read(tables.PRODUCTS).select("row_id", "product_name")
+        assert tuples(names) == [(2, "old lamp"), (3, "lamp"), (4, "book")]
         assert store.read(tables.RATINGS).count() == 4
         assert tuples(store.read(tables.RATINGS)) == tuples(store.read(tables.RATINGS_BY_PRODUCT))
         assert tuples(store.read(tables.REJECTED_LINES)) == [
@@ -111,7 +116,7 @@ def test_a_stopped_or_repeated_statistics_update_counts_once(spark, odd_shop_dir
     statistics.add_to_statistics(store, events, "monday")
     statistics.add_to_statistics(store, events, "monday")
 
-    monthly = store.read(tables.MONTHLY_COUNTS).select("product_id", "year_month", "rating_count", "added_count", "avg_score")
+    monthly = statistics.monthly_statistics(store)
     assert_matches_sql(monthly, statistics_sql.UPDATED_MONTHLY_STATISTICS, odd_shop_dir)
     recounted.append(tables.RATINGS, events.distinct())
     statistics.write_statistics(recounted)
@@ -163,7 +168,8 @@ def test_an_older_list_write_never_wins_and_an_empty_one_can(spark, store):
     apply((1, 7, 100, [(1, 1.0)]), (2, 8, 100, [(2, 1.0)]), (3, 9, 100, [(3, 1.0)]))
     apply((4, 7, 99, [(4, 1.0)]), (5, 8, 100, []))
     apply((2, 8, 100, [(2, 1.0)]))
-    assert tuples(store.read(tables.CURRENT_LISTS).select("user_id", "recs.product_id")) == [(7, [1]), (8, []), (9, [3])]
+    standing = store.read(tables.CURRENT_LISTS).select("user_id", "recs.product_id")
+    assert tuples(standing) == [(7, [1]), (8, []), (9, [3])]
 
 
 def test_stored_tables_answer_sql_by_name(store, files):
@@ -185,7 +191,8 @@ def test_rebuild_agrees_with_the_single_jobs(spark, any_shop_dir, shop_dir, tmp_
     assert_matches_sql(overview.select(overview.columns[:5]), expected, any_shop_dir)
 
     rows = frame(overview).set_index("product_id")
-    pq.write_table(run_sql(f"WITH {DELIVERY} SELECT 0 AS row_id, * FROM delivery", any_shop_dir), tmp_path / "products.parquet")
+    catalogue = run_sql(f"WITH {DELIVERY} SELECT 0 AS row_id, * FROM delivery", any_shop_dir)
+    pq.write_table(catalogue, tmp_path / "products.parquet")
     lengths = sql_frame(content_sql.CONTENT_LISTS, tmp_path).product_id.value_counts()
     assert rows.content_neighbours[rows.content_neighbours > 0].to_dict() == lengths.to_dict()
     assert rows.model_neighbours.between(0, 20).all() and rows.model_neighbours.any()
@@ -201,4 +208,4 @@ def test_a_stopped_rebuild_does_not_redo_finished_stages(store, files):
     rebuild.rebuild(store, *files, run_id="night")
     written = {table.name: store.version(table) for table in tables.BY_NAME.values() if store.version(table)}
     assert len(written) == 11 and set(written.values()) == {1}
-    assert len(list(Path(store.root, "ratings").glob("0*"))) == len(list(Path(store.root, "saved_model").glob("0*"))) == 1
+    assert [len(list(Path(store.root, name).glob("0*"))) for name in ("ratings", "saved_model")] == [1, 1]

@@ -32,7 +32,8 @@ def test_from_files_to_live_lists(spark, store, tmp_path, capsys):
 
     (tmp_path / "p.txt").write_text("".join(f"{n}^item {n}^1^X^{n}.jpg^home^t{n % 2}\n" for n in range(6)))
     (tmp_path / "r.txt").write_text("".join(f"{user},{n},4.0,{n}\n" for user in range(5) for n in range(6)))
-    write_table(tmp_path / "log", tables.APP_LOG, [(1, None, "INFO PRODUCT_RATING_PREFIX:77|0|5.0|100"), (2, None, "idle")])
+    records = [(1, None, "INFO PRODUCT_RATING_PREFIX:77|0|5.0|100"), (2, None, "idle")]
+    write_table(tmp_path / "log", tables.APP_LOG, records)
 
     run("rebuild", tmp_path / "p.txt", tmp_path / "r.txt", "--run-id", "first")
     run("live-path", tmp_path / "log", tmp_path / "topic", "--catch-up")

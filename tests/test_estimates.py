@@ -66,7 +66,7 @@ def test_distinct_raters(spark, data_dir):
         SELECT ['product_month', 'product', 'month', 'all'][grouping(product, month) + 1] AS grain,
                coalesce(product, 0) AS product_id, coalesce(month, 0) AS year_month,
                count(*) AS rating_count, count(DISTINCT user_id) AS raters
-        FROM (SELECT user_id, product_id AS product, {YEAR_MONTH} AS month FROM ratings WHERE {HAS_IDS} AND {IN_CALENDAR})
+        FROM (SELECT *, product_id AS product, {YEAR_MONTH} AS month FROM ratings WHERE {HAS_IDS} AND {IN_CALENDAR})
         GROUP BY CUBE (product, month)
         """,
         data_dir,

@@ -26,7 +26,8 @@ PADDING = "".join(map(chr, range(0x21)))
 
 
 def evaluate(spark, expression, texts):
-    return [row[0] for row in small_table(spark, [(text,) for text in texts], "body string").select(expression).collect()]
+    bodies = small_table(spark, [(text,) for text in texts], "body string")
+    return [row[0] for row in bodies.select(expression).collect()]
 
 
 def plain_integer(text):
@@ -60,7 +61,10 @@ def test_tokens_and_categories(spark):
 
 
 def test_product_lines_keep_quotes_and_commas(spark):
-    lines = ["1^ 无线鼠标, green ^10,20^X1^a,b.jpg^office|mice^Mouse|USB", '2^"A ""quoted"" title"^30^X2^2.jpg^books^^extra']
+    lines = [
+        "1^ 无线鼠标, green ^10,20^X1^a,b.jpg^office|mice^Mouse|USB",
+        '2^"A ""quoted"" title"^30^X2^2.jpg^books^^extra',
+    ]
     parsed = parse_product_lines(small_table(spark, [(line,) for line in lines], "body string"))
     assert tuples(accepted(parsed)) == [
         (1, "无线鼠标, green", "10,20", "a,b.jpg", "Mouse|USB"),
@@ -111,10 +115,12 @@ def test_text_lines_are_numbered_across_files_and_splits(spark, tmp_path):
 
 
 def test_a_message_keeps_its_id_through_kafka_records(spark):
-    sent = to_kafka_records(small_table(spark, [(42, "7", "7|书")], "message_id bigint, message_key string, body string"))
+    messages = small_table(spark, [(42, "7", "7|书")], "message_id bigint, message_key string, body string")
+    sent = to_kafka_records(messages)
     delivered = sent.withColumns(
         {"value": F.encode("value", "UTF-8"), "partition": F.lit(3), "offset": F.lit(2).cast("bigint")}
     ).withColumn("timestamp", F.lit(datetime(2024, 1, 1)))
     foreign = delivered.withColumn("headers", F.lit(None).cast(delivered.schema["headers"].dataType))
     assert sent.first().key == "7"
-    assert tuples(from_kafka_records(delivered.union(foreign)).drop("arrived_at")) == [(42, "7|书"), (2 * 65536 + 3, "7|书")]
+    received = from_kafka_records(delivered.union(foreign)).drop("arrived_at")
+    assert tuples(received) == [(42, "7|书"), (2 * 65536 + 3, "7|书")]

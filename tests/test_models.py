@@ -47,7 +47,7 @@ def test_model_loads_back_with_its_settings_and_is_repeatable(spark, small_shop_
 
 def test_fit_with_an_id_too_busy_for_one_task(spark, shop_dir):
     model = als.fit(Store(spark, shop_dir).read(tables.RATINGS), ratings_per_task=1000)
-    users, products = ({key: np.array(vector) for key, vector in side.collect()} for side in (model.users, model.products))
+    users, products = (dict(frame(side).itertuples(index=False)) for side in (model.users, model.products))
     ratings = brute_force.scored_ratings(shop_dir)
     assert_same_vectors(products, ridge(ratings, "product_id", users, 0.1), 1e-9)
     assert rmse(ratings.score - predictions(ratings, users, products)) < 0.85 * ratings.score.std()
@@ -68,7 +68,7 @@ def test_stacked_settings_and_split_ids_give_each_setting_its_own_solution(spark
     users = dict(enumerate(random.normal(size=(140, stack.width))))
     fixed = spark.createDataFrame([(key, vector.tolist()) for key, vector in users.items()], tables.USER_FACTORS.schema)
     equations = LeastSquares(als.score_pairs(spark.createDataFrame(ratings)), "product_id", stack, block_rows)
-    solved = dict(unpacked(equations.solve(fixed), stack, "product_id").collect())
+    solved = dict(unpacked(equations.solve(fixed, stack), stack, "product_id").collect())
     for columns, (_, reg) in zip((slice(0, 2), slice(2, 4), slice(4, 11)), stack.settings):
         expected = ridge(ratings, "product_id", {key: vector[columns] for key, vector in users.items()}, reg)
         assert_same_vectors({key: vector[columns] for key, vector in solved.items()}, expected, 1e-9)

@@ -55,6 +55,22 @@ def test_candidates_beyond_the_head_of_a_long_list_are_found(spark, odd_shop_dir
     assert tuples(cut.candidates(triggers, rated)) == tuples(whole.candidates(triggers, rated))
 
 
+def test_candidates_of_an_account_that_keeps_returning_to_a_long_list(spark):
+    lists = small_table(spark, [(0, [(n, 1 - n // 2 / 1000) for n in range(1, 400)])], tables.NEIGHBOUR_LISTS.schema)
+    product = "if(id % 25 = 0, id DIV 25, 0) AS product_id"
+    triggers = spark.range(1, 9900).selectExpr("id + 16770000 AS moment", "if(id < 9800, 7L, 8L) AS user_id", product)
+    rated = triggers.groupBy("user_id", "product_id").agg(F.min("moment").alias("since"))
+    rated = rated.union(small_table(spark, [(7, 30, None), (8, 2, None)], rated.schema.simpleString()))
+    whole, cut = StoredSimilarities(lists, head_size=500), StoredSimilarities(lists, head_size=20)
+    assert tuples(cut.candidates(triggers, rated)) == tuples(whole.candidates(triggers, rated))
+
+
+def test_whole_history_lists_of_users_split_over_tasks(spark, odd_shop_dir):
+    ratings, lists = map(Store(spark, odd_shop_dir).read, (tables.RATINGS, tables.NEIGHBOUR_LISTS))
+    found = neighbours.lists_from_whole_history(ratings, lists, rows_per_task=60)
+    assert_matches_sql(found, neighbours_sql.LISTS_FROM_WHOLE_HISTORY, odd_shop_dir)
+
+
 def test_priorities_of_a_worked_example(spark):
     edges = {(1, 2): 0.9, (1, 3): 0.8, (1, 4): 0.7, (2, 4): 0.8, (2, 5): 0.7, (3, 5): 0.6, (3, 6): 0.9, (3, 7): 0.7}
     lists = [(a, [(b, score)]) for pair, score in edges.items() for a, b in (pair, pair[::-1])]
@@ -84,14 +100,15 @@ def test_co_rated_products_that_share_only_the_busiest_accounts(spark, tmp_path)
 
 
 def test_long_chains_contract_to_their_components(spark):
-    links = spark.range(3000).where("id % 1000 > 0").selectExpr("id AS product_id", "id - 1 AS similar_id", "1D AS similarity")
+    links = spark.range(3000).where("id % 1000 > 0").selectExpr("id AS product_id", "id - 1 AS similar_id")
     components = graph.connected_components(spark.range(3001).toDF("product_id"), links, remnant_edges=5)
     assert tuples(components) == [(n, n // 1000 * 1000, 1000 if n < 3000 else 1) for n in range(3001)]
 
 
 def test_a_long_strong_path_beats_a_short_weak_one(spark):
     links = [(n, n + 1, 0.99) for n in range(11)] + [(0, 50, 0.8), (50, 11, 0.8), (11, 0, 2.0)]
-    paths = {(a, b): strength for a, b, strength in graph.strongest_paths(small_table(spark, links, LINK), 0.6).collect()}
+    found = graph.strongest_paths(small_table(spark, links, LINK), 0.6)
+    paths = {(a, b): strength for a, b, strength in found.collect()}
     assert paths[0, 11] == pytest.approx(0.99**11)
     assert paths[10, 1] == pytest.approx(0.99**2)
 
@@ -108,4 +125,5 @@ def test_fallback_for_someone_who_has_seen_nearly_everything(spark):
     counts = spark.range(3000).selectExpr("id AS product_id", "5000 - id AS rating_count")
     seen = counts.where("product_id NOT IN (5, 1024, 2999)").selectExpr("0L AS user_id", "product_id")
     lists = charts.most_rated_unseen(spark.range(2).toDF("user_id"), counts, seen, k=4)
-    assert tuples(lists.select("user_id", "product_id")) == [(0, 5), (0, 1024), (0, 2999), (1, 0), (1, 1), (1, 2), (1, 3)]
+    expected = [(0, 5), (0, 1024), (0, 2999), (1, 0), (1, 1), (1, 2), (1, 3)]
+    assert tuples(lists.select("user_id", "product_id")) == expected

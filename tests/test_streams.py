@@ -7,10 +7,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from tastemill.operators.realtime import StoredSimilarities, VectorSimilarities
+from tastemill.plans.model_lists import product_neighbours
 from tastemill.plans.shared_sql import rating_fields
+from tastemill.plans.training import load_model
 from tastemill.sources import tables
 from tastemill.sources.store import Store
 from tastemill.sources.topics import FileTopic
@@ -82,7 +83,8 @@ def test_recommender(rough_ride, odd_shop_dir, failing_write):
 
 def test_recommender_from_vectors(rough_ride, odd_shop_dir):
     def start(events, store, interval):
-        return recommender.start_recommender(events, store, interval, VectorSimilarities(store.read(tables.PRODUCT_FACTORS)))
+        cosines = VectorSimilarities(store.read(tables.PRODUCT_FACTORS))
+        return recommender.start_recommender(events, store, interval, cosines)
 
     store = rough_ride(start, tables.RATING_EVENTS, failing_write=3)
     assert_matches_sql(recommender.current_recommendations(store), recommender_sql.LISTS_FROM_VECTORS, odd_shop_dir)
@@ -96,7 +98,11 @@ def test_recommender_from_stored_history(rough_ride, odd_shop_dir):
 
 def test_relay_and_recommender_together(spark, rough_ride, odd_shop_dir, tmp_path):
     topic = FileTopic(str(tmp_path / "topic"))
-    store = rough_ride(lambda log, *rest: recommender.start_live_path(log, topic, *rest)[1], tables.APP_LOG, failing_write=3)
+
+    def start(log, store, interval):
+        return recommender.start_live_path(log, topic, store, interval)[1]
+
+    store = rough_ride(start, tables.APP_LOG, failing_write=3)
     relayed = spark.read.parquet(topic.path).selectExpr("message_id AS record_id", "message_key", "body AS payload")
     assert_matches_sql(relayed, relay_sql.RELAYED_PAYLOADS, odd_shop_dir)
     assert_matches_sql(recommender.current_recommendations(store), recommender_sql.LISTS_FROM_LOG, odd_shop_dir)
@@ -104,9 +110,7 @@ def test_relay_and_recommender_together(spark, rough_ride, odd_shop_dir, tmp_pat
 
 def test_user_state(rough_ride, odd_shop_dir):
     store = rough_ride(user_state.start_user_state, tables.RATING_EVENTS, failing_write=2)
-    sizes = store.read(tables.RATED_PRODUCTS).groupBy("user_id").agg(F.count("*").alias("rated_count"))
-    recent = store.read(tables.RECENT_RATINGS).select("user_id", "recency", "event_id", "product_id", "score")
-    assert_matches_sql(recent.join(sizes, "user_id"), user_state_sql.RECENT_RATINGS, odd_shop_dir)
+    assert_matches_sql(user_state.current_user_state(store), user_state_sql.RECENT_RATINGS, odd_shop_dir)
 
 
 def test_rating_store(rough_ride, odd_shop_dir):
@@ -117,9 +121,8 @@ def test_rating_store(rough_ride, odd_shop_dir):
 
 
 def test_live_statistics(rough_ride, odd_shop_dir):
-    rows = rough_ride(popularity.start_live_statistics, tables.RATING_EVENTS).read(tables.LIVE_STATISTICS)
-    rows = rows.selectExpr("product_id", "rating_count", "added_count AS event_count", "avg_score")
-    assert_matches_sql(rows, popularity_sql.LIVE_STATISTICS, odd_shop_dir)
+    store = rough_ride(popularity.start_live_statistics, tables.RATING_EVENTS)
+    assert_matches_sql(popularity.live_statistics(store), popularity_sql.LIVE_STATISTICS, odd_shop_dir)
 
 
 def test_hot_products(rough_ride, odd_shop_dir):
@@ -196,7 +199,8 @@ def test_the_running_recommender_switches_to_a_retrained_table(spark, small_shop
 
     def expected_lists():
         recent, similarities = store.read(tables.RECENT_RATINGS), StoredSimilarities(store.read(tables.NEIGHBOUR_LISTS))
-        lists = recommender.user_lists(recent.where("recency = 1"), recent, store.read(tables.RATED_PRODUCTS), similarities)
+        latest, rated = recent.where("recency = 1"), store.read(tables.RATED_PRODUCTS)
+        lists = recommender.user_lists(latest, recent, rated, similarities)
         return dict(lists.collect())
 
     live = recommender.start_recommender(source.stream, store, "100 milliseconds", retraining.NewestSimilarities(store))
@@ -212,6 +216,12 @@ def test_the_running_recommender_switches_to_a_retrained_table(spark, small_shop
         live.stop()
 
     active = pq.read_table(tmp_path / "rating_events" / "1.parquet").drop_null().to_pandas().dropna().user_id
-    renewed = expected_lists()
-    assert store.version(tables.NEIGHBOUR_LISTS) == 1 and store.read(tables.STREAMED_RATINGS).count() > 0
-    assert dict(store.read(tables.STREAM_RECS).collect()) == before | {user: renewed[user] for user in active}
+    model = load_model(store)
+    streamed_only = store.read(tables.RETRAINING_RATINGS).join(store.read(tables.RATINGS), "user_id", "left_anti")
+    assert streamed_only.count() == streamed_only.join(model.users, "user_id").count() > 0
+    store.replace(tables.NEIGHBOUR_LISTS, product_neighbours(model.products, model.rank))
+    from_whole_table, after = expected_lists(), dict(store.read(tables.STREAM_RECS).collect())
+    expected = before | {user: from_whole_table[user] for user in active}
+    assert after.keys() == expected.keys()
+    for user, recs in expected.items():
+        assert dict(after[user]) == pytest.approx(dict(recs), abs=1e-8)
