@@ -16,13 +16,12 @@ from tastemill.defaults import LIST_SIZE, SIMILARITY_THRESHOLD, STORED_MODEL_RAN
 from tastemill.functions.numbers import is_like, priority, rounded
 from tastemill.functions.vectors import dot
 from tastemill.operators.cleaning import directions, stored_similarities
+from tastemill.operators.long_lists import HEAD_SIZE, list_heads
 from tastemill.operators.ranking import flatten, top_k
 from tastemill.operators.search import best_matches, vector_index
 from tastemill.session import parallelism
 from tastemill.sources.scratch import materialize
 
-# Nearly every trigger finds its candidates among this many of its product's nearest neighbours.
-_HEAD_SIZE = 128
 # A long list is narrowed down for spans of this many binary digits of moments, and at last for single moments.
 _SPAN_BITS = (24, 18, 12, 6, 0)
 
@@ -43,16 +42,10 @@ class Similarities(Protocol):
 class StoredSimilarities:
     """Similarities looked up in a table of neighbour lists."""
 
-    def __init__(
-        self, neighbour_lists: DataFrame, threshold: float = SIMILARITY_THRESHOLD, head_size: int = _HEAD_SIZE
-    ):
+    def __init__(self, neighbour_lists: DataFrame, threshold: float = SIMILARITY_THRESHOLD, head_size: int = HEAD_SIZE):
         self._threshold = threshold
         self._edges = materialize(stored_similarities(neighbour_lists))
-        long_lists = self._edges.groupBy("product_id").count().where(f"count > {head_size}").select("product_id")
-        self._heads, self._long_lists = self._edges, None
-        if not long_lists.isEmpty():
-            nearest = top_k(self._edges, ["product_id"], [F.desc("similarity"), "similar_id"], head_size)
-            self._heads, self._long_lists = materialize(nearest.drop("rank")), materialize(long_lists)
+        self._heads, self._long_lists = list_heads(self._edges, head_size)
 
     def candidates(self, triggers: DataFrame, rated: DataFrame, k: int = LIST_SIZE) -> DataFrame:
         """Only the triggers that use up the head of a long list go on to read all of it."""

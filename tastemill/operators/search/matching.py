@@ -18,7 +18,7 @@ from tastemill.sources.scratch import materialize, small_table
 # About this many items share a block, which is all that a task keeps in memory: 26 MB at rank 50.
 BLOCK_ROWS = 65_536
 # An uncapped list with more entries than this continues in further rows.
-ROW_ENTRIES = 1_000_000
+ROW_ENTRIES = 200_000
 # A block with more visitors than this is copied to several tasks, however small the cluster.
 _VISITS_PER_TASK = 500_000
 # A block that needs more copies than this is first dealt out, so that many tasks share the copying.

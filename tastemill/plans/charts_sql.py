@@ -25,6 +25,15 @@ SELECT category, {rank_by("category", "coalesce(f.rating_count, 0) DESC, product
 FROM members LEFT JOIN rating_figures f USING (product_id) WHERE category <> '' QUALIFY rank <= 20
 """
 
+BEST_RATED_LISTING = """
+WITH scored AS (SELECT product_id, score FROM ratings WHERE product_id IS NOT NULL AND isfinite(score)), damped AS (
+    SELECT product_id, count(*) AS scored_count, avg(score) AS avg_score,
+           round((sum(score) + 20 * (SELECT avg(score) FROM scored)) / (count(*) + 20), 9) AS damped_score
+    FROM scored GROUP BY product_id
+)
+SELECT *, row_number() OVER (ORDER BY damped_score DESC, product_id) AS position FROM damped
+"""
+
 FALLBACK_LISTS = f"""
 WITH {USER_VECTORS}, {RATING_FIGURES}, cold AS (
     SELECT DISTINCT user_id FROM rating_events ANTI JOIN user_vectors USING (user_id) WHERE user_id IS NOT NULL

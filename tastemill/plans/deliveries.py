@@ -12,6 +12,7 @@ from tastemill.sources.formats import (
     PRODUCT_TEXT_FIELDS,
     RATING_COLUMNS,
     accepted,
+    named_categories,
     parse_product_lines,
     parse_rating_lines,
 )
@@ -46,6 +47,16 @@ def merge_catalog(store: Store, product_file: str, run_id: str | None = None) ->
     store.upsert(tables.PRODUCTS, changed, run_id)
 
 
+def category_directory(lines: DataFrame) -> DataFrame:
+    """Each category's usual name in a catalogue file, which the load leaves out, and how consistently it is used."""
+    names = named_categories(parse_product_lines(lines)).groupBy("category", "category_name").count()
+    return names.groupBy("category").agg(
+        F.expr("min(struct(-count, category_name)).category_name AS category_name"),
+        F.expr("sum(count) AS mention_count"),
+        F.expr("max(count) / sum(count) AS name_share"),
+    )
+
+
 def append_ratings(store: Store, rating_file: str, run_id: str | None = None) -> None:
     """Append each distinct rating of a file that the store lacks. Stored rows stay as they are.
 
@@ -84,12 +95,17 @@ def merge_catalog_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.fillna({"outcome": "kept"}).drop("row_id")
 
 
+def category_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A readable name for every category id of the delivered catalogue file."""
+    return category_directory(read_lines(spark, delivered_files(data_dir)[0]))
+
+
 def append_rating_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings that the delivered file adds to a copy of the stored ones."""
     store = Store.over(spark, data_dir)
     store.replace(tables.RATINGS, store.read(tables.RATINGS))
     append_ratings(store, delivered_files(data_dir)[1])
-    return store.last_change(tables.RATINGS)
+    return store.last_appended(tables.RATINGS)
 
 
 def merge_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tastemill.functions.text import to_integer, to_score, trimmed
 RATING_COLUMNS = ("user_id", "product_id", "score", "ts")
 # A catalogue line: id ^ name ^ category ids ^ item code ^ image URL ^ category names ^ tags.
 PRODUCT_TEXT_FIELDS = {"product_name": 1, "categories": 2, "image_url": 4, "tags": 6}
+_CATEGORY_NAMES_FIELD = 5
 _PRODUCT_FIELD_COUNT = 7
 
 
@@ -47,6 +48,17 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL")
 
 
+def named_categories(parsed_product_lines: DataFrame) -> DataFrame:
+    """``(category, category_name)`` pairs from the well-formed lines that have as many names as category ids."""
+    names = F.split_part("body", F.lit("^"), F.lit(_CATEGORY_NAMES_FIELD + 1))
+    lists = parsed_product_lines.where("reason IS NULL").select(
+        F.transform(F.split("categories", ","), trimmed).alias("category"),
+        F.transform(F.split(names, r"\|"), trimmed).alias("category_name"),
+    )
+    pairs = lists.where("size(category) = size(category_name)").select(F.inline(F.arrays_zip(*lists.columns)))
+    return pairs.where("category <> '' AND category_name <> ''")
+
+
 def log_payload(body: str) -> Column:
     """The trimmed text from a log record's first rating marker to its second or the end; null without a marker."""
     return F.when(F.col(body).contains(RATING_MARKER), trimmed(F.split_part(body, F.lit(RATING_MARKER), F.lit(2))))

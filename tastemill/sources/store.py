@@ -14,7 +14,6 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tastemill.session import configure
 from tastemill.sources.folders import Folders, literal_glob
@@ -29,8 +28,12 @@ _PUSHED_IDS = 1000
 Restriction = Callable[[DataFrame], DataFrame]
 
 
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class _Write(NamedTuple):
-    """A published folder holding the writes numbered ``first`` to ``last``; a whole table if ``first`` is 0."""
+    """A published folder holding the changes numbered ``first`` to ``last``; a whole table if ``first`` is 0."""
 
     last: int
     first: int
@@ -65,13 +68,13 @@ class Store:
             raise FileNotFoundError(base.root)
         return cls(spark, new_folder(spark), base)
 
-    def read(self, table: Table, only: Restriction | None = None) -> DataFrame:
+    def read(self, table: Table, only: Restriction = _all_rows) -> DataFrame:
         """The table as it stands now; empty if it was never written. Later writes do not affect the result.
 
         ``only`` restricts the rows by (part of) their key before any changes are merged; see ``id_filter``.
         """
-        layers = self._layers(table) or [small_table(self.spark, [], table.schema)]
-        return _stack(table, [only(layer) if only else layer for layer in layers])
+        layers = self._layers(table, only) or [small_table(self.spark, [], table.schema)]
+        return reduce(lambda older, newer: _overlay(table, older, newer), layers)
 
     def version(self, table: Table) -> int:
         """The number of writes that the table has had."""
@@ -104,12 +107,12 @@ class Store:
             raise ValueError(f"{table.name} has no key; use append")
         self._change(table, rows, label)
 
-    def last_change(self, table: Table) -> DataFrame:
+    def last_appended(self, table: Table) -> DataFrame:
         """The rows that the newest write added to a table without a key."""
-        writes = self._writes(table)
-        newest = writes[-1]
-        absorbed = [write for write in _visible(writes[:-1]) if write.first >= newest.first > 0]
-        return reduce(DataFrame.exceptAll, self._scans(table, [newest, *absorbed]))
+        *earlier, newest = self._writes(table)
+        absorbed = [write for write in _visible(earlier) if write.first >= newest.first > 0]
+        rows = self._scan(table, [newest])
+        return rows.exceptAll(self._scan(table, absorbed)) if absorbed else rows
 
     def prune(self, keep: int = 256) -> None:
         """Remove folders that this object wrote and that were superseded more than ``keep`` writes ago."""
@@ -123,27 +126,43 @@ class Store:
                 self._folders.remove(self._data(table, write.folder))
                 own.discard(write)
 
-    def _layers(self, table: Table) -> list[DataFrame]:
-        writes = _visible(self._writes(table))
-        layers = self._scans(table, writes)
+    def superseded(self, table: Table) -> list[str]:
+        """The data folders that no new reader needs. The library leaves those of earlier runs to the operator."""
+        writes = self._writes(table)
+        return [self._data(table, write.folder) for write in sorted(set(writes).difference(_visible(writes)))]
+
+    def _layers(self, table: Table, only: Restriction) -> list[DataFrame]:
+        """Whole tables and the net changes on top of them, oldest first."""
+        writes, plain = _visible(self._writes(table)), f"{self.root}/{table.name}.parquet"
         if writes and writes[0].first == 0:
-            return layers
-        if self._base:
-            return self._base._layers(table) + layers
-        plain = f"{self.root}/{table.name}.parquet"
-        if self._folders.exists(plain):
-            layers.insert(0, self.spark.read.schema(table.schema).parquet(literal_glob(plain)))
-        return layers
+            layers = [only(self._scan(table, [writes.pop(0)]))]
+        elif self._base:
+            layers = self._base._layers(table, only)
+        elif self._folders.exists(plain):
+            layers = [only(self.spark.read.schema(table.schema).parquet(literal_glob(plain)))]
+        else:
+            layers = []
+        return [*layers, self._net_changes(table, writes, only)] if writes else layers
+
+    def _net_changes(self, table: Table, changes: list[_Write], only: Restriction) -> DataFrame:
+        """All appended rows, or for each key the rows of its newest upsert."""
+        if not table.key or len(changes) == 1:
+            return only(self._scan(table, changes))
+        age = F.expr(f"rank() OVER (PARTITION BY {', '.join(table.key)} ORDER BY _write DESC)")
+        upserts = only(self._scan(table, changes, "_write int"))
+        return upserts.withColumn("_age", age).where("_age = 1").drop("_write", "_age")
 
     def _change(self, table: Table, rows: DataFrame, label: str | None) -> None:
         if self.has(table, label):
             return
-        number, span = self.version(table) + 1, 1
+        visible = _visible(self._writes(table))
+        number, span = visible[-1].last + 1 if visible else 1, 1
         while number % (span * _FOLD) == 0:
             span *= _FOLD
-        absorbed = [write for write in _visible(self._writes(table)) if write.first > number - span]
-        rows = _stack(table, [*self._scans(table, absorbed), _conform(table, rows)])
-        self._publish(table, rows, absorbed[0].first if absorbed else number, number, label)
+        rows, first = _conform(table, rows), number
+        if absorbed := [write for write in visible if write.first > number - span]:
+            rows, first = _overlay(table, self._net_changes(table, absorbed, _all_rows), rows), absorbed[0].first
+        self._publish(table, rows.withColumn("_write", F.lit(number)) if table.key else rows, first, number, label)
 
     def _publish(self, table: Table, rows: DataFrame, first: int, last: int, label: str | None) -> None:
         folder = f"{last:09d}-{first:09d}-{'none' if label is None else _digest(label)}-{uuid.uuid4().hex[:12]}"
@@ -156,9 +175,9 @@ class Store:
     def _writes(self, table: Table) -> list[_Write]:
         return sorted(map(_Write.named, self._folders.names_in(self._marker(table, ""))))
 
-    def _scans(self, table: Table, writes: list[_Write]) -> list[DataFrame]:
-        paths = (literal_glob(self._data(table, write.folder)) for write in writes)
-        return [self.spark.read.load(path, format=table.format, schema=table.schema) for path in paths]
+    def _scan(self, table: Table, writes: list[_Write], *more_columns: str) -> DataFrame:
+        paths = [literal_glob(self._data(table, write.folder)) for write in writes]
+        return self.spark.read.load(paths, format=table.format, schema=", ".join([table.schema, *more_columns]))
 
     def _data(self, table: Table, folder: str) -> str:
         return f"{self.root}/{table.name}/{folder}"
@@ -189,22 +208,12 @@ def _visible(writes: list[_Write]) -> list[_Write]:
     return visible
 
 
-def _stack(table: Table, layers: list[DataFrame]) -> DataFrame:
-    """Combine layers given oldest first. With a key, the newest layer that holds it supplies its rows."""
-    oldest, *newer = layers
-    if not table.key or not newer:
-        return reduce(DataFrame.unionByName, layers)
-    changes = newer[0]
-    if len(newer) > 1:
-        numbered = reduce(DataFrame.unionByName, (rows.withColumn("_age", F.lit(n)) for n, rows in enumerate(newer)))
-        newest = F.expr(f"rank() OVER (PARTITION BY {', '.join(table.key)} ORDER BY _age DESC)")
-        changes = numbered.withColumn("_age", newest).where("_age = 1").drop("_age")
-    return oldest.join(changes, list(table.key), "left_anti").unionByName(changes).select(oldest.columns)
+def _overlay(table: Table, older: DataFrame, newer: DataFrame) -> DataFrame:
+    return newer.unionByName(older.join(newer, list(table.key), "left_anti") if table.key else older)
 
 
 def _conform(table: Table, rows: DataFrame) -> DataFrame:
-    fields = StructType.fromDDL(table.schema)
-    return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields))
+    return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in table.fields))
 
 
 def _order(table: Table) -> list[Column]:

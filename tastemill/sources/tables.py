@@ -20,9 +20,13 @@ class Table:
     order: tuple[str, ...] = ()
     format: str = "parquet"
 
+    @property
+    def fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
     @property
     def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+        return self.fields.names
 
 
 RECS = "array<struct<product_id: bigint, score: double>>"

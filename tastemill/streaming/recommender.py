@@ -16,7 +16,7 @@ from tastemill.operators.ranking import flatten, newest, ordered_list
 from tastemill.operators.realtime import Similarities, StoredSimilarities, VectorSimilarities, prioritize
 from tastemill.sources import tables
 from tastemill.sources.formats import accepted, parse_messages, parse_recent_entries, recent_list_key
-from tastemill.sources.scratch import new_folder
+from tastemill.sources.scratch import materialize, new_folder
 from tastemill.sources.store import Store, id_filter
 from tastemill.sources.topics import FileTopic, Topic, message_events, recording
 from tastemill.streaming.relay import start_relay
@@ -38,8 +38,7 @@ def start_recommender(
     seed_rated_products(store)
 
     def recommend(batch: DataFrame, label: str) -> None:
-        their_rows = update_user_state(store, batch, label)
-        recent, rated = store.read(tables.RECENT_RATINGS, their_rows), store.read(tables.RATED_PRODUCTS, their_rows)
+        recent, rated = update_user_state(store, batch, label)
         current = similarities() if callable(similarities) else similarities
         store.upsert(tables.STREAM_RECS, user_lists(recent.where("recency = 1"), recent, rated, current), label)
 
@@ -58,10 +57,9 @@ def start_stored_history_recommender(
     def recommend(batch: DataFrame, label: str) -> None:
         their_rows = id_filter(batch.select("user_id").distinct())
         known = store.read(tables.LAST_MESSAGES, their_rows)
-        last = newest(known.union(batch.select(known.columns)), ["user_id"], ["arrived_at", "message_id"])
+        last = materialize(newest(known.union(batch.select(known.columns)), ["user_id"], ["arrived_at", "message_id"]))
         store.upsert(tables.LAST_MESSAGES, last, label)
 
-        last = store.read(tables.LAST_MESSAGES, their_rows)
         keys = last.select(recent_list_key(F.col("user_id")).alias("list_key"))
         lists = store.read(tables.RECENT_LISTS).join(keys, "list_key", "left_semi")
         recent = parse_recent_entries(lists.withColumn("entries", F.slice("entries", 1, HISTORY_SIZE)))

@@ -12,25 +12,31 @@ from tastemill.defaults import TRIGGER_INTERVAL
 from tastemill.operators.cleaning import is_complete, rated_pairs
 from tastemill.operators.history import most_recent
 from tastemill.sources import tables
-from tastemill.sources.store import Restriction, Store, id_filter
+from tastemill.sources.scratch import materialize
+from tastemill.sources.store import Store, id_filter
 from tastemill.sources.topics import recording
 from tastemill.streaming.runner import CATCH_UP, for_each_batch
 
 
 def seed_rated_products(store: Store) -> None:
-    """Start ``rated_products`` from the stored ratings, unless an earlier run has done so."""
-    if not store.version(tables.RATED_PRODUCTS):
-        store.replace(tables.RATED_PRODUCTS, rated_pairs(store.read(tables.RATINGS)).distinct())
+    """Start ``rated_products`` from the stored ratings, or add to it if those have changed since the last start."""
+    label, stored = f"ratings:{store.version(tables.RATINGS)}", rated_pairs(store.read(tables.RATINGS)).distinct()
+    if store.version(tables.RATED_PRODUCTS):
+        missing = stored.join(store.read(tables.RATED_PRODUCTS), stored.columns, "left_anti")
+        store.append(tables.RATED_PRODUCTS, missing, label)
+    else:
+        store.replace(tables.RATED_PRODUCTS, stored, label)
 
 
-def update_user_state(store: Store, events: DataFrame, label: str) -> Restriction:
-    """Merge complete events into the rows of their users, and return the restriction to those users."""
+def update_user_state(store: Store, events: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+    """Merge complete events into the state, and return their users' recent ratings and rated products."""
     their_rows = id_filter(events.select("user_id").distinct())
     known = store.read(tables.RECENT_RATINGS, their_rows).drop("recency")
-    store.upsert(tables.RECENT_RATINGS, most_recent(known.union(events.select(known.columns)).distinct()), label)
-    rated = store.read(tables.RATED_PRODUCTS, their_rows)
-    store.append(tables.RATED_PRODUCTS, rated_pairs(events).distinct().join(rated, rated.columns, "left_anti"), label)
-    return their_rows
+    recent = materialize(most_recent(known.union(events.select(known.columns)).distinct()))
+    store.upsert(tables.RECENT_RATINGS, recent, label)
+    rated, just_rated = store.read(tables.RATED_PRODUCTS, their_rows), rated_pairs(events).distinct()
+    store.append(tables.RATED_PRODUCTS, just_rated.join(rated, rated.columns, "left_anti"), label)
+    return recent, rated.union(just_rated)
 
 
 def start_user_state(events: DataFrame, store: Store, interval: str | None = TRIGGER_INTERVAL) -> StreamingQuery:

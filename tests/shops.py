@@ -12,7 +12,6 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tastemill.defaults import RATING_MARKER, STORED_MODEL_RANK
 from tastemill.sources import tables
@@ -46,7 +45,7 @@ TAGS = ["Mouse", "mouse", "usb", "书", "书　架", "café", "café", "🎁",
 
 
 def write_table(folder: Path, table: Table, rows: list[tuple], file: str | None = None) -> None:
-    schema = to_arrow_schema(StructType.fromDDL(table.schema))
+    schema = to_arrow_schema(table.fields)
     folder.mkdir(parents=True, exist_ok=True)
     data = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
     pq.write_table(data, folder / (file or f"{table.name}.parquet"))

@@ -156,6 +156,15 @@ def test_hashed_vectors_weigh_whole_buckets(spark, any_shop_dir):
     np.testing.assert_allclose(rows.weight, in_bucket * np.log((len(documents) + 1) / (holders + 1)))
 
 
+def test_bucket_collisions_describe_the_hashed_vectors(spark, any_shop_dir):
+    uses = frame(content.content_vectors(spark, any_shop_dir)).groupby(["bucket", "token"]).token_count.sum()
+    expected = [
+        (bucket, len(counts), counts.sum(), counts.idxmax()[1], counts.max() / counts.sum())
+        for bucket, counts in uses.groupby("bucket")
+    ]
+    assert tuples(content.tag_bucket_collisions(spark, any_shop_dir)) == expected
+
+
 def test_every_catalogue_row_gets_a_vector_of_full_length(spark, store):
     rows = [(1, 7, "", "", "", "Book|book|novel"), (2, 7, "", "", "", None), (3, None, "", "", "", "| |")]
     store.replace(tables.PRODUCTS, spark.createDataFrame(rows, tables.PRODUCTS.schema))

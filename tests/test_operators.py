@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemill.operators import graph
-from tastemill.operators.cleaning import complete_events, rated_pairs
+from tastemill.operators.cleaning import complete_events, rated_pairs, similarity_links
 from tastemill.operators.cooccurrence import co_rated_neighbours
 from tastemill.operators.history import timeline, with_history
 from tastemill.operators.positions import with_position
 from tastemill.operators.ranking import top_k
 from tastemill.operators.realtime import StoredSimilarities
+from tastemill.operators.whole_history import best_by_whole_history
 from tastemill.plans import charts, neighbours, neighbours_sql, replay
 from tastemill.sources import tables
 from tastemill.sources.scratch import small_table
@@ -65,10 +66,12 @@ def test_candidates_of_an_account_that_keeps_returning_to_a_long_list(spark):
     assert tuples(cut.candidates(triggers, rated)) == tuples(whole.candidates(triggers, rated))
 
 
-def test_whole_history_lists_of_users_split_over_tasks(spark, odd_shop_dir):
-    ratings, lists = map(Store(spark, odd_shop_dir).read, (tables.RATINGS, tables.NEIGHBOUR_LISTS))
-    found = neighbours.lists_from_whole_history(ratings, lists, rows_per_task=60)
-    assert_matches_sql(found, neighbours_sql.LISTS_FROM_WHOLE_HISTORY, odd_shop_dir)
+@pytest.mark.parametrize(("head_size", "votes_per_task"), [(128, 60), (2, 60), (21, 10_000)])
+def test_whole_history_lists_with_split_users_and_cut_lists(spark, any_shop_dir, head_size, votes_per_task):
+    ratings, lists = map(Store(spark, any_shop_dir).read, (tables.RATINGS, tables.NEIGHBOUR_LISTS))
+    votes_per_task *= ratings.count() // 500
+    found = best_by_whole_history(ratings, similarity_links(lists), 20, head_size, votes_per_task)
+    assert_matches_sql(found, neighbours_sql.LISTS_FROM_WHOLE_HISTORY, any_shop_dir)
 
 
 def test_priorities_of_a_worked_example(spark):

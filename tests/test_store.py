@@ -68,7 +68,7 @@ def test_many_changes_fold_into_few_folders(store, rows):
     for number in range(2, 19):
         store.upsert(KEYED, rows((number % 5, number)))
         store.append(LOG, rows((0, number // 2)))
-        assert tuples(store.last_change(LOG)) == [(0, number // 2)]
+        assert tuples(store.last_appended(LOG)) == [(0, number // 2)]
     assert tuples(store.read(KEYED)) == [(-1, 0), (0, 15), (1, 16), (2, 17), (3, 18), (4, 14)]
     assert tuples(store.read(LOG)) == [(0, number // 2) for number in range(2, 19)]
     assert len({Path(file).parent for file in store.read(KEYED).inputFiles()}) == 5
@@ -80,6 +80,7 @@ def test_pruning_removes_only_own_superseded_writes(spark, store, rows):
         store.replace(LOG, rows((number, 0)))
     store.prune(keep=2)
     assert [int(path.name[:9]) for path in sorted(Path(store.root, "log").glob("0*"))] == [1, 4, 5, 6]
+    assert [int(Path(path).name[:9]) for path in store.superseded(LOG)] == [1, 4, 5]
     assert tuples(store.read(LOG)) == [(5, 0)]
 
 

@@ -113,6 +113,13 @@ def test_user_state(rough_ride, odd_shop_dir):
     assert_matches_sql(user_state.current_user_state(store), user_state_sql.RECENT_RATINGS, odd_shop_dir)
 
 
+def test_a_restart_picks_up_ratings_that_were_stored_meanwhile(spark, store):
+    for product in (1, 2, 1):
+        store.append(tables.RATINGS, spark.createDataFrame([(7, product, 4.0, 0)], tables.RATINGS.schema))
+        user_state.seed_rated_products(store)
+    assert tuples(store.read(tables.RATED_PRODUCTS)) == [(7, 1), (7, 2)]
+
+
 def test_rating_store(rough_ride, odd_shop_dir):
     store = rough_ride(relay.start_rating_store, tables.RATING_MESSAGES, failing_write=2)
     assert_matches_sql(store.read(tables.STREAMED_RATINGS), relay_sql.DISTINCT_MESSAGE_RATINGS, odd_shop_dir)
