@@ -27,7 +27,7 @@ from tastemill.plans import (
 )
 from tastemill.queries import ready_made_queries
 from tastemill.sources import tables
-from tastemill.sources.external import Endpoint, export_table, import_table
+from tastemill.sources.external import Endpoint
 from tastemill.sources.store import Store
 from tastemill.sources.topics import FileTopic, KafkaTopic, Topic, message_events
 from tastemill.streaming import monitors, popularity, recommender, relay, retraining, user_state
@@ -54,18 +54,22 @@ def _query(store: Store, name: str) -> DataFrame:
 
 def _sql(store: Store, statement: str) -> DataFrame:
     """Run Spark SQL over all stored tables and the view product_report."""
-    reports.register_views(store, *tables.BY_NAME.values())
+    reports.register_views(store, *filter(store.exists, tables.BY_NAME.values()))
     return store.spark.sql(statement)
 
 
 def _import(store: Store, table: str, source_format: str, options: Sequence = (), names: Sequence = ()) -> None:
     """Replace a stored table with the rows of another Spark data source."""
-    import_table(store, tables.BY_NAME[table], Endpoint(source_format, dict(options), dict(names)))
+    rows = Endpoint(source_format, dict(options), dict(names)).read(store.spark)
+    if table == tables.RATINGS.name:
+        loading.store_ratings(store, rows)
+    else:
+        store.replace(tables.BY_NAME[table], rows)
 
 
 def _export(store: Store, table: str, source_format: str, options: Sequence = (), names: Sequence = ()) -> None:
     """Add a stored table's rows to another Spark data source."""
-    export_table(store, tables.BY_NAME[table], Endpoint(source_format, dict(options), dict(names)))
+    Endpoint(source_format, dict(options), dict(names)).add(store.read(tables.BY_NAME[table]))
 
 
 def _recommend_from_vectors(

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -11,7 +12,7 @@ from tastemill.defaults import SCORE_DECIMALS
 from tastemill.operators.matrices import list_entries, place_in_run, ragged_lists, runs, values
 
 # A task holds about this many scores at a time.
-_SCORES_AT_ONCE = 1 << 20
+SCORES_AT_ONCE = 1 << 20
 _LANES_PER_MATCH = 8
 _STEP = 10.0**-SCORE_DECIMALS
 
@@ -28,7 +29,7 @@ class Block(Protocol):
     """A block's items in task memory. Within any panel, ``ids`` ascend."""
 
     ids: np.ndarray
-    panel_width: int
+    visits_at_once: int
 
     def panels(self, visits: pa.RecordBatch, limits: np.ndarray) -> Iterator[Panel]:
         """Score the visitors. Scores that are sure to lie below a visitor's limit may be left out."""
@@ -46,23 +47,22 @@ class TileSearch:
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Consume rows sorted by tile, items before visits. Only the items are held; visits stream past them."""
-        items, block, tile = [], None, None
-        for batch in batches:
-            sides = values(batch["tile"]).astype(np.int64) * 2 + values(batch["is_visit"])
-            for start, length in zip(*runs(sides)):
-                part, (part_tile, is_visit) = batch.slice(start, length), divmod(sides[start], 2)
-                if part_tile != tile:
-                    items, block, tile = [], None, part_tile
-                if not is_visit:
+        for _, parts in groupby(_tile_parts(batches), key=lambda part: part["tile"][0].as_py()):
+            items, block = [], None
+            for part in parts:
+                if not part["is_visit"][0].as_py():
                     items.append(part)
                 elif items:
                     block = block or self.open_block(pa.Table.from_batches(items))
-                    by_id = np.argsort(block.ids)
-                    # An uncapped search may have to return every score, so it takes fewer visitors at a time.
-                    width = block.panel_width if self.k else max(block.panel_width, len(block.ids) // 4)
-                    step = max(1, _SCORES_AT_ONCE // width)
-                    for first in range(0, length, step):
-                        yield self._search(block, by_id, part.slice(first, step))
+                    yield from self._search_in_steps(block, part)
+
+    def _search_in_steps(self, block: Block, visits: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        step, by_id = block.visits_at_once, np.argsort(block.ids)
+        if self.k is None:
+            # An uncapped search may have to return every score, so it takes fewer visitors at a time.
+            step = min(step, max(1, 4 * SCORES_AT_ONCE // len(block.ids)))
+        for first in range(0, len(visits), step):
+            yield self._search(block, by_id, visits.slice(first, step))
 
     def _search(self, block: Block, by_id: np.ndarray, visits: pa.RecordBatch) -> pa.RecordBatch:
         shortlist = _Shortlist(values(visits["floor"]), self.k, self.above)
@@ -152,6 +152,13 @@ class _Shortlist:
         self.limits[rows] = np.fmax(self.limits[rows], _just_below(kth.round(SCORE_DECIMALS)))
 
 
+def _tile_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut into parts that each hold only items, or only visits, of one tile."""
+    for batch in batches:
+        for start, length in zip(*runs(values(batch["tile"]).astype(np.int64) * 2 + values(batch["is_visit"]))):
+            yield batch.slice(start, length)
+
+
 def _just_below(scores: np.ndarray) -> np.ndarray:
     """A limit that every number whose rounded value is the score or above is sure to reach."""
     return scores - 0.6 * _STEP - 1e-14 * np.abs(scores)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tastemill.operators.cleaning import current_catalog, is_complete
 from tastemill.operators.positions import with_position
 from tastemill.operators.ranking import newest
-from tastemill.plans.loading import bad_lines, delivered_files
+from tastemill.plans.loading import bad_lines, delivered_files, parse_file
 from tastemill.sources import tables
 from tastemill.sources.formats import (
     PRODUCT_TEXT_FIELDS,
@@ -14,10 +14,8 @@ from tastemill.sources.formats import (
     accepted,
     named_categories,
     parse_product_lines,
-    parse_rating_lines,
 )
 from tastemill.sources.lines import read_lines
-from tastemill.sources.scratch import materialize
 from tastemill.sources.store import Store
 
 _PAIR = ["user_id", "product_id"]
@@ -32,7 +30,7 @@ def delivered_products(parsed_lines: DataFrame) -> DataFrame:
 
 def merge_catalog(store: Store, product_file: str, run_id: str | None = None) -> None:
     """Upsert a catalogue file. Nothing is deleted; ``catalog_changes`` says what became of each delivered product."""
-    lines = parse_product_lines(read_lines(store.spark, product_file))
+    lines = parse_file(store.spark, "products", product_file)
     products = store.read(tables.PRODUCTS)
     texts = F.struct(*PRODUCT_TEXT_FIELDS)
     stored = current_catalog(products).select("product_id", texts.alias("stored"))
@@ -40,7 +38,7 @@ def merge_catalog(store: Store, product_file: str, run_id: str | None = None) ->
     compared = delivered_products(lines).join(stored, "product_id", "left").withColumn("outcome", outcome)
     delivery = with_position(compared.drop("stored"), ["line_id"])
 
-    store.append(tables.REJECTED_LINES, bad_lines("products", lines), run_id and f"products:{run_id}")
+    store.append(tables.REJECTED_LINES, bad_lines(lines), run_id and f"products:{run_id}")
     store.replace(tables.CATALOG_CHANGES, delivery, run_id)
     last_row_id = products.agg(F.max("row_id")).first()[0] or 0
     changed = delivery.where("outcome <> 'unchanged'").withColumn("row_id", F.col("position") + last_row_id)
@@ -62,8 +60,8 @@ def append_ratings(store: Store, rating_file: str, run_id: str | None = None) ->
 
     Each sorted copy of the ratings is compared on its own, so a rerun also mends a stop between the two.
     """
-    lines = materialize(parse_rating_lines(read_lines(store.spark, rating_file)))
-    store.append(tables.REJECTED_LINES, bad_lines("ratings", lines), run_id and f"ratings:{run_id}")
+    lines = parse_file(store.spark, "ratings", rating_file)
+    store.append(tables.REJECTED_LINES, bad_lines(lines), run_id and f"ratings:{run_id}")
     delivered = accepted(lines).select(*RATING_COLUMNS)
     earliest, latest = delivered.agg(F.min("ts"), F.max("ts")).first()
     copies = [tables.RATINGS_BY_PRODUCT] if store.version(tables.RATINGS_BY_PRODUCT) else []

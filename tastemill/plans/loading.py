@@ -1,20 +1,17 @@
 """Checking and loading the delivered catalogue and ratings files, and looking up what was loaded."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.sources import tables
-from tastemill.sources.formats import (
-    RATING_COLUMNS,
-    accepted,
-    parse_product_lines,
-    parse_rating_lines,
-    rejected,
-)
+from tastemill.sources.formats import RATING_COLUMNS, accepted, parse_product_lines, parse_rating_lines, rejected
 from tastemill.sources.lines import read_lines
 from tastemill.sources.scratch import materialize
 from tastemill.sources.store import Store, id_filter
 
+_PARSERS = {"products": parse_product_lines, "ratings": parse_rating_lines}
 _RATINGS_BY = {"user": tables.RATINGS, "product": tables.RATINGS_BY_PRODUCT}
 
 
@@ -29,8 +26,9 @@ def load_files(
 
     Other lines go to ``rejected_lines``. In strict mode any such line fails the run before a table is replaced.
     """
-    products, ratings = _parse_files(store.spark, product_file, rating_file)
-    store.replace(tables.REJECTED_LINES, bad_lines("products", products).union(bad_lines("ratings", ratings)), run_id)
+    products = parse_file(store.spark, "products", product_file)
+    ratings = parse_file(store.spark, "ratings", rating_file)
+    store.replace(tables.REJECTED_LINES, bad_lines(products, ratings), run_id)
     if strict and (line := store.read(tables.REJECTED_LINES).orderBy("dataset", "line_id").first()):
         raise MalformedLineError(f"line {line.line_id} of the {line.dataset} file: {line.reason}")
     store.replace(tables.PRODUCTS, accepted(products).withColumnRenamed("line_id", "row_id"), run_id)
@@ -39,17 +37,24 @@ def load_files(
 
 def validate_files(store: Store, product_file: str, rating_file: str) -> DataFrame:
     """List both files' bad lines in ``invalid_lines`` and return the counts per file. Nothing is loaded."""
-    products, ratings = _parse_files(store.spark, product_file, rating_file)
-    store.replace(tables.INVALID_LINES, bad_lines("products", products).union(bad_lines("ratings", ratings)))
+    products = parse_file(store.spark, "products", product_file)
+    ratings = parse_file(store.spark, "ratings", rating_file)
+    store.replace(tables.INVALID_LINES, bad_lines(products, ratings))
     counts = ["count(*) AS lines_read", "count_if(reason IS NULL) AS accepted", "count(reason) AS rejected"]
     summary = products.selectExpr("'products' AS dataset", *counts).union(ratings.selectExpr("'ratings'", *counts))
     store.replace(tables.VALIDATION_SUMMARY, summary)
     return store.read(tables.VALIDATION_SUMMARY)
 
 
-def bad_lines(dataset: str, parsed: DataFrame) -> DataFrame:
-    """A parsed file's malformed lines as ``(dataset, line_id, reason, body)``."""
-    return rejected(parsed).select(F.lit(dataset).alias("dataset"), "line_id", "reason", "body")
+def parse_file(spark: SparkSession, dataset: str, location: str) -> DataFrame:
+    """A ``"products"`` or ``"ratings"`` file, parsed once for any number of uses. Only bad lines keep their text."""
+    parsed = _PARSERS[dataset](read_lines(spark, location)).withColumn("body", F.expr("nvl2(reason, body, NULL)"))
+    return materialize(parsed).withColumns({"dataset": F.lit(dataset), "source": F.lit(str(location))})
+
+
+def bad_lines(*files: DataFrame) -> DataFrame:
+    """The malformed lines of parsed files, with their reasons and where they came from."""
+    return reduce(DataFrame.union, (rejected(lines).select(tables.REJECTED_LINES.columns) for lines in files))
 
 
 def store_ratings(store: Store, ratings: DataFrame, run_id: str | None = None) -> None:
@@ -82,13 +87,6 @@ def delivered_files(data_dir: str) -> tuple[str, str]:
     return f"{data_dir}/product_lines.parquet", f"{data_dir}/rating_lines.parquet"
 
 
-def _parse_files(spark: SparkSession, product_file: str, rating_file: str) -> tuple[DataFrame, DataFrame]:
-    """Both files parsed once. Only bad lines keep their text."""
-    parsed = parse_product_lines(read_lines(spark, product_file)), parse_rating_lines(read_lines(spark, rating_file))
-    products, ratings = (materialize(rows.withColumn("body", F.expr("nvl2(reason, body, NULL)"))) for rows in parsed)
-    return products, ratings
-
-
 def load_catalog_and_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both delivered files and return the rows of the two written tables."""
     store = Store.over(spark, data_dir)
@@ -102,7 +100,7 @@ def validate_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bad line of the two delivered files, with the reason."""
     store = Store.over(spark, data_dir)
     validate_files(store, *delivered_files(data_dir))
-    return store.read(tables.INVALID_LINES)
+    return store.read(tables.INVALID_LINES).drop("source")
 
 
 def keyed_rating_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

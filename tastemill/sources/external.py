@@ -1,10 +1,9 @@
-"""Moving tables between the store and any other Spark data source, such as MongoDB, JDBC, ORC or JSON."""
+"""Other Spark data sources, such as MongoDB, JDBC, ORC or JSON, that tables are imported from and exported to."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from tastemill.sources.store import Store
-from tastemill.sources.tables import Table
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -15,17 +14,14 @@ class Endpoint:
     options: Mapping[str, str] = field(default_factory=dict)
     names: Mapping[str, str] = field(default_factory=dict)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The source's rows under the store's column names."""
+        rows = spark.read.format(self.format).options(**self.options).load()
+        return rows.withColumnsRenamed({theirs: ours for ours, theirs in self.names.items()})
 
-def import_table(store: Store, table: Table, source: Endpoint) -> None:
-    """Replace a stored table with the source's rows, bound to the declared schema by column name."""
-    rows = store.spark.read.format(source.format).options(**source.options).load()
-    store.replace(table, rows.withColumnsRenamed({theirs: ours for ours, theirs in source.names.items()}))
+    def add(self, rows: DataFrame) -> None:
+        """Add rows to the source, which is never cleared.
 
-
-def export_table(store: Store, table: Table, target: Endpoint) -> None:
-    """Add a stored table's rows to the target, which is never cleared.
-
-    Connectors that match on a key turn this into an upsert, as MongoDB's does with ``idFieldList``.
-    """
-    rows = store.read(table).withColumnsRenamed(dict(target.names))
-    rows.write.format(target.format).options(**target.options).mode("append").save()
+        Connectors that match on a key turn this into an upsert, as MongoDB's does with ``idFieldList``.
+        """
+        rows.withColumnsRenamed(dict(self.names)).write.save(format=self.format, mode="append", **self.options)

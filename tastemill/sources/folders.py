@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 def literal_glob(path: str) -> str:
     """A glob pattern that matches only this path."""
-    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+    return re.sub(r"([*?\[\]{},\\])", r"\\\1", path)
 
 
 class Folders:

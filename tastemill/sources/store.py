@@ -28,6 +28,10 @@ _PUSHED_IDS = 1000
 Restriction = Callable[[DataFrame], DataFrame]
 
 
+class MissingTableError(LookupError):
+    """A job needs a table that the store does not have."""
+
+
 def _all_rows(rows: DataFrame) -> DataFrame:
     return rows
 
@@ -69,12 +73,19 @@ class Store:
         return cls(spark, new_folder(spark), base)
 
     def read(self, table: Table, only: Restriction = _all_rows) -> DataFrame:
-        """The table as it stands now; empty if it was never written. Later writes do not affect the result.
+        """The table as it stands now. Later writes do not affect the result.
 
         ``only`` restricts the rows by (part of) their key before any changes are merged; see ``id_filter``.
         """
-        layers = self._layers(table, only) or [small_table(self.spark, [], table.schema)]
-        return reduce(lambda older, newer: _overlay(table, older, newer), layers)
+        if layers := self._layers(table, only):
+            return reduce(lambda older, newer: _overlay(table, older, newer), layers)
+        if table.required:
+            raise MissingTableError(f"{(self._base or self).root} has no table {table.name}")
+        return small_table(self.spark, [], table.schema)
+
+    def exists(self, table: Table) -> bool:
+        """Whether the table has been written or is there to start from."""
+        return bool(self._layers(table, _all_rows))
 
     def version(self, table: Table) -> int:
         """The number of writes that the table has had."""

@@ -11,7 +11,8 @@ class Table:
 
     An upsert replaces all rows that share a ``key`` with the new ones; tables without a key are appended to.
     Files are sorted by ``order`` (a leading minus means descending), so that a lookup by its first column
-    skips nearly all of them by their statistics.
+    skips nearly all of them by their statistics. Reading a ``required`` table that does not exist is an error; any
+    other starts out empty.
     """
 
     name: str
@@ -19,6 +20,7 @@ class Table:
     key: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
     format: str = "parquet"
+    required: bool = False
 
     @property
     def fields(self) -> StructType:
@@ -37,7 +39,7 @@ _RATING = "user_id bigint, product_id bigint, score double, ts bigint"
 _USER_LIST = f"user_id bigint, recs {RECS}"
 _PRODUCT_LIST = f"product_id bigint, recs {RECS}"
 _SERVED_LIST = f"list_id bigint, user_id bigint, served_ts bigint, recs {RECS}"
-_REJECTED_LINE = "dataset string, line_id bigint, reason string, body string"
+_REJECTED_LINE = "dataset string, line_id bigint, reason string, body string, source string"
 _COUNTS = "rating_count bigint, added_count bigint"
 _SCORES = "scored_count bigint, score_sum double, avg_score double"
 
@@ -47,9 +49,10 @@ PRODUCTS = Table(
     "row_id bigint, product_id bigint, product_name string, categories string, image_url string, tags string",
     key=_PRODUCT,
     order=("product_id", "row_id"),
+    required=True,
 )
-RATINGS = Table("ratings", _RATING, order=("user_id", "product_id", "ts"))
-RATINGS_BY_PRODUCT = Table("ratings_by_product", _RATING, order=("product_id", "user_id", "ts"))
+RATINGS = Table("ratings", _RATING, order=("user_id", "product_id", "ts"), required=True)
+RATINGS_BY_PRODUCT = Table("ratings_by_product", _RATING, order=("product_id", "user_id", "ts"), required=True)
 CURRENT_SCORES = Table("current_scores", f"{_RATING}, event_id bigint", key=("user_id", "product_id"))
 
 # Outcomes of deliveries.
@@ -69,13 +72,14 @@ MONTHLY_COUNTS = Table(
 )
 
 # Models and features.
-USER_FACTORS = Table("user_factors", "user_id bigint, features array<double>", key=_USER)
-PRODUCT_FACTORS = Table("product_factors", "product_id bigint, features array<double>", key=_PRODUCT)
+USER_FACTORS = Table("user_factors", "user_id bigint, features array<double>", key=_USER, required=True)
+PRODUCT_FACTORS = Table("product_factors", "product_id bigint, features array<double>", key=_PRODUCT, required=True)
 REFRESHED_PRODUCT_FACTORS = Table("refreshed_product_factors", PRODUCT_FACTORS.schema)
 SAVED_MODEL = Table(
     "saved_model",
     "kind string, id bigint, rating_count bigint, features array<double>, "
     "model_rank int, reg double, iterations int, seed bigint",
+    required=True,
 )
 TUNING_RESULTS = Table(
     "tuning_results",
@@ -85,11 +89,11 @@ CONTENT_VECTORS = Table("content_vectors", "row_id bigint, product_id bigint, fe
 
 # Recommendation lists.
 USER_RECS = Table("user_recs", _USER_LIST)
-NEIGHBOUR_LISTS = Table("neighbour_lists", _PRODUCT_LIST)
+NEIGHBOUR_LISTS = Table("neighbour_lists", _PRODUCT_LIST, required=True)
 SORTED_NEIGHBOURS = Table("sorted_neighbours", f"{_PRODUCT_LIST}, entries_before int")
 CONTENT_RECS = Table("content_recs", _PRODUCT_LIST)
 STREAM_RECS = Table("stream_recs", _USER_LIST, key=_USER, order=_USER)
-SERVED_LISTS = Table("served_lists", _SERVED_LIST)
+SERVED_LISTS = Table("served_lists", _SERVED_LIST, required=True)
 CURRENT_LISTS = Table("current_lists", _SERVED_LIST, key=_USER, order=_USER)
 STOREFRONT_LISTS = Table(
     "storefront_lists",
@@ -99,12 +103,12 @@ STOREFRONT_LISTS = Table(
 )
 
 # Recorded streams.
-APP_LOG = Table("app_log", "record_id bigint, arrived_at timestamp, body string")
-RATING_MESSAGES = Table("rating_messages", "message_id bigint, arrived_at timestamp, body string")
-RATING_EVENTS = Table("rating_events", f"event_id bigint, {_RATING}, arrived_at timestamp")
+APP_LOG = Table("app_log", "record_id bigint, arrived_at timestamp, body string", required=True)
+RATING_MESSAGES = Table("rating_messages", "message_id bigint, arrived_at timestamp, body string", required=True)
+RATING_EVENTS = Table("rating_events", f"event_id bigint, {_RATING}, arrived_at timestamp", required=True)
 
 # What the live recommender knows about users.
-RECENT_LISTS = Table("recent_lists", "list_key string, entries array<string>")
+RECENT_LISTS = Table("recent_lists", "list_key string, entries array<string>", required=True)
 RECENT_RATINGS = Table("recent_ratings", f"event_id bigint, {_RATING}, recency int", key=_USER, order=_USER)
 RATED_PRODUCTS = Table("rated_products", "user_id bigint, product_id bigint", order=("user_id", "product_id"))
 LAST_MESSAGES = Table(

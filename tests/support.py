@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.sources.folders import Folders
 
+_JVM_FOR_SHORT_JOBS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 class Stopped(Exception):
     """Stands for a job being killed."""
@@ -42,6 +44,8 @@ def local_session() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", _JVM_FOR_SHORT_JOBS)
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

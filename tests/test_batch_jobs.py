@@ -56,8 +56,8 @@ def test_loading_twice_equals_loading_once(store, files):
         assert store.read(tables.RATINGS).count() == 4
         assert tuples(store.read(tables.RATINGS)) == tuples(store.read(tables.RATINGS_BY_PRODUCT))
         assert tuples(store.read(tables.REJECTED_LINES)) == [
-            ("products", 1, "too_few_fields", "id^name"),
-            ("ratings", 5, "bad_score", "2,20,five,0"),
+            ("products", 1, "too_few_fields", "id^name", files[0]),
+            ("ratings", 5, "bad_score", "2,20,five,0", files[1]),
         ]
 
 
@@ -71,7 +71,7 @@ def test_text_files_load_like_their_archives(spark, store, shop_dir, tmp_path):
     loading.load_files(from_archives, *loading.delivered_files(shop_dir))
     loading.load_files(store, *texts)
     for table in (tables.PRODUCTS, tables.RATINGS, tables.REJECTED_LINES):
-        assert tuples(store.read(table)) == tuples(from_archives.read(table))
+        assert tuples(store.read(table).drop("source")) == tuples(from_archives.read(table).drop("source"))
 
 
 def test_a_strict_load_fails_before_replacing_anything(store, files):

@@ -38,6 +38,8 @@ def test_from_files_to_live_lists(spark, store, tmp_path, capsys):
     run("rebuild", tmp_path / "p.txt", tmp_path / "r.txt", "--run-id", "first")
     run("live-path", tmp_path / "log", tmp_path / "topic", "--catch-up")
     run("--output", tmp_path / "chart", "query", "category_top_products")
-    run("sql", "SELECT user_id, size(recs) AS listed FROM stream_recs")
+    run("export", "stream_recs", "json", "--options", f"path={tmp_path}/out", "--names", "user_id=_id")
+    run("import", "user_recs", "json", "--options", f"path={tmp_path}/out", "--names", "user_id=_id")
+    run("sql", "SELECT user_id, size(recs) AS listed FROM user_recs")
     assert "|77     |5     |" in capsys.readouterr().out
     assert tuples(spark.read.parquet(str(tmp_path / "chart"))) == [("1", n + 1, n, 5, 4.0) for n in range(6)]

@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 
 from tastemill.sources import tables
-from tastemill.sources.external import Endpoint, export_table, import_table
+from tastemill.sources.external import Endpoint
 from tastemill.sources.scratch import materialize, scratch_scope, shared_folder, small_table
-from tastemill.sources.store import Store, id_filter
+from tastemill.sources.store import MissingTableError, Store, id_filter
 from tastemill.sources.tables import Table
 from tests.shops import write_table
 from tests.support import Stopped, plan_of, stop_before_write, tuples
@@ -21,9 +21,11 @@ def rows(spark):
     return lambda *given: small_table(spark, list(given), KEYED.schema)
 
 
-def test_a_table_that_was_never_written_is_empty(store):
-    assert store.read(tables.RATINGS).columns == ["user_id", "product_id", "score", "ts"]
-    assert store.read(tables.RATINGS).count() == 0
+def test_a_table_that_was_never_written_is_empty_unless_it_is_required(store):
+    assert store.read(tables.STREAMED_RATINGS).columns == ["user_id", "product_id", "score", "ts"]
+    assert store.read(tables.STREAMED_RATINGS).count() == 0
+    with pytest.raises(MissingTableError, match="has no table ratings"):
+        store.read(tables.RATINGS)
 
 
 def test_a_missing_data_folder_is_an_error(spark, tmp_path):
@@ -114,7 +116,7 @@ def test_export_and_import_through_another_data_source(spark, store, tmp_path, s
     lists = spark.createDataFrame([(2**40, [(5, 0.75), (6, 0.5)]), (2, [])], tables.USER_RECS.schema)
     endpoint = Endpoint(source_format, {"path": str(tmp_path / "out")}, {"user_id": "userId"})
     store.replace(tables.USER_RECS, lists)
-    export_table(store, tables.USER_RECS, endpoint)
-    import_table(store, tables.STREAM_RECS, endpoint)
+    endpoint.add(store.read(tables.USER_RECS))
+    store.replace(tables.STREAM_RECS, endpoint.read(spark))
     assert "userId" in spark.read.load(str(tmp_path / "out"), source_format).columns
     assert tuples(store.read(tables.STREAM_RECS)) == tuples(lists)

@@ -152,7 +152,8 @@ def test_list_hits(rough_ride, odd_shop_dir):
     assert_matches_sql(store.read(tables.LIST_HITS), monitors_sql.FOLLOWED_RECOMMENDATIONS, odd_shop_dir)
 
 
-def test_a_batch_that_stops_after_its_last_write_is_not_counted_again(spark, store, tmp_path, monkeypatch):
+def test_a_batch_that_stops_after_its_last_write_is_not_counted_again(spark, empty_shop_dir, tmp_path, monkeypatch):
+    store = Store.over(spark, empty_shop_dir)
     write_table(tmp_path / "in", tables.RATING_EVENTS, [(1, 7, 5, 4.0, 0, None), (2, 7, 5, 2.0, 0, None)])
     events = FileTopic(tmp_path / "in").subscribe(spark, tables.RATING_EVENTS)
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
