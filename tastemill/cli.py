@@ -8,7 +8,7 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tastemill import defaults
+from tastemill.defaults import STORED_MODEL_RANK, TRIGGER_INTERVAL
 from tastemill.operators.realtime import VectorSimilarities
 from tastemill.plans import (
     archives,
@@ -73,10 +73,10 @@ def _export(store: Store, table: str, source_format: str, options: Sequence = ()
 
 
 def _recommend_from_vectors(
-    events: DataFrame, store: Store, interval: str | None = defaults.TRIGGER_INTERVAL
+    events: DataFrame, store: Store, interval: str | None = TRIGGER_INTERVAL, rank: int = STORED_MODEL_RANK
 ) -> StreamingQuery:
     """Keep users' lists current, with similarities taken straight from the exported model's product vectors."""
-    cosines = VectorSimilarities(store.read(tables.PRODUCT_FACTORS))
+    cosines = VectorSimilarities(store.read(tables.PRODUCT_FACTORS), rank)
     return recommender.start_recommender(events, store, interval, cosines)
 
 
@@ -93,6 +93,7 @@ COMMANDS: dict[str, Callable] = {
     "statistics": statistics.write_statistics,
     "add-statistics": statistics.add_to_statistics,
     "train": training.train_model,
+    "export-model": training.export_model,
     "offline": training.recommend_offline,
     "tune": tuning.search_grid,
     "tuned": tuning.tune_and_recommend,

@@ -32,7 +32,7 @@ class Similarities(Protocol):
     def candidates(self, triggers: DataFrame, rated: DataFrame, k: int = LIST_SIZE) -> DataFrame:
         """``(moment, user_id, candidate_id, similarity, rank)``. Rated products go before the cut."""
 
-    def similar_pairs(self, pairs: DataFrame) -> DataFrame:
+    def similar_pairs(self, pairs: DataFrame, involved: DataFrame | None) -> DataFrame:
         """The rows whose ``candidate_id`` is similar to their ``product_id``, with that ``similarity``."""
 
     def reported(self, value: Column) -> Column:
@@ -61,8 +61,8 @@ class StoredSimilarities:
         search = _nearest_unrated if repeats <= 2 ** _SPAN_BITS[-2] else _nearest_unrated_by_spans
         return found.join(short, "moment", "left_anti").unionByName(search(short, self._edges, rated, k))
 
-    def similar_pairs(self, pairs: DataFrame) -> DataFrame:
-        close = self._edges.where(F.col("similarity") > self._threshold)
+    def similar_pairs(self, pairs: DataFrame, involved: DataFrame | None) -> DataFrame:
+        close = _among(self._edges, involved).where(F.col("similarity") > self._threshold)
         return pairs.join(close.toDF("candidate_id", "product_id", "similarity"), ["candidate_id", "product_id"])
 
     def reported(self, value: Column) -> Column:
@@ -84,9 +84,9 @@ class VectorSimilarities:
         found = found.selectExpr("user_id", "product_id AS candidate_id", "score AS similarity", "rank")
         return triggers.select("moment", "user_id").join(found, "user_id")
 
-    def similar_pairs(self, pairs: DataFrame) -> DataFrame:
-        both = pairs.join(self._directions.toDF("candidate_id", "candidate"), "candidate_id")
-        both = both.join(self._directions, "product_id")
+    def similar_pairs(self, pairs: DataFrame, involved: DataFrame | None) -> DataFrame:
+        vectors = _among(self._directions, involved)
+        both = pairs.join(vectors.toDF("candidate_id", "candidate"), "candidate_id").join(vectors, "product_id")
         # The generator keeps the filter from computing each cosine a second time.
         cosines = both.select(*pairs.columns, F.explode(F.array(dot("candidate", "features"))).alias("similarity"))
         return cosines.where(rounded(F.col("similarity")) > self._threshold)
@@ -95,16 +95,20 @@ class VectorSimilarities:
         return value
 
 
-def prioritize(candidates: DataFrame, histories: DataFrame, similarities: Similarities) -> DataFrame:
+def prioritize(
+    candidates: DataFrame, histories: DataFrame, similarities: Similarities, involved: DataFrame | None = None
+) -> DataFrame:
     """Rank each trigger's candidates against its ``(moment, history)`` row, an array of products and scores.
 
     Returns ``(moment, user_id, product_id, base, likes, dislikes, priority, rank)``. Only history entries similar
     to the candidate count: ``base`` is their mean of similarity times score. Candidates without any are dropped.
+    A small batch names the ``product_id`` values ``involved``, so that no other similarities are shuffled for it.
     """
-    entries = candidates.join(histories.select("moment", "history"), "moment").withColumn("entry", F.explode("history"))
+    entries = _by_moment(candidates).join(histories.select("moment", "history"), "moment")
+    entries = entries.withColumn("entry", F.explode("history"))
     pairs = entries.select("moment", "user_id", "candidate_id", "entry.product_id", "entry.score")
     terms = (
-        similarities.similar_pairs(pairs)
+        similarities.similar_pairs(pairs, involved)
         .groupBy("moment", "user_id", F.col("candidate_id").alias("product_id"))
         .agg(
             F.expr("avg(similarity * score) AS base"),
@@ -117,10 +121,17 @@ def prioritize(candidates: DataFrame, histories: DataFrame, similarities: Simila
     return terms.withColumns({"priority": similarities.reported(value), "rank": rank})
 
 
+def _by_moment(rows: DataFrame) -> DataFrame:
+    """Partition before a fan-out. Later steps group by moment, so where lookups are broadcast they need no shuffle."""
+    return rows.repartition(parallelism(rows.sparkSession), "moment")
+
+
+def _among(rows: DataFrame, products: DataFrame | None) -> DataFrame:
+    return rows if products is None else rows.join(products.distinct(), "product_id", "left_semi")
+
+
 def _nearest_unrated(triggers: DataFrame, edges: DataFrame, rated: DataFrame, k: int) -> DataFrame:
-    # Every later step groups by moment, so where the lookups are broadcast, this is the only shuffle.
-    triggers = triggers.repartition(parallelism(triggers.sparkSession), "moment")
-    neighbours = triggers.join(edges, "product_id")
+    neighbours = _by_moment(triggers).join(edges, "product_id")
     neighbours = neighbours.selectExpr("moment", "user_id", "similar_id AS candidate_id", "similarity")
     rated = rated.selectExpr("user_id AS rater_id", "product_id AS rated_id", "since")
     by_then = F.expr("user_id = rater_id AND candidate_id = rated_id AND (since IS NULL OR since <= moment)")

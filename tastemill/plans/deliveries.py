@@ -16,9 +16,9 @@ from tastemill.sources.formats import (
     parse_product_lines,
 )
 from tastemill.sources.lines import read_lines
+from tastemill.sources.merges import upsert_newer
 from tastemill.sources.store import Store
 
-_PAIR = ["user_id", "product_id"]
 # The later rating wins; at one time an event beats a stored row, whose event_id is null.
 _PRECEDENCE = ["ts", "event_id", "score"]
 
@@ -73,15 +73,12 @@ def append_ratings(store: Store, rating_file: str, run_id: str | None = None) ->
 def start_current_scores(store: Store) -> None:
     """Write ``current_scores``: the latest complete stored rating of every user and product."""
     ratings = store.read(tables.RATINGS).where(is_complete()).withColumn("event_id", F.lit(None).cast("bigint"))
-    store.replace(tables.CURRENT_SCORES, newest(ratings, _PAIR, _PRECEDENCE))
+    store.replace(tables.CURRENT_SCORES, newest(ratings, tables.CURRENT_SCORES.key, _PRECEDENCE))
 
 
 def merge_events(store: Store, events: DataFrame) -> None:
     """Upsert into ``current_scores`` those events that are later than what it holds."""
-    latest = newest(events.where(is_complete()), _PAIR, _PRECEDENCE)
-    standing = store.read(tables.CURRENT_SCORES).select(*_PAIR, F.struct(*_PRECEDENCE).alias("standing"))
-    wins = F.isnull("standing") | (F.struct(*_PRECEDENCE) > F.col("standing"))
-    store.upsert(tables.CURRENT_SCORES, latest.join(standing, _PAIR, "left").where(wins))
+    upsert_newer(store, tables.CURRENT_SCORES, events.where(is_complete()), _PRECEDENCE)
 
 
 def merge_catalog_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

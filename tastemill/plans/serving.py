@@ -20,6 +20,7 @@ from tastemill.operators.cleaning import (
 from tastemill.operators.ranking import flatten, newest, ordered_list
 from tastemill.operators.totals import product_statistics
 from tastemill.sources import tables
+from tastemill.sources.merges import upsert_newer
 from tastemill.sources.scratch import materialize
 from tastemill.sources.store import Store
 
@@ -29,10 +30,7 @@ _LOG_BATCHES = 3
 
 def apply_list_writes(store: Store, writes: DataFrame) -> None:
     """Upsert a batch of list writes into ``current_lists``. A write older than the user's list changes nothing."""
-    latest = newest(list_writes(writes), ["user_id"], _WRITE_ORDER)
-    standing = store.read(tables.CURRENT_LISTS).select("user_id", F.struct(*_WRITE_ORDER).alias("standing"))
-    is_newer = F.isnull("standing") | (F.struct(*_WRITE_ORDER) > F.col("standing"))
-    store.upsert(tables.CURRENT_LISTS, latest.join(standing, "user_id", "left").where(is_newer))
+    upsert_newer(store, tables.CURRENT_LISTS, list_writes(writes), _WRITE_ORDER)
 
 
 def export_lists(store: Store) -> None:

@@ -8,9 +8,9 @@ from tastemill.operators.cleaning import has_ids, once_per_event
 from tastemill.operators.positions import with_position
 from tastemill.operators.totals import rating_totals, summed, with_average
 from tastemill.sources import tables
+from tastemill.sources.merges import added_to_stored
 from tastemill.sources.scratch import materialize
 from tastemill.sources.store import Store
-from tastemill.sources.tables import Table
 
 STATISTICS_TABLES = (tables.MONTHLY_COUNTS, tables.PRODUCT_COUNTS, tables.PRODUCT_AVERAGES)
 # A sketch keeps 2^12 hashes: exact up to 4,096 raters, with a standard error of 1.6% beyond.
@@ -40,13 +40,6 @@ def monthly_statistics(store: Store) -> DataFrame:
     return store.read(tables.MONTHLY_COUNTS).select(columns)
 
 
-def added_to_stored(store: Store, table: Table, added: DataFrame) -> DataFrame:
-    """For the keys in ``added``: the stored plus the added value of every column that both have."""
-    stored = store.read(table, lambda rows: rows.join(added, list(table.key), "left_semi"))
-    columns = [name for name in stored.columns if name in added.columns]
-    return summed(stored.select(columns).unionByName(added.select(columns)), *table.key)
-
-
 def recently_popular(ratings: DataFrame, time_zone: str) -> DataFrame:
     """Counts per local month and product, with a ``position`` over all rows: newest month and most rated first."""
     counts = _monthly_totals(ratings.where(in_calendar("ts")), time_zone)

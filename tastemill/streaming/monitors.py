@@ -9,9 +9,9 @@ from tastemill.functions.dates import DAY, HOUR, day_number, hour_start
 from tastemill.operators.als import with_predictions
 from tastemill.operators.cleaning import complete_events, list_writes, shown_products
 from tastemill.plans.model_lists import stored_model
-from tastemill.plans.statistics import added_to_stored
 from tastemill.sources import tables
 from tastemill.sources.formats import log_payload, parse_messages
+from tastemill.sources.merges import added_to_stored
 from tastemill.sources.scratch import materialize
 from tastemill.sources.store import Store
 from tastemill.sources.topics import recording
@@ -50,8 +50,10 @@ def start_model_error(
     users, products = stored_model(store, rank)
 
     def add(batch: DataFrame, label: str) -> None:
-        added = with_predictions(batch, users, products, "left").groupBy(hour_start("arrived_at").alias("hour_start"))
-        added = added.agg(
+        tastes = users.join(batch.select("user_id").distinct(), "user_id", "left_semi")
+        traits = products.join(batch.select("product_id").distinct(), "product_id", "left_semi")
+        hours = with_predictions(batch, tastes, traits, "left").groupBy(hour_start("arrived_at").alias("hour_start"))
+        added = hours.agg(
             F.expr("count(*) AS event_count"),
             F.expr("count_if(NOT user_known) AS unknown_users"),
             F.expr("count_if(NOT product_known) AS unknown_products"),

@@ -10,9 +10,9 @@ from tastemill.operators.als import rating_counts
 from tastemill.operators.cleaning import complete_events, once_per_event
 from tastemill.operators.ranking import most_rated_first, top_k
 from tastemill.operators.totals import rating_totals, summed, with_average
-from tastemill.plans.statistics import added_to_stored
 from tastemill.sources import tables
 from tastemill.sources.formats import accepted, parse_messages
+from tastemill.sources.merges import added_to_stored
 from tastemill.sources.store import Store, id_filter
 from tastemill.sources.topics import recording
 from tastemill.streaming.runner import CATCH_UP, for_each_batch

@@ -62,7 +62,7 @@ def start_stored_history_recommender(
 
         keys = last.select(recent_list_key(F.col("user_id")).alias("list_key"))
         lists = store.read(tables.RECENT_LISTS).join(keys, "list_key", "left_semi")
-        recent = parse_recent_entries(lists.withColumn("entries", F.slice("entries", 1, HISTORY_SIZE)))
+        recent = materialize(parse_recent_entries(lists.withColumn("entries", F.slice("entries", 1, HISTORY_SIZE))))
         rated = rated_pairs(store.read(tables.RATINGS, their_rows)).distinct()
         store.upsert(tables.STREAM_RECS, user_lists(last, recent, rated, similarities), label)
 
@@ -85,8 +85,10 @@ def user_lists(latest: DataFrame, recent: DataFrame, rated: DataFrame, similarit
     triggers = latest.selectExpr("user_id AS moment", "user_id", "product_id")
     history = F.expr("collect_list(struct(product_id, score)) AS history")
     histories = recent.groupBy(F.col("user_id").alias("moment")).agg(history)
-    candidates = similarities.candidates(triggers, rated.selectExpr("user_id", "product_id", "bigint(NULL) AS since"))
-    ranked = prioritize(candidates, histories, similarities).withColumnRenamed("priority", "score")
+    always_rated = rated.selectExpr("user_id", "product_id", "bigint(NULL) AS since")
+    candidates = materialize(similarities.candidates(triggers, always_rated))
+    involved = recent.select("product_id").union(candidates.select("candidate_id"))
+    ranked = prioritize(candidates, histories, similarities, involved).withColumnRenamed("priority", "score")
     lists = ranked.groupBy("moment").agg(ordered_list("rank", "product_id", "score").alias("recs"))
     return triggers.join(lists, "moment", "left").selectExpr("user_id", "coalesce(recs, array()) AS recs")
 

@@ -8,7 +8,7 @@ from tastemill.defaults import TUNING_RANKS, TUNING_REGS
 from tastemill.operators import als
 from tastemill.operators.least_squares import LeastSquares, unpacked
 from tastemill.operators.ridge import Setting, Stack
-from tastemill.plans import evaluation, refresh, training, tuning
+from tastemill.plans import evaluation, model_lists, refresh, training, tuning
 from tastemill.plans.shared_sql import HAS_IDS, SCORED_RATINGS
 from tastemill.sources import tables
 from tastemill.sources.store import Store
@@ -45,6 +45,15 @@ def test_model_loads_back_with_its_settings_and_is_repeatable(spark, small_shop_
     assert_same_vectors(dict(loaded.products.collect()), dict(again.products.collect()), 1e-4)
 
 
+def test_an_exported_model_serves_lists_without_training_again(spark, small_shop_dir):
+    store = Store.over(spark, small_shop_dir)
+    training.recommend_offline(store)
+    from_training = tuples(store.read(tables.USER_RECS))
+    training.export_model(store)
+    model_lists.write_user_lists(store, rank=3)
+    assert tuples(store.read(tables.USER_RECS)) == from_training != []
+
+
 def test_fit_with_an_id_too_busy_for_one_task(spark, shop_dir):
     model = als.fit(Store(spark, shop_dir).read(tables.RATINGS), ratings_per_task=1000)
     users, products = (dict(frame(side).itertuples(index=False)) for side in (model.users, model.products))
