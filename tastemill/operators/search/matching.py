@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 from math import ceil
 
 import pyarrow as pa
@@ -134,43 +135,50 @@ def _barred_by_block(index: Index, pairs: DataFrame) -> DataFrame:
 def _search_tiles(
     index: Index, visits: DataFrame, key: str, k: int | None, above: float, barred: DataFrame | None
 ) -> DataFrame:
-    """One list per visit. A tile is one copy of a block with an even share of the block's visitors."""
-    spark = index.items.sparkSession
-    layout, tile_count = [], 0
-    for block, copies in _copies_per_block(index, visits).items():
-        layout.append((block, tile_count, copies))
-        tile_count += copies
-    tiles = small_table(spark, layout, "block int, first_tile int, copies int")
-
+    """One list per visit."""
+    tiles = _Tiles(index, visits)
     if barred is None:
         visits = visits.withColumn("barred", F.lit(None).cast("array<bigint>"))
     else:
         visits = visits.join(barred, ["id", "block"], "left")
-    visits = visits.join(tiles, "block").withColumns(
-        {"tile": F.col("first_tile") + hash_bucket(F.col("copies"), "id"), "is_visit": F.lit(True)}
-    )
-    items = index.items
-    if any(copies > _COPIES_FROM_ONE_TASK for _, _, copies in layout):
-        items = items.repartition(task_count(spark, tile_count / _COPIES_FROM_ONE_TASK), "id")
-    items = items.join(tiles, "block").selectExpr(
-        "*", "explode(sequence(first_tile, first_tile + copies - 1)) AS tile", "false AS is_visit"
-    )
     search = TileSearch(index.open_block, index.item, k, above, skip_self=key == index.item)
-    return (
-        items.unionByName(visits, allowMissingColumns=True)
-        .drop("block", "first_tile", "copies")
-        .repartitionById(task_count(spark, tile_count), "tile")
-        .sortWithinPartitions("tile", "is_visit")
-        .mapInArrow(search.run, f"id bigint, recs array<struct<{index.item}: bigint, score: double>>")
-        .toDF(key, "recs")
-    )
-
-
-def _copies_per_block(index: Index, visits: DataFrame) -> dict[int, int]:
-    """How many tasks serve each visited block, in proportion to its visitors."""
-    tasks = parallelism(index.items.sparkSession)
-    if index.block_count == 1:
-        return {0: tasks}
-    loads = dict(visits.groupBy("block").count().collect())
-    per_task = min(ceil(sum(loads.values()) / (2 * tasks)), _VISITS_PER_TASK)
-    return {block: ceil(load / per_task) for block, load in sorted(loads.items())}
+    schema = f"id bigint, recs array<struct<{index.item}: bigint, score: double>>"
+    return tiles.arrange(index.items, visits).mapInArrow(search.run, schema).toDF(key, "recs")
+
+
+class _Tiles:
+    """A tile is one copy of a block with an even share of its visitors. Busier blocks get more copies."""
+
+    def __init__(self, index: Index, visits: DataFrame):
+        self._spark = index.items.sparkSession
+        self._has_one_block = index.block_count == 1
+        tasks = parallelism(self._spark)
+        if self._has_one_block:
+            self._copies = {0: tasks}
+        else:
+            loads = dict(visits.groupBy("block").count().collect())
+            per_task = min(ceil(sum(loads.values()) / (2 * tasks)), _VISITS_PER_TASK)
+            self._copies = {block: ceil(load / per_task) for block, load in sorted(loads.items())}
+
+    def arrange(self, items: DataFrame, visits: DataFrame) -> DataFrame:
+        """Both kinds of rows in one table, partitioned by ``tile``, with each tile's items before its visits."""
+        count = sum(self._copies.values())
+        if max(self._copies.values(), default=0) > _COPIES_FROM_ONE_TASK:
+            items = items.repartition(task_count(self._spark, count / _COPIES_FROM_ONE_TASK), "id")
+        each_copy = "explode(sequence(first_tile, first_tile + copies - 1)) AS tile"
+        one_copy = F.col("first_tile") + hash_bucket(F.col("copies"), "id")
+        items = self._with_range(items).selectExpr("*", each_copy, "false AS is_visit")
+        visits = self._with_range(visits).withColumns({"tile": one_copy, "is_visit": F.lit(True)})
+        return (
+            items.unionByName(visits, allowMissingColumns=True)
+            .drop("block", "first_tile", "copies")
+            .repartitionById(task_count(self._spark, count), "tile")
+            .sortWithinPartitions("tile", "is_visit")
+        )
+
+    def _with_range(self, rows: DataFrame) -> DataFrame:
+        """Add the ``first_tile`` and the number of ``copies`` of each row's block. Unvisited blocks are dropped."""
+        if self._has_one_block:
+            return rows.withColumns({"first_tile": F.lit(0), "copies": F.lit(self._copies[0])})
+        ranges = list(zip(self._copies, accumulate(self._copies.values(), initial=0), self._copies.values()))
+        return rows.join(small_table(self._spark, ranges, "block int, first_tile int, copies int"), "block")
