@@ -4,10 +4,8 @@ Each iteration is a join and a pre-aggregated grouping, so a hub is never gather
 written table, so a lost executor costs at most one iteration.
 """
 
-from collections.abc import Iterator
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -15,33 +13,41 @@ from tastemill.functions.numbers import rounded
 from tastemill.session import spread
 from tastemill.sources.scratch import materialize
 
-# Once contraction has left no more edges than this, one task finishes what would take many tiny iterations.
-_REMNANT_EDGES = 100_000
 _WEIGHT_BANDS = 20
 _LAYERS_PER_MERGE = 8
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, remnant_edges: int = _REMNANT_EDGES) -> DataFrame:
-    """``(product_id, component_id, component_size)``, ignoring direction. A component is named by its smallest id.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(node, component_id)`` for the ends of the undirected edges ``(a, b)``: the smallest node that each reaches.
 
-    Every iteration merges each node into the neighbour with the least random hash (Bögeholz, Brand and Todor,
-    2020). The graph shrinks by a constant share each time, however long its chains are.
+    Every iteration merges each node into the neighbour with the least random hash (Bögeholz, Brand and Todor, 2020),
+    until no edge is left. The graph shrinks by a constant share with each new hash, however long its chains are. A
+    hash serves twice, which is enough to collapse a hub with all its neighbours.
     """
-    edges, merges = links.selectExpr("product_id AS a", "similar_id AS b"), []
-    while not merges or edges.count() > remnant_edges:
+    roots, merges = edges.selectExpr("a AS node", "b AS root").limit(0), []
+    while not edges.isEmpty():
         around = edges.selectExpr("stack(4, a, a, a, b, b, b, b, a) AS (node, other)")
-        luckiest = F.min_by("other", F.xxhash64("other", F.lit(len(merges))))
+        luckiest = F.min_by("other", F.xxhash64("other", F.lit(len(merges) // 2)))
         merge = materialize(around.groupBy("node").agg(luckiest.alias("root")))
         ends = edges.join(merge.toDF("a", "root_a"), "a").join(merge.toDF("b", "root_b"), "b").where("root_a <> root_b")
         edges = materialize(ends.selectExpr("least(root_a, root_b) AS a", "greatest(root_a, root_b) AS b").distinct())
         merges.append(merge)
 
-    roots = edges.coalesce(1).mapInArrow(_union_find, "node bigint, root bigint")
-    for merge in [*reversed(merges), nodes.selectExpr("product_id AS node", "product_id AS root")]:
+    for merge in reversed(merges):
         roots = merge.join(roots.toDF("root", "top"), "root", "left").selectExpr("node", "coalesce(top, root) AS root")
     roots = materialize(roots)
-    components = roots.groupBy("root").agg(F.min("node").alias("component_id"), F.count("*").alias("component_size"))
-    return roots.join(components, "root").selectExpr("node AS product_id", "component_id", "component_size")
+    smallest = materialize(roots.groupBy("root").agg(F.min("node").alias("component_id")))
+    return roots.join(smallest, "root").select("node", "component_id")
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``(product_id, component_id, component_size)``, ignoring direction. A component is named by its smallest id."""
+    labels = component_labels(links.selectExpr("product_id AS a", "similar_id AS b"))
+    sizes = materialize(labels.groupBy("component_id").count())
+    linked = labels.join(sizes, "component_id").withColumnRenamed("node", "product_id")
+    return nodes.join(linked, "product_id", "left").selectExpr(
+        "product_id", "coalesce(component_id, product_id) AS component_id", "coalesce(count, 1L) AS component_size"
+    )
 
 
 def pagerank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -91,18 +97,3 @@ def strongest_paths(links: DataFrame, threshold: float) -> DataFrame:
         if len(layers) > _LAYERS_PER_MERGE:
             layers = [materialize(strongest(*layers))]
     return strongest(*layers)
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = node = parent[parent[node]]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parent[root(a)] = root(b)
-    nodes = list(parent)
-    yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "root": pa.array(map(root, nodes), pa.int64())})

@@ -104,7 +104,7 @@ def test_co_rated_products_that_share_only_the_busiest_accounts(spark, tmp_path)
 
 def test_long_chains_contract_to_their_components(spark):
     links = spark.range(3000).where("id % 1000 > 0").selectExpr("id AS product_id", "id - 1 AS similar_id")
-    components = graph.connected_components(spark.range(3001).toDF("product_id"), links, remnant_edges=5)
+    components = graph.connected_components(spark.range(3001).toDF("product_id"), links)
     assert tuples(components) == [(n, n // 1000 * 1000, 1000 if n < 3000 else 1) for n in range(3001)]
 
 
