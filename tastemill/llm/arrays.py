@@ -40,6 +40,10 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(values / 2)
+
+
 def as_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

@@ -77,7 +77,3 @@ def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else. ``lower`` does just that to pure ASCII, and is far faster."""
     translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
-
-
-def logistic(value: Column) -> Column:
-    return 1 / (1 + F.exp(-value))

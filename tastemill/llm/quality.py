@@ -9,11 +9,12 @@ import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.llm.arrays import as_lists, bytes_of, flat, owners_of, run_starts
-from tastemill.llm.corpus import labelled_sample, logistic, settled, texts_of
+from tastemill.llm.arrays import as_lists, bytes_of, flat, owners_of, run_starts, sigmoid
+from tastemill.llm.corpus import labelled_sample, settled, texts_of
 from tastemill.llm.words import split_words
 
 SAMPLE_PER_LABEL = 10_000
@@ -25,7 +26,7 @@ _STEPS, _REACH = 64, 512
 # The kinds of ASCII characters whose shares are features. Other symbols and other bytes are two further kinds.
 _CHARACTER_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\n", ".", ",;:'\"()-", "!?")
 _WORD_LENGTH_BANDS = (3, 5, 9, 17)
-_FEATURES = 2 * (len(_CHARACTER_KINDS) + 2 + len(_WORD_LENGTH_BANDS) + 1 + 3)
+_FULL_TRUST_WORDS = 20
 
 
 def score_quality(
@@ -37,29 +38,39 @@ def score_quality(
     ``sample_per_label`` documents of each label. The weakest ``reject_share`` of all documents is rejected; by default
     that is the share of bad documents which the labels let one expect among these strengths.
 
-    Documents of tied strength are accepted or rejected together. Null and empty texts have strength 0, and long ones
-    are read whole. Without examples of both labels nothing can be preferred, so every document is accepted with the
-    score 0.5. Rows that repeat an id count once; rows without an id, null labels and other columns are ignored; an
-    empty table gives no rows.
+    Documents of tied strength are accepted or rejected together. Null, empty and blank texts have no strength, score
+    0 and are rejected on top of the share; long ones are read whole. Without examples of both labels nothing can be
+    preferred, so every document is accepted with the score 0.5. Rows that repeat an id count once; rows without an id,
+    null labels and other columns are ignored; an empty table gives no rows.
     """
     texts = texts_of(docs)
-    features, good = _labelled_features(labelled_sample(texts, labels, sample_per_label))
+    measure = F.arrow_udf(_measure, "trust double, shares array<double>")
+    sample = labelled_sample(texts, labels, sample_per_label).select("doc_id", "label", measure("text").alias("text"))
+    sample = sample.select("doc_id", "label", "text.*").toArrow().filter(pc.field("trust") > 0).sort_by("doc_id")
+    good = sample["label"].to_numpy() == 1
     if good.all() or not good.any():
         return texts.selectExpr("doc_id", "0D AS strength", "0.5D AS score", "true AS accepted")
 
+    trust, shares = sample["trust"].to_numpy(), flat(sample["shares"])[1].reshape(len(sample), -1)
+    typical = shares[good].mean(axis=0)
+    features = _features(trust, shares, typical)
     weights = fit_preferences(*_preference_pairs(features[good], features[~good]))
-    strength = F.arrow_udf(lambda batch: pa.array((text_features(batch) * weights).sum(axis=1)), "double")
-    strengths = settled(texts.select("doc_id", strength("text").alias("strength")))
 
-    steps, counts = _histogram(strengths)
+    @F.arrow_udf("double")
+    def strength(batch: pa.Array) -> pa.Array:
+        trust, shares = text_shares(batch)
+        return pa.array((_features(trust, shares, typical) * weights).sum(axis=1), mask=trust == 0)
+
+    strengths = settled(texts.select("doc_id", strength("text").alias("strength")))
+    steps, counts = _histogram(strengths.where("strength IS NOT NULL"))
     if reject_share is None:
         reject_share = np.average(_chance_of_bad(steps, features @ weights, good), weights=counts)
-    score = logistic(F.col("strength") - _quantile(steps, counts, reject_share))
+    score = F.zeroifnull(1 / (1 + F.exp(_quantile(steps, counts, reject_share) - F.col("strength"))))
     return strengths.withColumn("score", score).withColumn("accepted", F.col("score") >= 0.5)
 
 
-def text_features(texts: pa.Array) -> np.ndarray:
-    """Per text the shares of character kinds, of word lengths and of three sorts of repetition, and their roots."""
+def text_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Per text a trust that grows with its words, and its shares of character kinds, word lengths and repetitions."""
     offsets, data = bytes_of(texts)
     kinds = np.where(np.arange(256) < 0x80, len(_CHARACTER_KINDS), len(_CHARACTER_KINDS) + 1).astype(np.uint8)
     for kind, characters in enumerate(_CHARACTER_KINDS):
@@ -82,9 +93,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
     stutters = tally(owners[later[word_ids[later] == word_ids[later - 1]]])
     lengths = tally(owners, bands, len(_WORD_LENGTH_BANDS) + 1)
     per_word = np.hstack([lengths, stutters, seen_before(owners, word_ids), seen_before(owners[later], pair_ids)])
-    # The added counts keep a few odd words from making a very short text look extreme.
-    shares = np.hstack([per_byte / (np.diff(offsets)[:, None] + 30), per_word / (words.counts[:, None] + 5)])
-    return np.hstack([shares, np.sqrt(shares)])
+    shares = [per_byte / np.maximum(np.diff(offsets), 1)[:, None], per_word / np.maximum(words.counts, 1)[:, None]]
+    return np.minimum(words.counts / _FULL_TRUST_WORDS, 1), np.hstack([*shares, *map(np.sqrt, shares)])
 
 
 def fit_preferences(winners: np.ndarray, losers: np.ndarray) -> np.ndarray:
@@ -94,13 +104,15 @@ def fit_preferences(winners: np.ndarray, losers: np.ndarray) -> np.ndarray:
     return _fit_logistic(differences / scale, np.ones(len(differences)), _PENALTY * len(differences)) / scale
 
 
-def _labelled_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    @F.arrow_udf("array<double>")
-    def features(texts: pa.Array) -> pa.Array:
-        return as_lists(np.arange(len(texts) + 1) * _FEATURES, text_features(texts).ravel())
+def _measure(texts: pa.Array) -> pa.Array:
+    trust, shares = text_shares(texts)
+    rows = as_lists(np.arange(len(texts) + 1) * shares.shape[1], shares.ravel())
+    return pa.StructArray.from_arrays([trust, rows], ["trust", "shares"])
 
-    rows = sample.select("doc_id", "label", features("text").alias("features")).toArrow().sort_by("doc_id")
-    return flat(rows["features"])[1].reshape(-1, _FEATURES), rows["label"].to_numpy() == 1
+
+def _features(trust: np.ndarray, shares: np.ndarray, typical: np.ndarray) -> np.ndarray:
+    """How a text departs from the typical good one. The shares of a few words are mostly noise, and count less."""
+    return trust[:, None] * (shares - typical)
 
 
 def _preference_pairs(good: np.ndarray, bad: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +125,7 @@ def _fit_logistic(inputs: np.ndarray, outcomes: np.ndarray, penalty: float) -> n
     """Logistic regression with a quadratic penalty, by Newton's method."""
     weights = np.zeros(inputs.shape[1])
     for _ in range(50):
-        chances = _sigmoid(inputs @ weights)
+        chances = sigmoid(inputs @ weights)
         curvature = (inputs.T * (chances * (1 - chances))) @ inputs + penalty * np.eye(len(weights))
         step = np.linalg.solve(curvature, inputs.T @ (outcomes - chances) - penalty * weights)
         weights += step
@@ -122,14 +134,10 @@ def _fit_logistic(inputs: np.ndarray, outcomes: np.ndarray, penalty: float) -> n
     return weights
 
 
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(values / 2)
-
-
 def _chance_of_bad(strengths: np.ndarray, labelled: np.ndarray, good: np.ndarray) -> np.ndarray:
     centre = (labelled[good].mean() + labelled[~good].mean()) / 2
     slope, intercept = _fit_logistic(np.column_stack([labelled - centre, np.ones(len(good))]), good, 0.01)
-    return 1 - _sigmoid(slope * (strengths - centre) + intercept)
+    return 1 - sigmoid(slope * (strengths - centre) + intercept)
 
 
 def _histogram(strengths: DataFrame) -> tuple[np.ndarray, np.ndarray]:

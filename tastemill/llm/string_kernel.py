@@ -14,9 +14,9 @@ import pyarrow.compute as pc
 
 from tastemill.llm.arrays import ranges, run_offsets, run_starts, scramble
 
-SUBSEQUENCE_LENGTHS = (3, 4)
+SUBSEQUENCE_LENGTH = 4
 MOST_SKIPPED = 2
-DECAY = 0.6
+DECAY = 0.9
 
 _STRINGS_AT_ONCE = 2048
 _NEWTON_STEPS = 25
@@ -36,7 +36,8 @@ def subsequences(strings: list[str]) -> Features:
     order = np.argsort(lengths, kind="stable")
     parts = []
     for owners in np.split(order, run_offsets(lengths[order])[1:-1]):
-        framed = "".join([f"\x02{strings[owner]}\x03" for owner in owners.tolist()])
+        end = "\x03" * max(1, SUBSEQUENCE_LENGTH - 1 - lengths[owners[0]])
+        framed = "".join([f"\x02{strings[owner]}{end}" for owner in owners.tolist()])
         codes = np.frombuffer(framed.encode("utf-32-le"), np.uint32).reshape(len(owners), -1)
         rows, keys, weights = _subsequences_of_rows(codes)
         parts.append((owners[rows], keys, weights))
@@ -45,13 +46,12 @@ def subsequences(strings: list[str]) -> Features:
 
 def _subsequences_of_rows(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each occurrence is a hash with its number of skips in the low bits, so sorting a row merges equal ones."""
-    by_place = [scramble(codes.astype(np.uint64) << 3 | place) << 4 for place in range(max(SUBSEQUENCE_LENGTHS))]
-    occurrences = []
-    for length in SUBSEQUENCE_LENGTHS:
-        for later in combinations(range(1, min(length + MOST_SKIPPED, codes.shape[1])), length - 1):
-            starts = codes.shape[1] - later[-1]
-            terms = (by_place[place][:, step : step + starts] for place, step in enumerate((0, *later)))
-            occurrences.append(sum(terms, later[-1] + 1 - length))
+    by_place = [scramble(codes.astype(np.uint64) << 3 | place) << 4 for place in range(SUBSEQUENCE_LENGTH)]
+    occurrences, reach = [], min(SUBSEQUENCE_LENGTH + MOST_SKIPPED, codes.shape[1])
+    for later in combinations(range(1, reach), SUBSEQUENCE_LENGTH - 1):
+        starts = codes.shape[1] - later[-1]
+        terms = (hashes[:, step : step + starts] for hashes, step in zip(by_place, (0, *later)))
+        occurrences.append(sum(terms, later[-1] + 1 - SUBSEQUENCE_LENGTH))
     found = np.sort(np.hstack(occurrences), axis=1)
     keys = (found >> 4).ravel()
     firsts = run_starts(keys)

@@ -1,14 +1,16 @@
 """Toxic documents, by a support vector machine with a subsequence kernel that is trained on labelled sentences.
 
-A sentence is toxic if one of its words is, and so is a document. The machine therefore learns from sentences as bags
-(Andrews and others, 2002): every word of a clean sentence must fall below the margin, and the worst word of a toxic
-sentence above it. The kernel sees through inserted letters. Letters spread out by spaces or punctuation are also read
-together.
+A sentence is toxic if one of its words is. The machine therefore learns from sentences as bags (Andrews and others,
+2002): every word of a clean sentence must fall below the margin, and the cue of a toxic sentence above it. The kernel
+sees through inserted letters, and letters spread out by spaces or punctuation are also read together.
+
+A document's score grows with its toxic words. Each weighs as much as it would surprise in a clean text of that length.
 """
 
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import chain
 from math import log
 
@@ -18,8 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.llm.arrays import offsets_of, owners_of
-from tastemill.llm.corpus import labelled_sample, logistic, settled, texts_of
+from tastemill.llm.arrays import offsets_of, owners_of, sigmoid
+from tastemill.llm.corpus import labelled_sample, settled, texts_of
 from tastemill.llm.string_kernel import KernelMachine, fit_machine
 from tastemill.llm.words import WordCache, split_words
 
@@ -33,29 +35,38 @@ _SPAN_LETTERS = 20
 _FRAGMENT_LETTERS = 5
 # A fragment is a cue if its uses are e^14 times likelier for one that is toxic 98% of the time than for any other.
 _CUE_PURITY, _CUE_EVIDENCE = 0.98, 14
-_FITS = 4
+_FITS = 3
 _EXAMPLES_PER_FIT = 1000
-_COST = 30
+_COST, _DISGUISE_COST = 30, 20
 _STEEPNESS = 4
+# The log odds of a text with no toxic word, and the least and most that one adds: two always suffice.
+_CLEAN_ODDS, _SURPRISE = -4.0, (2.75, 10.0)
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def score_toxicity(docs: DataFrame, machine: KernelMachine) -> DataFrame:
-    """``(doc_id, score, worst_word)`` per document. The score runs from 0 to 1 and is 0.5 on the machine's boundary.
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The machine, and the share of the words of clean sentences that it takes for toxic."""
+
+    machine: KernelMachine
+    false_alarms: float
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``(doc_id, score, worst_word)`` per document, with a score from 0 to 1.
 
     Every word of a text counts, however long the text or the word; of tied words the first is shown. A null or empty
     text, or one without letters, scores 0 and has no worst word. Rows that repeat an id count once, rows without an id
     and other columns are ignored, and an empty table gives no rows.
     """
 
-    @F.arrow_udf("margin double, word string")
-    def worst(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        margins = WordCache(lambda words: _word_margins(words, machine).tolist())
-        return (_worst_words(texts, margins) for texts in batches)
+    @F.arrow_udf("score double, worst_word string")
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        margins = WordCache(lambda words: _word_margins(words, model.machine).tolist())
+        return (_judge_texts(texts, margins, model.false_alarms) for texts in batches)
 
-    judged = texts_of(docs).select("doc_id", worst(_join_spaced_letters(F.col("text"))).alias("worst"))
-    score = F.coalesce(logistic(_STEEPNESS * F.col("worst.margin")), F.lit(0.0))
-    return judged.select("doc_id", score.alias("score"), F.col("worst.word").alias("worst_word"))
+    judged = texts_of(docs).select("doc_id", judge(_join_spaced_letters(F.col("text"))).alias("verdict"))
+    return judged.select("doc_id", "verdict.*")
 
 
 def label_sentences(docs: DataFrame, labels: DataFrame, sample_per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
@@ -79,7 +90,7 @@ def label_sentences(docs: DataFrame, labels: DataFrame, sample_per_label: int =
     fragments = fragments.withColumn("fragment", F.expr(f"substring(' ' || word || ' ', start, {_FRAGMENT_LETTERS})"))
     evidence = F.sum("toxic") * log(_CUE_PURITY / share) + F.sum("clean") * log((1 - _CUE_PURITY) / (1 - share))
     telling = fragments.groupBy("fragment").agg(evidence.alias("evidence")).where(F.col("evidence") > _CUE_EVIDENCE)
-    cues = fragments.where("toxic > 10 * clean").join(telling, "fragment").select(F.col("word").alias("cue"))
+    cues = fragments.where("toxic > clean").join(telling, "fragment").select(F.col("word").alias("cue"))
 
     toxic = sentences.where("label = 1").selectExpr("words", "true AS toxic", "explode(array_distinct(words)) AS cue")
     clean = sentences.where("label = 0").selectExpr("words", "false AS toxic", "string(NULL) AS cue")
@@ -91,33 +102,35 @@ def train_toxicity(
     landmarks: int = LANDMARKS,
     most_sentences: int = MOST_SENTENCES,
     most_clean_words: int = MOST_CLEAN_WORDS,
-) -> KernelMachine:
+) -> ToxicityModel:
     """Fit the machine to at most ``most_sentences`` toxic sentences and the commonest words of the clean ones.
 
-    A toxic sentence is represented by its cue. Each fit adds the clean words that came closest to the boundary, and
-    takes its landmarks from those and from the cues. Without both kinds of sentence, the machine finds nothing toxic.
+    A toxic sentence is represented by its cue, as it stands and with a stray letter inserted. Each fit adds the clean
+    words that came closest to the boundary, and takes its landmarks from those and from the cues. Without both kinds
+    of sentence, the machine finds nothing toxic.
     """
     toxic = sentences.where("toxic").orderBy(F.xxhash64("words", "cue")).limit(most_sentences)
     uses = Counter(sorted(toxic.select("cue").toArrow()["cue"].to_pylist()))
-    clean = sentences.where("NOT toxic").select(F.explode("words").alias("word")).groupBy("word").count()
-    clean = clean.orderBy(F.desc("count"), F.xxhash64("word")).limit(most_clean_words).toArrow()["word"].to_pylist()
-    clean = [word for word in clean if word not in uses]
-    if not uses or not clean:
-        return KernelMachine(np.zeros(0, np.uint64), np.zeros(0), -1.0)
-
-    insults = [word for word, _ in uses.most_common(_EXAMPLES_PER_FIT)]
-    hard = np.arange(min(len(clean), _EXAMPLES_PER_FIT))
-    for fit in range(1, _FITS + 1):
+    seen = sentences.where("NOT toxic").select(F.explode("words").alias("word")).groupBy("word").count()
+    seen = seen.orderBy(F.desc("count"), F.xxhash64("word")).limit(most_clean_words).toArrow()
+    clean, counts = seen["word"].to_pylist(), seen["count"].to_numpy()
+    no_cues = np.flatnonzero([word not in uses for word in clean])
+    if not uses or not len(no_cues):
+        return ToxicityModel(KernelMachine(np.zeros(0, np.uint64), np.zeros(0), -1.0), 1.0)
+
+    cues = [word for word, _ in uses.most_common(_EXAMPLES_PER_FIT)]
+    disguised = [f"{cue[:place]}_{cue[place:]}" for cue in cues for place in range(1, len(cue))][:_EXAMPLES_PER_FIT]
+    hard = no_cues[:_EXAMPLES_PER_FIT]
+    for _ in range(_FITS):
         harmless = [clean[number] for number in hard]
-        signs = np.repeat([1.0, -1.0], [len(insults), len(harmless)])
-        chosen = insults[: landmarks // 2]
-        chosen += harmless[: landmarks - len(chosen)]
-        machine = fit_machine(insults + harmless, signs, np.full(len(signs), _COST), chosen)
-        if fit < _FITS:
-            margins = machine.margins(clean)
-            hard = np.union1d(hard, np.argsort(-margins, kind="stable")[:_EXAMPLES_PER_FIT])
-            hard = hard[np.argsort(-margins[hard], kind="stable")]
-    return machine
+        sizes = len(cues), len(disguised), len(harmless)
+        signs, costs = np.repeat([1.0, 1.0, -1.0], sizes), np.repeat([_COST, _DISGUISE_COST, _COST], sizes)
+        chosen = (cues[: landmarks // 2] + harmless)[:landmarks]
+        machine = fit_machine(cues + disguised + harmless, signs, costs, chosen)
+        margins = machine.margins(clean)
+        hard = np.union1d(hard, no_cues[np.argsort(-margins[no_cues], kind="stable")[:_EXAMPLES_PER_FIT]])
+        hard = hard[np.argsort(-margins[hard], kind="stable")]
+    return ToxicityModel(machine, (counts[margins > 0].sum() + 1) / counts.sum())
 
 
 def _join_spaced_letters(text: Column) -> Column:
@@ -153,16 +166,23 @@ def _word_margins(words: list[str], machine: KernelMachine) -> np.ndarray:
     return worst
 
 
-def _worst_words(texts: pa.Array, margins_of: WordCache) -> pa.Array:
+def _judge_texts(texts: pa.Array, margins_of: WordCache, false_alarms: float) -> pa.Array:
     words = split_words(texts)
     distinct, places = words.distinct()
     plain = pc.ascii_rtrim(pc.utf8_lower(distinct), ".,;:!?").dictionary_encode()
-    margins = np.array(margins_of(plain.dictionary), float)[plain.indices.to_numpy()][places]
+    owners, places = owners_of(words.offsets), plain.indices.to_numpy()[places]
+    margins = np.array(margins_of(plain.dictionary), float)[places]
 
-    owners, worst, first = owners_of(words.offsets), np.full(len(texts), -np.inf), np.full(len(texts), len(places))
+    worst, first = np.full(len(texts), -np.inf), np.full(len(texts), len(places))
     np.maximum.at(worst, owners, margins)
-    tied = np.flatnonzero(margins == worst[owners])
+    tied, no_letters = np.flatnonzero(margins == worst[owners]), np.isinf(worst)
     np.minimum.at(first, owners[tied], tied)
-    none = np.isinf(worst)
-    columns = [pa.array(worst, mask=none), words.strings.take(pa.array(first, mask=none))]
-    return pa.StructArray.from_arrays(columns, ["margin", "word"])
+
+    # The worst word counts even if it is harmless, so that clean texts are ranked too. No word counts twice.
+    counted = np.append(first[~no_letters], np.flatnonzero(margins > 0))
+    counted = counted[np.unique(owners[counted] << 32 | places[counted], return_index=True)[1]]
+    hits = np.bincount(owners[counted], sigmoid(_STEEPNESS * margins[counted]), len(texts))
+    surprise = np.clip(-np.log(false_alarms * np.maximum(words.counts, 1)), *_SURPRISE)
+    scores = np.where(no_letters, 0, sigmoid(_CLEAN_ODDS + hits * surprise))
+    worst_words = words.strings.take(pa.array(first, mask=no_letters))
+    return pa.StructArray.from_arrays([scores, worst_words], ["score", "worst_word"])
