@@ -54,9 +54,10 @@ def top_inner_products(
     )
 
     def tiles(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
+        # The aliases keep the two sides apart when both come from one table.
         placed = side.selectExpr(
-            "vec_id",
-            "vector",
+            "vec_id AS vec_id",
+            "vector AS vector",
             f"pmod(xxhash64(vec_id), {own_blocks}) AS {own}",
             f"explode(sequence(0L, {other_blocks - 1}L)) AS {other}",
         )
