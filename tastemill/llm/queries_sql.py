@@ -56,6 +56,7 @@ common AS (
 SELECT doc_id, n AS n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
 
+# DuckDB has no CRC-32, so this reads the folds from a table (doc_id, held_out).
 UNIGRAM_SCORES = f"""
 WITH tokens AS (
     SELECT doc_id, held_out, unnest(list_append(regexp_extract_all({_LOWERED}, {_WORD}), '')) AS token
