@@ -2,51 +2,64 @@
 
 An account that rated much of the catalogue would contribute the square of it in pairs. Instead, each of the
 busiest accounts gets one bit, and each product a mask of those that rated it: their share of any pair's count is
-the number of bits that the two masks have in common. Only the remaining, small baskets are counted pair by pair.
+the number of bits that the two masks have in common. Masks are compared by a tiled search that keeps only each
+product's best. Only the remaining, smaller baskets are counted pair by pair.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.numbers import hash_bucket, rounded
-from tastemill.operators.ranking import top_k
+from tastemill.operators.ranking import flatten_neighbours, top_k
+from tastemill.operators.search import best_matches, mask_index
+from tastemill.operators.search.matching import BLOCK_ROWS
 from tastemill.session import parallelism
 from tastemill.sources.scratch import materialize, small_table
 
 _BASKET_SIZE = 256
-_MASK_BITS = 63
+_MASK_BITS = 4096
 
 
-def co_rated_neighbours(pairs: DataFrame, k: int, min_shared: int, basket_size: int = _BASKET_SIZE) -> DataFrame:
+def co_rated_neighbours(
+    pairs: DataFrame,
+    k: int,
+    min_shared: int,
+    basket_size: int = _BASKET_SIZE,
+    mask_bits: int = _MASK_BITS,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
     """``(product_id, rank, similar_id, shared_raters, similarity)`` from ``(user_id, product_id)`` rows.
 
     ``similarity`` is the cosine of the two sets of raters. Pairs need ``min_shared`` raters in common.
     """
     pairs = materialize(pairs.distinct())
     busy = materialize(pairs.groupBy("user_id").count().where(f"count > {basket_size}"))
-    busiest = busy.orderBy(F.desc("count"), "user_id").take(_MASK_BITS)
-    bits = [(row.user_id, 1 << place) for place, row in enumerate(busiest)]
-    marked = pairs.join(small_table(pairs.sparkSession, bits, "user_id bigint, bit bigint"), "user_id", "left")
-    profile = [F.expr("count(*) AS raters"), F.expr("coalesce(bit_or(bit), 0L) AS mask")]
-    products = materialize(marked.groupBy("product_id").agg(*profile))
-    others = products.toDF("similar_id", "other_raters", "other_mask")
+    busiest = busy.orderBy(F.desc("count"), "user_id").take(mask_bits)
+    bits, words = [(row.user_id, bit) for bit, row in enumerate(busiest)], range((max(len(busiest), 1) + 63) // 64)
+    marked = pairs.join(small_table(pairs.sparkSession, bits, "user_id bigint, bit int"), "user_id", "left")
+    mask = ", ".join(f"bit_or(if(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0L))" for word in words)
+    products = materialize(marked.groupBy("product_id").agg(F.expr(f"array({mask}) AS mask"), F.expr("count(*) AS size")))
+    others = products.toDF("similar_id", "other_mask", "other_size")
+    common_bits = " + ".join(f"bit_count(mask[{word}] & other_mask[{word}])" for word in words)
 
     def best(scored: DataFrame) -> DataFrame:
         return top_k(scored, ["product_id"], [F.desc("similarity"), "similar_id"], k)
 
     def with_similarity(counted: DataFrame) -> DataFrame:
-        shared = counted.withColumn("shared_raters", F.expr("count + bit_count(mask & other_mask)"))
-        cosine = rounded(F.expr("shared_raters / sqrt(double(raters) * other_raters)")).alias("similarity")
+        both = counted.join(products, "product_id").join(others, "similar_id")
+        shared = both.withColumn("shared_raters", F.expr(f"count + {common_bits}"))
+        cosine = rounded(F.expr("shared_raters / sqrt(double(size) * other_size)")).alias("similarity")
         enough = shared.where(F.col("shared_raters") >= min_shared)
         return enough.select("product_id", "similar_id", "shared_raters", cosine)
 
-    counted = _basket_counts(marked.where("bit IS NULL"), busy, basket_size)
-    through_baskets = with_similarity(counted.join(products, "product_id").join(others, "similar_id")).selectExpr(
+    through_baskets = with_similarity(_basket_counts(marked.where("bit IS NULL"), busy, basket_size)).selectExpr(
         "stack(2, product_id, similar_id, similar_id, product_id) AS (product_id, similar_id)",
         "shared_raters",
         "similarity",
     )
-    through_masks = with_similarity(_mask_pairs(products, k, min_shared).withColumn("count", F.lit(0)))
+    masked = products.where(f"aggregate(mask, 0, (bits, word) -> bits + bit_count(word)) >= {min_shared}")
+    nearest = best_matches(mask_index(masked, len(words), min_shared, k, block_rows), masked, k, 0.0)
+    through_masks = with_similarity(flatten_neighbours(nearest).selectExpr("product_id", "similar_id", "0L AS count"))
     # A pair found both ways is undercounted by its masks alone, so the greater count is the true one.
     found = best(through_baskets).unionByName(best(through_masks)).groupBy("product_id", "similar_id")
     merged = found.agg(F.max("shared_raters").alias("shared_raters"), F.max("similarity").alias("similarity"))
@@ -75,18 +88,3 @@ def _basket_counts(pairs: DataFrame, busy: DataFrame, basket_size: int) -> DataF
     )
     ordered = within.unionByName(across).selectExpr("least(a, b) AS product_id", "greatest(a, b) AS similar_id")
     return ordered.groupBy("product_id", "similar_id").count()
-
-
-def _mask_pairs(products: DataFrame, k: int, min_shared: int) -> DataFrame:
-    """The pairs that can reach a list on the strength of the busiest accounts alone.
-
-    Products with one mask share the same number of those accounts with any other product, so among them only the
-    ``k + 1`` with the fewest raters can be anyone's nearest.
-    """
-    marked = products.where(f"bit_count(mask) >= {min_shared}")
-    contenders = top_k(marked, ["mask"], ["raters", "product_id"], k + 1).drop("rank")
-    each_bit = F.expr(f"explode(filter(sequence(0, {_MASK_BITS - 1}), place -> bit_get(mask, place) = 1))")
-    others = contenders.withColumn("place", each_bit).toDF("similar_id", "other_raters", "other_mask", "place")
-    marked = marked.repartition(parallelism(products.sparkSession), "product_id").withColumn("place", each_bit)
-    at_first_common_bit = "mask & other_mask & (shiftleft(1L, place) - 1) = 0"
-    return marked.join(others, "place").where(f"product_id <> similar_id AND {at_first_common_bit}")

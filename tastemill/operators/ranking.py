@@ -39,6 +39,12 @@ def ordered_list(place: str, *fields: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(place, F.struct(*fields).alias("entry"))))["entry"]
 
 
+def best_first(entries: Column) -> Column:
+    """An array of ``(id, score)`` structs by falling score, ties by smaller id."""
+    keyed = F.transform(entries, lambda entry: F.struct((-entry["score"]).alias("key"), entry.alias("entry")))
+    return F.sort_array(keyed)["entry"]
+
+
 def flatten(lists: DataFrame, column: str = "recs", keep_empty: bool = False) -> DataFrame:
     """One row per list entry, with the other columns, the entry's ``rank`` from 1, and the entry's fields.
 

@@ -1,4 +1,4 @@
-"""Nearest-neighbour search over model vectors and tag weights, without a table of all pairs.
+"""Nearest-neighbour search over model vectors, tag weights and bit masks, without a table of all pairs.
 
 An index packs the items into blocks of bounded size and keeps an upper bound on what each block can score. A
 query is sent only to the blocks that can matter to it. Tasks score their block with matrix products and emit
@@ -6,7 +6,17 @@ nothing but the matches.
 """
 
 from tastemill.operators.search.dense import approximate_matches, cell_index, vector_index
+from tastemill.operators.search.masks import mask_index
 from tastemill.operators.search.matching import Index, all_matches, best_matches
 from tastemill.operators.search.sparse import token_index
 
-__all__ = ["Index", "all_matches", "approximate_matches", "best_matches", "cell_index", "token_index", "vector_index"]
+__all__ = [
+    "Index",
+    "all_matches",
+    "approximate_matches",
+    "best_matches",
+    "cell_index",
+    "mask_index",
+    "token_index",
+    "vector_index",
+]

@@ -1,29 +1,31 @@
 """Exact searches over any index: route queries to blocks, balance the tiles, and merge what they find."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from math import ceil
+from typing import ClassVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.numbers import hash_bucket
-from tastemill.operators.ranking import flatten, ordered_list, top_k
+from tastemill.operators.positions import with_position
+from tastemill.operators.ranking import best_first, top_k
 from tastemill.operators.search.tiles import Block, TileSearch
 from tastemill.session import parallelism, task_count
 from tastemill.sources.scratch import materialize, small_table
 
 # About this many items share a block, which is all that a task keeps in memory: 26 MB at rank 50.
 BLOCK_ROWS = 65_536
-# An uncapped list with more entries than this continues in further rows.
-ROW_ENTRIES = 200_000
 # A block with more visitors than this is copied to several tasks, however small the cluster.
 _VISITS_PER_TASK = 500_000
 # A block that needs more copies than this is first dealt out, so that many tasks share the copying.
 _COPIES_FROM_ONE_TASK = 16
+# Bounds are trusted only up to this, so that rounding can never prune a match.
+SLACK = 1e-6
 
 
 @dataclass
@@ -34,6 +36,8 @@ class Index(ABC):
     items: DataFrame
     block_count: int
     open_block: Callable[[pa.Table], Block]
+    # Whether the promising visits search their blocks to the end, so that the visits with floors leave them out.
+    keeps_first_look: ClassVar[bool] = False
 
     @abstractmethod
     def prepare(self, queries: DataFrame) -> DataFrame:
@@ -61,6 +65,55 @@ class SingleBlock(Index):
         return with_floor(queries, above, floors).withColumn("block", F.lit(0))
 
 
+@dataclass
+class LengthIndex(Index):
+    """Items in blocks by falling ``length``, where no score exceeds the query's length times the item's.
+
+    The first block holds the likeliest matches of every query. After it, a query goes on only as far as a block's
+    ``longest`` item can still reach its floor.
+    """
+
+    longest: list[float]
+    measure: Callable[[DataFrame], DataFrame]
+    keeps_first_look: ClassVar[bool] = True
+
+    def prepare(self, queries: DataFrame) -> DataFrame:
+        return materialize(self.measure(queries))
+
+    def promising_visits(self, queries: DataFrame, above: float) -> DataFrame:
+        return with_floor(queries, above, None).withColumn("block", F.lit(0))
+
+    def visits(self, queries: DataFrame, above: float, floors: DataFrame | None = None) -> DataFrame:
+        first = 0 if floors is None else 1
+        longest = ", ".join(f"double('{length}')" for length in self.longest[first:])
+        reached = f"filter(array({longest}), item -> item * length * {1 + SLACK}D + {SLACK}D >= floor)"
+        routed = with_floor(queries, above, floors).selectExpr("*", f"posexplode({reached}) AS (block, longest)")
+        return routed.withColumn("block", F.col("block") + first).drop("longest")
+
+
+def length_index(
+    items: DataFrame,
+    open_block: Callable[[pa.Table], Block],
+    measure: Callable[[DataFrame], DataFrame],
+    k: int | None = None,
+    block_rows: int = BLOCK_ROWS,
+) -> Index:
+    """Index items whose first column is their id. ``measure`` adds the ``length`` to items and to queries.
+
+    Pass ``k`` if the index will only serve top-k searches without exclusions; a flood of equal items then costs
+    nothing.
+    """
+    item, *content = items.columns
+    items = items.withColumnRenamed(item, "id")
+    if items.count() > block_rows:
+        ordered = with_position(measure(without_spare_copies(items, content, k)), [F.desc("length"), "id"])
+        items = ordered.withColumn("block", F.expr(f"int((position - 1) DIV {block_rows})")).drop("position")
+        longest = [length for _, length in sorted(items.groupBy("block").max("length").collect())]
+        if len(longest) > 1:
+            return LengthIndex(item, items, len(longest), open_block, longest, measure)
+    return SingleBlock(item, items.withColumn("block", F.lit(0)), 1, open_block)
+
+
 def best_matches(
     index: Index, queries: DataFrame, k: int, above: float, exclude: DataFrame | None = None
 ) -> DataFrame:
@@ -75,38 +128,26 @@ def best_matches(
     key = queries.columns[0]
     prepared = index.prepare(queries.withColumnRenamed(key, "id"))
     barred = None if exclude is None else _barred_by_block(index, exclude.select(key, index.item))
-    floors = None
-    if index.block_count > 1:
-        first_look = search_visits(index, index.promising_visits(prepared, above), key, k, above, barred)
-        floors = materialize(first_look.selectExpr(f"{key} AS id", f"get(recs, {k - 1}).score AS floor"))
-    return search_visits(index, index.visits(prepared, above, floors), key, k, above, barred)
-
+    if index.block_count == 1:
+        return search_visits(index, index.visits(prepared, above), key, k, above, barred)
+    first_look = materialize(search_visits(index, index.promising_visits(prepared, above), key, k, above, barred))
+    floors = first_look.selectExpr(f"{key} AS id", f"get(recs, {k - 1}).score AS floor")
+    pieces = _search_tiles(index, index.visits(prepared, above, floors), key, k, above, barred)
+    return _merged(pieces.union(first_look) if index.keeps_first_look else pieces, k)
 
-def all_matches(index: Index, queries: DataFrame, above: float, row_entries: int = ROW_ENTRIES) -> DataFrame:
-    """Every item strictly above a score, as ``(query id, recs)`` with the best first.
 
-    A query has one row, unless its list outgrows ``row_entries`` and continues in more, each in its own order.
-    """
+def all_matches(index: Index, queries: DataFrame, above: float) -> DataFrame:
+    """Every item strictly above a score, as one row ``(query id, recs)`` per query that has any, best first."""
     key = queries.columns[0]
-    prepared = index.prepare(queries.withColumnRenamed(key, "id"))
-    pieces = _search_tiles(index, index.visits(prepared, above), key, None, above, None)
-    if index.block_count == 1:
-        return pieces
-    so_far = F.sum(F.size("recs")).over(Window.partitionBy(key).orderBy(F.expr(f"recs[0].{index.item}")))
-    rows = pieces.withColumn("row", F.ceil(so_far / row_entries)).groupBy(key, "row")
-    merged = rows.agg(F.flatten(F.collect_list("recs")).alias("recs"))
-    return merged.selectExpr(key, "sort_array(transform(recs, entry -> struct(-entry.score, entry))).entry AS recs")
+    return search_visits(index, index.visits(index.prepare(queries.withColumnRenamed(key, "id")), above), key, None, above)
 
 
 def search_visits(
-    index: Index, visits: DataFrame, key: str, k: int, above: float, barred: DataFrame | None = None
+    index: Index, visits: DataFrame, key: str, k: int | None, above: float, barred: DataFrame | None = None
 ) -> DataFrame:
-    """The ``k`` best items that each query meets on its visits, as ``(key, recs)``."""
+    """The ``k`` best items that each query meets on its visits, or all if ``k`` is None, as ``(key, recs)``."""
     pieces = _search_tiles(index, visits, key, k, above, barred)
-    if index.block_count == 1:
-        return pieces
-    best = top_k(flatten(pieces.toDF("id", "recs")), ["id"], [F.desc("score"), index.item], k)
-    return best.groupBy("id").agg(ordered_list("rank", index.item, "score")).toDF(key, "recs")
+    return pieces if index.block_count == 1 else _merged(pieces, k)
 
 
 def with_floor(queries: DataFrame, above: float, floors: DataFrame | None) -> DataFrame:
@@ -116,12 +157,19 @@ def with_floor(queries: DataFrame, above: float, floors: DataFrame | None) -> Da
     return queries.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", F.lit(float(above))))
 
 
-def without_spare_copies(items: DataFrame, content: str, k: int | None) -> DataFrame:
+def without_spare_copies(items: DataFrame, content: Sequence[str], k: int | None) -> DataFrame:
     """Of items with equal content, the ``k + 1`` with the smallest ids; all of them if ``k`` is None.
 
     Ties go to smaller ids, so no later copy can enter a list of ``k`` from which only the query itself is excluded.
     """
-    return items if k is None else top_k(items, [F.xxhash64(content), content], ["id"], k + 1).drop("rank")
+    return items if k is None else top_k(items, [F.xxhash64(*content), *content], ["id"], k + 1).drop("rank")
+
+
+def _merged(pieces: DataFrame, k: int | None) -> DataFrame:
+    """One list per query from those of its visits, which are already cut to ``k``."""
+    key, recs = pieces.columns[0], best_first(F.flatten(F.collect_list("recs")))
+    whole = pieces.repartition(parallelism(pieces.sparkSession), key).groupBy(key)
+    return whole.agg((recs if k is None else F.slice(recs, 1, k)).alias("recs"))
 
 
 def _barred_by_block(index: Index, pairs: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from tastemill.operators.matrices import list_entries, place_in_run, ragged_list
 
 # A task holds about this many scores at a time.
 SCORES_AT_ONCE = 1 << 20
+PANEL_WIDTH = 4096
 _LANES_PER_MATCH = 8
 _STEP = 10.0**-SCORE_DECIMALS
 
