@@ -1,5 +1,7 @@
 """Expressions over dense vectors held as ``array<double>``."""
 
+from itertools import batched
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +18,15 @@ def is_nonzero(name: str) -> Column:
     return _largest_entry(name) > 0
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product, null if either vector is null."""
-    return _total(F.zip_with(left, right, lambda a, b: a * b))
+def dot(left: str, right: str, rank: int) -> Column:
+    """The dot product of two columns of ``rank`` numbers, null if either vector is null.
+
+    It is written out term by term, because Spark compiles arithmetic but only interprets functions over arrays.
+    """
+    terms = [f"`{left}`[{place}] * `{right}`[{place}]" for place in range(rank)]
+    while len(terms) > 1:
+        terms = [f"({' + '.join(pair)})" for pair in batched(terms, 2)]
+    return F.expr(terms[0])
 
 
 def squared_distance(left: Column | str, right: Column | str) -> Column:

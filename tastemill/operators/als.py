@@ -1,17 +1,15 @@
 """Factor models by alternating least squares, and predictions from them.
 
-A plain fit uses Spark ML. That estimator takes 32-bit ids, holds all ratings of one id in a single task, always
-starts from random vectors and fits one setting at a time. Work that needs more runs the same updates through
-``least_squares``.
+Every fit runs through ``least_squares``, so the same ratings give the same model at any size. Spark ML's estimator
+would not do: it takes 32-bit ids, holds all ratings of one id in a single task, always starts from random vectors and
+fits one setting at a time.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,17 +18,11 @@ from tastemill.functions.vectors import dot
 from tastemill.operators.cleaning import rated_pairs, scored_ratings
 from tastemill.operators.least_squares import LeastSquares, both_equations, gram_matrix, unpacked
 from tastemill.operators.matrices import values
-from tastemill.operators.positions import with_position
 from tastemill.operators.ridge import Setting, Stack
-from tastemill.session import parallelism, spread
+from tastemill.session import spread
 from tastemill.sources.scratch import materialize, scratch_scope
 
 KINDS = ("user", "product")
-# Spark ML gets about this many ratings per block, and is not used if a single id has more.
-RATINGS_PER_TASK = 5_000_000
-_LARGEST_INT = 2**31 - 1
-# Scores have no range check, and one far beyond this makes Spark ML's Cholesky solver fail.
-_TAME_SCORE = 1e4
 # Settings are fitted side by side while their ranks add up to no more than this.
 _RANKS_PER_PASS = 600
 # Lineage is cut after this many iterations.
@@ -81,39 +73,15 @@ def fit(
     reg: float = MODEL_REG,
     iterations: int = MODEL_ITERATIONS,
     seed: int = SEED,
-    ratings_per_task: int = RATINGS_PER_TASK,
+    block_rows: int | None = None,
 ) -> FactorModel:
-    """Fit an explicit-feedback model in which each vector's penalty is ``reg`` times its rating count."""
-    ratings = scored_ratings(ratings).select("user_id", "product_id", "score")
-    ids = with_position(rating_counts(ratings), ["kind", "id"], "code")
-    id_count, mention_count, busiest = ids.agg(F.count("*"), F.sum("rating_count"), F.max("rating_count")).first()
-    has_wild_scores = not ratings.where(~F.col("score").between(-_TAME_SCORE, _TAME_SCORE)).isEmpty()
-    if not 0 < id_count <= _LARGEST_INT or busiest > ratings_per_task or has_wild_scores:
-        return fit_in_blocks(ratings, rank, reg, iterations, seed)
-
-    codes = {
-        kind: ids.where(F.col("kind") == kind).selectExpr(f"id AS {kind}_id", f"int(code) AS {kind}")
-        for kind in KINDS
-    }
-    blocks = max(parallelism(ratings.sparkSession), ceil(mention_count / 2 / ratings_per_task))
-    estimator = ALS(rank=rank, maxIter=iterations, regParam=reg, seed=seed, itemCol="product", ratingCol="score")
-    coded = spread(ratings).join(codes["user"], "user_id").join(codes["product"], "product_id")
-    fitted = estimator.setNumBlocks(blocks).fit(coded)
-
-    def decoded(kind: str, factors: DataFrame) -> DataFrame:
-        vectors = factors.withColumnRenamed("id", kind).join(codes[kind], kind)
-        return materialize(vectors.selectExpr(f"{kind}_id", "CAST(features AS array<double>) AS features"))
-
-    users, products = decoded("user", fitted.userFactors), decoded("product", fitted.itemFactors)
-    return FactorModel(users, products, rank, reg, iterations, seed)
-
-
-def fit_in_blocks(
-    ratings: DataFrame, rank: int, reg: float, iterations: int = MODEL_ITERATIONS, seed: int = SEED
-) -> FactorModel:
-    """The same model as ``fit``, through ``least_squares``, which has no limit on ids or on ratings per id."""
+    """Fit an explicit-feedback model in which each vector's penalty is ``reg`` times its rating count.
+
+    The products are updated last. ``block_rows`` sizes the tasks and has no bearing on the result.
+    """
     pairs, stack = materialize(score_pairs(ratings)), Stack((Setting(rank, reg),))
-    users, products = _alternate(both_equations(pairs, stack), _random_products(pairs, stack, seed), stack, iterations)
+    sides = both_equations(pairs, stack, block_rows)
+    users, products = _alternate(sides, starting_vectors(pairs, stack, seed), stack, iterations)
     return _unpacked_model(users, products, stack, iterations, seed)
 
 
@@ -130,7 +98,7 @@ def fit_implicit(
     pairs = counted.selectExpr("user_id", "product_id", "1L AS ratings", f"{extra} AS weight", f"1 + {extra} AS target")
     pairs, stack = materialize(pairs), Stack((Setting(rank, reg),), np.float32)
     user_side, product_side = both_equations(pairs, stack)
-    products = _random_products(pairs, stack, seed, lowest=-1.0)
+    products = starting_vectors(pairs, stack, seed, lowest=-1.0)
     for _ in range(iterations):
         users = materialize(user_side.solve(products, stack, gram_matrix(products, stack)))
         products = materialize(product_side.solve(users, stack, gram_matrix(users, stack)))
@@ -149,12 +117,14 @@ def holdout_errors(
     sides = both_equations(pairs, max(stacks, key=lambda stack: stack.width))
     for stack in stacks:
         with scratch_scope(pairs.sparkSession):
-            users, products = _alternate(sides, _random_products(pairs, stack, seed), stack, iterations)
+            users, products = _alternate(sides, starting_vectors(pairs, stack, seed), stack, iterations)
             errors = _stacked_errors(test, users, products, stack)
         yield errors
 
 
-def with_predictions(rows: DataFrame, users: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
+def with_predictions(
+    rows: DataFrame, users: DataFrame, products: DataFrame, rank: int, how: str = "inner"
+) -> DataFrame:
     """Add the unclipped dot product as ``prediction``, and whether each side has a vector.
 
     With ``how="left"``, rows that lack a vector stay and get a null prediction.
@@ -165,7 +135,7 @@ def with_predictions(rows: DataFrame, users: DataFrame, products: DataFrame, how
         *rows.columns,
         F.isnotnull("taste").alias("user_known"),
         F.isnotnull("traits").alias("product_known"),
-        dot("taste", "traits").alias("prediction"),
+        dot("taste", "traits", rank).alias("prediction"),
     )
 
 
@@ -212,8 +182,8 @@ def _stacked_errors(
     return {setting: found.get(place, (0, None)) for place, setting in enumerate(stack.settings)}
 
 
-def _random_products(pairs: DataFrame, stack: Stack, seed: int, lowest: float = 0.0) -> DataFrame:
-    """Starting vectors of about unit length, drawn evenly from ``lowest`` to 1 by hashing the id and the seed."""
+def starting_vectors(pairs: DataFrame, stack: Stack, seed: int, lowest: float = 0.0) -> DataFrame:
+    """Product vectors of about unit length, drawn evenly from ``lowest`` to 1 by hashing the id and the seed."""
     draw = f"{lowest}D + {1 - lowest}D * shiftrightunsigned(xxhash64({seed}L, product_id, i), 11) / pow(2, 53)"
     parts = (
         f"flatten(array_repeat(transform(sequence(1, {rank}), i -> ({draw}) * sqrt(3 / {rank})), {len(regs)}))"

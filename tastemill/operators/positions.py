@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.session import parallelism
 from tastemill.sources.scratch import materialize, small_table
 
+_COPIES_AT_ONCE = 100_000
+
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
     """Number all rows from 1, without gaps, in a total ``order``.
@@ -30,3 +33,11 @@ def number_runs(rows: DataFrame, run: Sequence[str], name: str) -> DataFrame:
     schema = f"{placed.select(*run).schema.toDDL()}, _shift bigint"
     shifted = placed.join(small_table(placed.sparkSession, shifts, schema), list(run))
     return shifted.select(*rows.columns, (F.col("_slot") + F.col("_shift")).alias(name))
+
+
+def unroll(rows: DataFrame, count: str, name: str, at_once: int = _COPIES_AT_ONCE) -> DataFrame:
+    """Each row ``count`` times, at least once, numbered from 1 in ``name``. Many copies are made by many tasks."""
+    few = rows.where(f"`{count}` <= {at_once}").selectExpr("*", f"1L AS `{name}`")
+    many = rows.where(f"`{count}` > {at_once}").withColumn(name, F.expr(f"explode(sequence(1L, `{count}`, {at_once}))"))
+    stretches = few.union(many.repartition(parallelism(rows.sparkSession), *many.columns))
+    return stretches.withColumn(name, F.expr(f"explode(sequence(`{name}`, least(`{name}` + {at_once - 1}, `{count}`)))"))

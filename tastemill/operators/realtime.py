@@ -7,7 +7,8 @@ with the user's recent ratings to get its priority.
 ``rated`` rows are ``(user_id, product_id, since)``: rated from the moment ``since`` on, or always if that is null.
 """
 
-from typing import Protocol
+from copy import copy
+from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tastemill.operators.long_lists import HEAD_SIZE, list_heads
 from tastemill.operators.ranking import flatten, top_k
 from tastemill.operators.search import best_matches, vector_index
 from tastemill.session import parallelism
+from tastemill.sources.lookups import KeyedCopy, Lookup
 from tastemill.sources.scratch import materialize
 
 # A long list is narrowed down for spans of this many binary digits of moments, and at last for single moments.
@@ -29,10 +31,13 @@ _SPAN_BITS = (24, 18, 12, 6, 0)
 class Similarities(Protocol):
     """A source of product similarities, prepared once and then used for any number of batches."""
 
+    def near(self, products: DataFrame, partners: DataFrame | None = None) -> Self:
+        """The same source, fetching by key just what compares these ``product_id`` values with their partners."""
+
     def candidates(self, triggers: DataFrame, rated: DataFrame, k: int = LIST_SIZE) -> DataFrame:
         """``(moment, user_id, candidate_id, similarity, rank)``. Rated products go before the cut."""
 
-    def similar_pairs(self, pairs: DataFrame, involved: DataFrame | None) -> DataFrame:
+    def similar_pairs(self, pairs: DataFrame) -> DataFrame:
         """The rows whose ``candidate_id`` is similar to their ``product_id``, with that ``similarity``."""
 
     def reported(self, value: Column) -> Column:
@@ -44,8 +49,15 @@ class StoredSimilarities:
 
     def __init__(self, neighbour_lists: DataFrame, threshold: float = SIMILARITY_THRESHOLD, head_size: int = HEAD_SIZE):
         self._threshold = threshold
-        self._edges = materialize(stored_similarities(neighbour_lists))
+        self._keyed_edges = KeyedCopy(stored_similarities(neighbour_lists))
+        self._edges = self._keyed_edges.read()
         self._heads, self._long_lists = list_heads(self._edges, head_size)
+        self._keyed_heads = self._keyed_edges if self._long_lists is None else KeyedCopy(self._heads)
+
+    def near(self, products: DataFrame, partners: DataFrame | None = None) -> Self:
+        view, theirs = copy(self), Lookup(products.distinct())
+        view._edges, view._heads = self._keyed_edges.read(theirs), self._keyed_heads.read(theirs)
+        return view
 
     def candidates(self, triggers: DataFrame, rated: DataFrame, k: int = LIST_SIZE) -> DataFrame:
         """Only the triggers that use up the head of a long list go on to read all of it."""
@@ -61,8 +73,8 @@ class StoredSimilarities:
         search = _nearest_unrated if repeats <= 2 ** _SPAN_BITS[-2] else _nearest_unrated_by_spans
         return found.join(short, "moment", "left_anti").unionByName(search(short, self._edges, rated, k))
 
-    def similar_pairs(self, pairs: DataFrame, involved: DataFrame | None) -> DataFrame:
-        close = _among(self._edges, involved).where(F.col("similarity") > self._threshold)
+    def similar_pairs(self, pairs: DataFrame) -> DataFrame:
+        close = self._edges.where(F.col("similarity") > self._threshold)
         return pairs.join(close.toDF("candidate_id", "product_id", "similarity"), ["candidate_id", "product_id"])
 
     def reported(self, value: Column) -> Column:
@@ -73,10 +85,16 @@ class VectorSimilarities:
     """Cosines computed from product vectors when they are needed, so that no table of all similar pairs exists."""
 
     def __init__(self, factors: DataFrame, rank: int = STORED_MODEL_RANK, threshold: float = SIMILARITY_THRESHOLD):
-        self._threshold = threshold
-        self._directions = materialize(directions(factors, rank))
+        self._rank, self._threshold = rank, threshold
+        self._keyed_directions = KeyedCopy(directions(factors, rank))
+        self._directions = self._keyed_directions.read()
         self._index = vector_index(self._directions, rank)
 
+    def near(self, products: DataFrame, partners: DataFrame | None = None) -> Self:
+        view, needed = copy(self), products if partners is None else products.union(partners)
+        view._directions = self._keyed_directions.read(Lookup(needed.distinct()))
+        return view
+
     def candidates(self, triggers: DataFrame, rated: DataFrame, k: int = LIST_SIZE) -> DataFrame:
         """For live use: a user has one trigger, and all of their ``rated`` products are excluded."""
         queries = triggers.join(self._directions, "product_id").select("user_id", "features")
@@ -84,31 +102,29 @@ class VectorSimilarities:
         found = found.selectExpr("user_id", "product_id AS candidate_id", "score AS similarity", "rank")
         return triggers.select("moment", "user_id").join(found, "user_id")
 
-    def similar_pairs(self, pairs: DataFrame, involved: DataFrame | None) -> DataFrame:
-        vectors = _among(self._directions, involved)
+    def similar_pairs(self, pairs: DataFrame) -> DataFrame:
+        vectors = self._directions
         both = pairs.join(vectors.toDF("candidate_id", "candidate"), "candidate_id").join(vectors, "product_id")
         # The generator keeps the filter from computing each cosine a second time.
-        cosines = both.select(*pairs.columns, F.explode(F.array(dot("candidate", "features"))).alias("similarity"))
+        cosine = F.explode(F.array(dot("candidate", "features", self._rank)))
+        cosines = both.select(*pairs.columns, cosine.alias("similarity"))
         return cosines.where(rounded(F.col("similarity")) > self._threshold)
 
     def reported(self, value: Column) -> Column:
         return value
 
 
-def prioritize(
-    candidates: DataFrame, histories: DataFrame, similarities: Similarities, involved: DataFrame | None = None
-) -> DataFrame:
+def prioritize(candidates: DataFrame, histories: DataFrame, similarities: Similarities) -> DataFrame:
     """Rank each trigger's candidates against its ``(moment, history)`` row, an array of products and scores.
 
     Returns ``(moment, user_id, product_id, base, likes, dislikes, priority, rank)``. Only history entries similar
     to the candidate count: ``base`` is their mean of similarity times score. Candidates without any are dropped.
-    A small batch names the ``product_id`` values ``involved``, so that no other similarities are shuffled for it.
     """
     entries = _by_moment(candidates).join(histories.select("moment", "history"), "moment")
     entries = entries.withColumn("entry", F.explode("history"))
     pairs = entries.select("moment", "user_id", "candidate_id", "entry.product_id", "entry.score")
     terms = (
-        similarities.similar_pairs(pairs, involved)
+        similarities.similar_pairs(pairs)
         .groupBy("moment", "user_id", F.col("candidate_id").alias("product_id"))
         .agg(
             F.expr("avg(similarity * score) AS base"),
@@ -126,10 +142,6 @@ def _by_moment(rows: DataFrame) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession), "moment")
 
 
-def _among(rows: DataFrame, products: DataFrame | None) -> DataFrame:
-    return rows if products is None else rows.join(products.distinct(), "product_id", "left_semi")
-
-
 def _nearest_unrated(triggers: DataFrame, edges: DataFrame, rated: DataFrame, k: int) -> DataFrame:
     neighbours = _by_moment(triggers).join(edges, "product_id")
     neighbours = neighbours.selectExpr("moment", "user_id", "similar_id AS candidate_id", "similarity")

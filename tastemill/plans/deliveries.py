@@ -16,7 +16,9 @@ from tastemill.sources.formats import (
     parse_product_lines,
 )
 from tastemill.sources.lines import read_lines
+from tastemill.sources.lookups import bloom_filter
 from tastemill.sources.merges import upsert_newer
+from tastemill.sources.scratch import materialize
 from tastemill.sources.store import Store
 
 # The later rating wins; at one time an event beats a stored row, whose event_id is null.
@@ -38,7 +40,7 @@ def merge_catalog(store: Store, product_file: str, run_id: str | None = None) ->
     compared = delivered_products(lines).join(stored, "product_id", "left").withColumn("outcome", outcome)
     delivery = with_position(compared.drop("stored"), ["line_id"])
 
-    store.append(tables.REJECTED_LINES, bad_lines(lines), run_id and f"products:{run_id}")
+    quarantine(store, lines)
     store.replace(tables.CATALOG_CHANGES, delivery, run_id)
     last_row_id = products.agg(F.max("row_id")).first()[0] or 0
     changed = delivery.where("outcome <> 'unchanged'").withColumn("row_id", F.col("position") + last_row_id)
@@ -61,13 +63,21 @@ def append_ratings(store: Store, rating_file: str, run_id: str | None = None) ->
     Each sorted copy of the ratings is compared on its own, so a rerun also mends a stop between the two.
     """
     lines = parse_file(store.spark, "ratings", rating_file)
-    store.append(tables.REJECTED_LINES, bad_lines(lines), run_id and f"ratings:{run_id}")
-    delivered = accepted(lines).select(*RATING_COLUMNS)
-    earliest, latest = delivered.agg(F.min("ts"), F.max("ts")).first()
+    quarantine(store, lines)
+    delivered = materialize(accepted(lines).select(*RATING_COLUMNS).distinct())
     copies = [tables.RATINGS_BY_PRODUCT] if store.version(tables.RATINGS_BY_PRODUCT) else []
     for table in [tables.RATINGS, *copies]:
-        same_period = store.read(table).where(F.col("ts").between(earliest, latest)).distinct()
-        store.append(table, delivered.distinct().join(same_period, list(RATING_COLUMNS), "left_anti"), run_id)
+        store.append(table, missing_from(store.read(table), delivered), run_id)
+
+
+def missing_from(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The delivered rows that are not stored. Stored rows that were not delivered hardly ever reach a shuffle."""
+    return delivered.join(bloom_filter(delivered)(stored).distinct(), delivered.columns, "left_anti")
+
+
+def quarantine(store: Store, parsed_lines: DataFrame) -> None:
+    """Add a file's malformed lines to ``rejected_lines``, except those that an earlier run of it has put there."""
+    store.append(tables.REJECTED_LINES, bad_lines(parsed_lines).subtract(store.read(tables.REJECTED_LINES)))
 
 
 def start_current_scores(store: Store) -> None:

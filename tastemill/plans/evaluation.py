@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.defaults import STORED_MODEL_RANK
 from tastemill.functions.dates import NO_MONTH, year_month
 from tastemill.functions.numbers import finite_or_null, is_like, rounded
 from tastemill.operators import als
@@ -20,19 +21,23 @@ _PERCENTS = (5, 25, 50, 75, 95, 99)
 _QUANTILE_ACCURACY = 5000
 
 
-def predict_events(events: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+def predict_events(
+    events: DataFrame, users: DataFrame, products: DataFrame, rank: int = STORED_MODEL_RANK
+) -> DataFrame:
     """The prediction and residual of every event whose user and product have a vector."""
     actual = once_per_event(events.select("event_id", "user_id", "product_id", finite_or_null("score").alias("score")))
-    return als.with_predictions(actual, users, products).select(
+    return als.with_predictions(actual, users, products, rank).select(
         *actual.columns,
         rounded(F.col("prediction")).alias("prediction"),
         rounded(F.col("score") - F.col("prediction")).alias("residual"),
     )
 
 
-def monthly_error(ratings: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+def monthly_error(
+    ratings: DataFrame, users: DataFrame, products: DataFrame, rank: int = STORED_MODEL_RANK
+) -> DataFrame:
     """Coverage and root mean squared error per UTC month, and over all ratings under ``year_month`` 0."""
-    predicted = als.with_predictions(scored_ratings(ratings), users, products, "left")
+    predicted = als.with_predictions(scored_ratings(ratings), users, products, rank, "left")
     monthly = predicted.groupBy(year_month("ts").alias("year_month")).agg(
         F.expr("count(*) AS taken"),
         F.expr("count(prediction) AS scored"),
@@ -49,10 +54,14 @@ def monthly_error(ratings: DataFrame, users: DataFrame, products: DataFrame) ->
 
 
 def error_quantiles(
-    ratings: DataFrame, users: DataFrame, products: DataFrame, percents: Sequence[int] = _PERCENTS
+    ratings: DataFrame,
+    users: DataFrame,
+    products: DataFrame,
+    rank: int = STORED_MODEL_RANK,
+    percents: Sequence[int] = _PERCENTS,
 ) -> DataFrame:
     """Percentiles of the absolute error for likes, dislikes and all ratings, from mergeable summaries, not a sort."""
-    predicted = als.with_predictions(scored_ratings(ratings), users, products)
+    predicted = als.with_predictions(scored_ratings(ratings), users, products, rank)
     segments = F.array(F.when(is_like("score"), "like").otherwise("dislike"), F.lit("all"))
     errors = predicted.withColumn("error", F.expr("abs(score - prediction)")).withColumn("segment", F.explode(segments))
     quantiles = F.percentile_approx("error", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
@@ -67,7 +76,7 @@ def backtest(ratings: DataFrame, later_events: DataFrame) -> DataFrame:
     model = als.fit(ratings)
     baseline = scored_ratings(ratings).agg(F.avg("score")).first()[0]
     events = complete_events(later_events).select("event_id", "user_id", "product_id", "score")
-    return als.with_predictions(events, model.users, model.products, "left").select(
+    return als.with_predictions(events, model.users, model.products, model.rank, "left").select(
         *events.columns,
         F.expr("NOT (user_known AND product_known) AS is_cold"),
         F.lit(baseline).cast("double").alias("baseline"),

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tastemill.sources import tables
 from tastemill.sources.formats import RATING_COLUMNS, accepted, parse_product_lines, parse_rating_lines, rejected
 from tastemill.sources.lines import read_lines
-from tastemill.sources.scratch import materialize
-from tastemill.sources.store import Store, id_filter
+from tastemill.sources.lookups import Lookup
+from tastemill.sources.scratch import materialize, small_table
+from tastemill.sources.store import Store
 
 _PARSERS = {"products": parse_product_lines, "ratings": parse_rating_lines}
 _RATINGS_BY = {"user": tables.RATINGS, "product": tables.RATINGS_BY_PRODUCT}
@@ -64,15 +65,15 @@ def store_ratings(store: Store, ratings: DataFrame, run_id: str | None = None) -
 
 
 def ratings_of(store: Store, kind: str, wanted_id: int) -> DataFrame:
-    """The ratings of one ``"user"`` or ``"product"``. Only the row groups that can hold the id are read."""
-    return store.read(_RATINGS_BY[kind]).where(F.col(f"{kind}_id") == wanted_id)
+    """The ratings of one ``"user"`` or ``"product"``. Only the pages that can hold the id are read."""
+    return store.read(_RATINGS_BY[kind], Lookup(small_table(store.spark, [(wanted_id,)], f"{kind}_id bigint")))
 
 
 def summarize_ratings_of(store: Store, kind: str, rows: DataFrame) -> DataFrame:
     """For every user or product that ``rows`` names: its stored ratings, distinct partners and latest time."""
     key, partner = ("user_id", "product_id") if kind == "user" else ("product_id", "user_id")
     wanted = rows.select(key).dropna().distinct()
-    found = store.read(_RATINGS_BY[kind], id_filter(wanted)).groupBy(key)
+    found = store.read(_RATINGS_BY[kind], Lookup(wanted)).groupBy(key)
     summary = found.agg(
         F.count("*").alias("rating_count"),
         F.count_distinct(partner).alias("partner_count"),

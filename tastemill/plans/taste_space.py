@@ -93,14 +93,14 @@ def predict_vectors_from_tags(products: DataFrame, factors: DataFrame, rank: int
     known = known.withColumn("is_held_out", F.col("position") <= known.count() // 5)
 
     each_token = F.array_append("tokens", _ANY_PRODUCT)
-    examples = known.where("NOT is_held_out").withColumn("energy", dot("features", "features"))
+    examples = known.where("NOT is_held_out").withColumn("energy", dot("features", "features", rank))
     learned = (
         examples.withColumn("token", F.explode(F.array_distinct(each_token)))
         .groupBy("token")
         .agg(_mean("features").alias("centre"), F.avg("energy").alias("energy"), F.count("*").alias("examples"))
     )
     # The share of its products' squared length that a token explains, discounted for having few examples.
-    agreement = F.try_divide(dot("centre", "centre"), "energy") * F.expr("examples / (examples + 2)")
+    agreement = F.try_divide(dot("centre", "centre", rank), "energy") * F.expr("examples / (examples + 2)")
     learned = learned.select("token", "centre", F.greatest(F.pow(agreement, 2), F.lit(1e-9)).alias("trust"))
 
     # Predicting once per distinct bag of tokens makes equal bags agree to the last bit.

@@ -4,10 +4,14 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Parquet checks this many values of an IN list one by one. It nests them, so far more would overflow the stack.
+PUSHED_VALUES = 256
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SQL_SETTINGS = {
     # Split the partitions of a hot join key even where that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(PUSHED_VALUES),
     # Streams never drop late rows, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -15,6 +19,7 @@ _SQL_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _MOST_TASKS = 50_000
+_UNKNOWN_SIZE = 2**63 - 1
 # Spark's smallest file split is twice this, so a smaller table leaves over half of the cores idle.
 _BYTES_PER_CORE = 2 << 20
 
@@ -40,6 +45,13 @@ def task_count(spark: SparkSession, units: float) -> int:
     return max(parallelism(spark), min(ceil(units), _MOST_TASKS))
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the tables that the rows are computed from, as far as Spark knows it without running anything."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(leaves.apply(place).stats().sizeInBytes()) for place in range(leaves.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a table that is too small to be split, ahead of costly per-row work.
 

@@ -1,6 +1,7 @@
 """The few file system calls that DataFrames lack, on whichever file system Hadoop resolves for a path."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,24 @@ class Folders:
         """Create an empty file, failing if there is one."""
         self._system.create(self._path(path), False).close()
 
+    def read_text(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file that appears whole or not at all, failing if there is one."""
+        draft = self._path(f"{path}.{uuid.uuid4().hex}")
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(path) or not self._system.rename(draft, self._path(path)):
+            raise FileExistsError(path)
+
     def make_temporary(self, folder: str) -> None:
         """Create a new folder that is removed when the application ends."""
         if self.exists(folder):

@@ -78,12 +78,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         area.clear()
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path for a scratch table, inside the area that is in use, if any."""
+    area = _area_in_use.get()
+    return f"{area.folder}/{uuid.uuid4().hex}" if area else new_folder(spark)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, write them to a scratch table and return a scan of it."""
-    area = _area_in_use.get() or ScratchArea(rows.sparkSession)
-    path = f"{area.folder}/{uuid.uuid4().hex}"
+    area, path = _area_in_use.get(), scratch_path(rows.sparkSession)
     rows.write.parquet(path)
-    return area.spark.read.schema(rows.schema).parquet(path)
+    return (area.spark if area else rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:

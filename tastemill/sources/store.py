@@ -8,7 +8,7 @@ Each table has one writer at a time.
 
 import hashlib
 import uuid
-from collections.abc import Callable
+from collections.abc import Mapping
 from functools import reduce
 from typing import NamedTuple
 
@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 
 from tastemill.session import configure
 from tastemill.sources.folders import Folders, literal_glob
+from tastemill.sources.lookups import Lookup, Restriction, buckets_for, parts_of, read_parts, write_buckets
 from tastemill.sources.scratch import new_folder, small_table
 from tastemill.sources.tables import Table
 
 # Every 8th change absorbs the 7 before it, every 64th the 63 before it, and so on.
 _FOLD = 8
-# Up to this many ids are looked up with a filter that the files' statistics can answer.
-_PUSHED_IDS = 1000
-
-Restriction = Callable[[DataFrame], DataFrame]
+# The writes of several tables whose folders end in one such token count only once the token has a marker too.
+_JOINT = "joint"
 
 
 class MissingTableError(LookupError):
@@ -49,6 +48,11 @@ class _Write(NamedTuple):
         last, first, label, _ = folder.split("-")
         return cls(int(last), int(first), label, folder)
 
+    @classmethod
+    def new(cls, last: int, first: int, label: str | None, token: str | None = None) -> "_Write":
+        digest = "none" if label is None else _digest(label)
+        return cls.named(f"{last:09d}-{first:09d}-{digest}-{token or uuid.uuid4().hex[:12]}")
+
 
 class Store:
     """Tables under ``root``.
@@ -75,7 +79,7 @@ class Store:
     def read(self, table: Table, only: Restriction = _all_rows) -> DataFrame:
         """The table as it stands now. Later writes do not affect the result.
 
-        ``only`` restricts the rows by (part of) their key before any changes are merged; see ``id_filter``.
+        ``only`` restricts the rows by (part of) their key before any changes are merged; see ``Lookup``.
         """
         if layers := self._layers(table, only):
             return reduce(lambda older, newer: _overlay(table, older, newer), layers)
@@ -97,14 +101,16 @@ class Store:
 
     def replace(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table."""
-        if self.has(table, label):
-            return
-        rows = _conform(table, rows)
-        if table.order:
-            # The source partition comes last in the range key, so that even wholly equal rows can be split.
-            rows = rows.withColumn("_source", F.spark_partition_id())
-            rows = rows.repartitionByRange(*_order(table), "_source").drop("_source")
-        self._publish(table, rows, 0, self.version(table) + 1, label)
+        if not self.has(table, label):
+            self._replace(table, rows, label)
+
+    def replace_together(self, contents: Mapping[Table, DataFrame], label: str | None = None) -> None:
+        """Replace several tables so that a stop leaves either all the old ones or all the new ones."""
+        if not all(self.has(table, label) for table in contents):
+            token = f"{_JOINT}{uuid.uuid4().hex[:12]}"
+            for table, rows in contents.items():
+                self._replace(table, rows, label, token)
+            self._folders.touch(self._joint_marker(token))
 
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
         """Add rows to a table that has no key."""
@@ -146,7 +152,7 @@ class Store:
         """Whole tables and the net changes on top of them, oldest first."""
         writes, plain = _visible(self._writes(table)), f"{self.root}/{table.name}.parquet"
         if writes and writes[0].first == 0:
-            layers = [only(self._scan(table, [writes.pop(0)]))]
+            layers = [self._scan(table, [writes.pop(0)], only)]
         elif self._base:
             layers = self._base._layers(table, only)
         elif self._folders.exists(plain):
@@ -158,11 +164,19 @@ class Store:
     def _net_changes(self, table: Table, changes: list[_Write], only: Restriction) -> DataFrame:
         """All appended rows, or for each key the rows of its newest upsert."""
         if not table.key or len(changes) == 1:
-            return only(self._scan(table, changes))
+            return self._scan(table, changes, only)
         age = F.expr(f"rank() OVER (PARTITION BY {', '.join(table.key)} ORDER BY _write DESC)")
-        upserts = only(self._scan(table, changes, "_write int"))
+        upserts = self._scan(table, changes, only, "_write int")
         return upserts.withColumn("_age", age).where("_age = 1").drop("_write", "_age")
 
+    def _replace(self, table: Table, rows: DataFrame, label: str | None, token: str | None = None) -> None:
+        rows, buckets = _conform(table, rows), buckets_for(rows) if table.bucketed else 1
+        if table.order and buckets == 1:
+            # The source partition comes last in the range key, so that even wholly equal rows can be split.
+            rows = rows.withColumn("_source", F.spark_partition_id())
+            rows = rows.repartitionByRange(*_order(table), "_source").drop("_source")
+        self._publish(table, rows, buckets, _Write.new(self.version(table) + 1, 0, label, token))
+
     def _change(self, table: Table, rows: DataFrame, label: str | None) -> None:
         if self.has(table, label):
             return
@@ -170,25 +184,38 @@ class Store:
         number, span = visible[-1].last + 1 if visible else 1, 1
         while number % (span * _FOLD) == 0:
             span *= _FOLD
-        rows, first = _conform(table, rows), number
+        rows, first, buckets = _conform(table, rows), number, 1
         if absorbed := [write for write in visible if write.first > number - span]:
-            rows, first = _overlay(table, self._net_changes(table, absorbed, _all_rows), rows), absorbed[0].first
-        self._publish(table, rows.withColumn("_write", F.lit(number)) if table.key else rows, first, number, label)
-
-    def _publish(self, table: Table, rows: DataFrame, first: int, last: int, label: str | None) -> None:
-        folder = f"{last:09d}-{first:09d}-{'none' if label is None else _digest(label)}-{uuid.uuid4().hex[:12]}"
-        if table.order:
-            rows = rows.sortWithinPartitions(*_order(table))
-        rows.write.format(table.format).save(self._data(table, folder))
-        self._folders.touch(self._marker(table, folder))
-        self._own_writes.setdefault(table, set()).add(_Write.named(folder))
+            older = self._net_changes(table, absorbed, _all_rows)
+            rows, first = _overlay(table, older, rows), absorbed[0].first
+            buckets = buckets_for(older) if table.bucketed else 1
+        rows = rows.withColumn("_write", F.lit(number)) if table.key else rows
+        self._publish(table, rows, buckets, _Write.new(number, first, label))
+
+    def _publish(self, table: Table, rows: DataFrame, buckets: int, write: _Write) -> None:
+        folder = self._data(table, write.folder)
+        if table.bucketed:
+            write_buckets(rows, folder, table.order, buckets, format=table.format)
+        else:
+            (rows.sortWithinPartitions(*_order(table)) if table.order else rows).write.save(folder, table.format)
+        self._folders.touch(self._marker(table, write.folder))
+        self._own_writes.setdefault(table, set()).add(write)
 
     def _writes(self, table: Table) -> list[_Write]:
-        return sorted(map(_Write.named, self._folders.names_in(self._marker(table, ""))))
+        def is_complete(folder: str) -> bool:
+            token = folder.rpartition("-")[2]
+            return not token.startswith(_JOINT) or self._folders.exists(self._joint_marker(token))
+
+        return sorted(map(_Write.named, filter(is_complete, self._folders.names_in(self._marker(table, "")))))
 
-    def _scan(self, table: Table, writes: list[_Write], *more_columns: str) -> DataFrame:
-        paths = [literal_glob(self._data(table, write.folder)) for write in writes]
-        return self.spark.read.load(paths, format=table.format, schema=", ".join([table.schema, *more_columns]))
+    def _scan(self, table: Table, writes: list[_Write], only: Restriction = _all_rows, *more_columns: str) -> DataFrame:
+        parts = [self._data(table, write.folder) for write in writes]
+        if table.bucketed and isinstance(only, Lookup) and only.column == table.order[0]:
+            parts = [part for folder in parts for part in only.among(parts_of(self.spark, folder))]
+        return only(read_parts(self.spark, parts, ", ".join([table.schema, *more_columns]), format=table.format))
+
+    def _joint_marker(self, token: str) -> str:
+        return f"{self.root}/_published/{token}"
 
     def _data(self, table: Table, folder: str) -> str:
         return f"{self.root}/{table.name}/{folder}"
@@ -197,19 +224,6 @@ class Store:
         return f"{self.root}/{table.name}/_published/{folder}"
 
 
-def id_filter(ids: DataFrame) -> Restriction:
-    """Keeps the rows with one of the ids: by a pushed filter if they are few, else by a join.
-
-    ``ids`` has one integer column without nulls, named as in the rows.
-    """
-    (column,) = ids.columns
-    few = ids.take(_PUSHED_IDS + 1)
-    if len(few) > _PUSHED_IDS:
-        return lambda rows: rows.join(ids, column, "left_semi").select(rows.columns)
-    listed = ", ".join(f"{int(row[0])}L" for row in few) or "NULL"
-    return lambda rows: rows.where(f"`{column}` IN ({listed})")
-
-
 def _visible(writes: list[_Write]) -> list[_Write]:
     """The writes that no later one has replaced or absorbed, oldest first."""
     visible: list[_Write] = []

@@ -11,8 +11,9 @@ class Table:
 
     An upsert replaces all rows that share a ``key`` with the new ones; tables without a key are appended to.
     Files are sorted by ``order`` (a leading minus means descending), so that a lookup by its first column
-    skips nearly all of them by their statistics. Reading a ``required`` table that does not exist is an error; any
-    other starts out empty.
+    skips nearly all of them by their statistics. A ``bucketed`` table is cut by a hash of that column, so that a lookup
+    does not even open the others. Reading a ``required`` table that does not exist is an error; any other starts out
+    empty.
     """
 
     name: str
@@ -21,6 +22,7 @@ class Table:
     order: tuple[str, ...] = ()
     format: str = "parquet"
     required: bool = False
+    bucketed: bool = False
 
     @property
     def fields(self) -> StructType:
@@ -51,8 +53,10 @@ PRODUCTS = Table(
     order=("product_id", "row_id"),
     required=True,
 )
-RATINGS = Table("ratings", _RATING, order=("user_id", "product_id", "ts"), required=True)
-RATINGS_BY_PRODUCT = Table("ratings_by_product", _RATING, order=("product_id", "user_id", "ts"), required=True)
+RATINGS = Table("ratings", _RATING, order=("user_id", "product_id", "ts"), required=True, bucketed=True)
+RATINGS_BY_PRODUCT = Table(
+    "ratings_by_product", _RATING, order=("product_id", "user_id", "ts"), required=True, bucketed=True
+)
 CURRENT_SCORES = Table("current_scores", f"{_RATING}, event_id bigint", key=("user_id", "product_id"))
 
 # Outcomes of deliveries.
@@ -90,7 +94,7 @@ CONTENT_VECTORS = Table("content_vectors", "row_id bigint, product_id bigint, fe
 # Recommendation lists.
 USER_RECS = Table("user_recs", _USER_LIST)
 NEIGHBOUR_LISTS = Table("neighbour_lists", _PRODUCT_LIST, required=True)
-SORTED_NEIGHBOURS = Table("sorted_neighbours", f"{_PRODUCT_LIST}, entries_before int")
+SORTED_NEIGHBOURS = Table("sorted_neighbours", _PRODUCT_LIST)
 CONTENT_RECS = Table("content_recs", _PRODUCT_LIST)
 STREAM_RECS = Table("stream_recs", _USER_LIST, key=_USER, order=_USER)
 SERVED_LISTS = Table("served_lists", _SERVED_LIST, required=True)
@@ -108,14 +112,26 @@ RATING_MESSAGES = Table("rating_messages", "message_id bigint, arrived_at timest
 RATING_EVENTS = Table("rating_events", f"event_id bigint, {_RATING}, arrived_at timestamp", required=True)
 
 # What the live recommender knows about users.
-RECENT_LISTS = Table("recent_lists", "list_key string, entries array<string>", required=True)
-RECENT_RATINGS = Table("recent_ratings", f"event_id bigint, {_RATING}, recency int", key=_USER, order=_USER)
-RATED_PRODUCTS = Table("rated_products", "user_id bigint, product_id bigint", order=("user_id", "product_id"))
+RECENT_LISTS = Table(
+    "recent_lists",
+    "list_key string, entries array<string>",
+    key=("list_key",),
+    order=("list_key",),
+    required=True,
+    bucketed=True,
+)
+RECENT_RATINGS = Table(
+    "recent_ratings", f"event_id bigint, {_RATING}, recency int", key=_USER, order=_USER, bucketed=True
+)
+RATED_PRODUCTS = Table(
+    "rated_products", "user_id bigint, product_id bigint", order=("user_id", "product_id"), bucketed=True
+)
 LAST_MESSAGES = Table(
     "last_messages",
     "user_id bigint, product_id bigint, arrived_at timestamp, message_id bigint",
     key=_USER,
     order=_USER,
+    bucketed=True,
 )
 
 # Outputs of the other streams.

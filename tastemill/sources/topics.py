@@ -68,10 +68,13 @@ class KafkaTopic:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka records as ``(message_id, arrived_at, body)``. Without an id header, offset and partition make one."""
+    """Kafka records as ``(message_id, arrived_at, body)``. Without an id header, offset and partition make one.
+
+    Ids from headers are odd and the others even, so that a topic with both kinds never has two messages under one id.
+    """
     sent_id = f"try_cast(string(get(filter(headers, header -> header.key = '{_ID_HEADER}'), 0).value) AS bigint)"
     return records.selectExpr(
-        f"coalesce({sent_id}, shiftleft(`offset`, {_PARTITION_BITS}) + `partition`) AS message_id",
+        f"coalesce(2 * {sent_id} + 1, 2 * (shiftleft(`offset`, {_PARTITION_BITS}) + `partition`)) AS message_id",
         "`timestamp` AS arrived_at",
         "make_valid_utf8(string(value)) AS body",
     )

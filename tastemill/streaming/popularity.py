@@ -12,8 +12,9 @@ from tastemill.operators.ranking import most_rated_first, top_k
 from tastemill.operators.totals import rating_totals, summed, with_average
 from tastemill.sources import tables
 from tastemill.sources.formats import accepted, parse_messages
+from tastemill.sources.lookups import Lookup
 from tastemill.sources.merges import added_to_stored
-from tastemill.sources.store import Store, id_filter
+from tastemill.sources.store import Store
 from tastemill.sources.topics import recording
 from tastemill.streaming.runner import CATCH_UP, for_each_batch
 
@@ -55,7 +56,7 @@ def start_hot_products(
 
     def rechart(changed: DataFrame, label: str) -> None:
         # Counts only rise, so a window's new chart lies within its old chart and its changed counts.
-        old = store.read(tables.HOT_PRODUCTS, id_filter(changed.select("window_start").distinct())).drop("rank")
+        old = store.read(tables.HOT_PRODUCTS, Lookup(changed.select("window_start").distinct())).drop("rank")
         merged = old.unionByName(changed).groupBy("window_start", "product_id")
         merged = merged.agg(F.max("rating_count").alias("rating_count"))
         store.upsert(tables.HOT_PRODUCTS, top_k(merged, ["window_start"], most_rated_first(), k), label)

@@ -1,7 +1,8 @@
 """The real-time recommender: whenever a user rates, their list in ``stream_recs`` is replaced.
 
 Only a user's last list can ever be seen, so a batch scores each of its users once, for their newest rating so far.
-That also makes the lists independent of batch boundaries, lateness and restarts.
+That also makes the lists independent of batch boundaries, lateness and restarts. Histories, rated products and
+neighbours are fetched by key, so a batch costs about the same however large those tables are.
 """
 
 from collections.abc import Callable
@@ -16,19 +17,24 @@ from tastemill.operators.ranking import flatten, newest, ordered_list
 from tastemill.operators.realtime import Similarities, StoredSimilarities, VectorSimilarities, prioritize
 from tastemill.sources import tables
 from tastemill.sources.formats import accepted, parse_messages, parse_recent_entries, recent_list_key
+from tastemill.sources.lookups import Lookup
 from tastemill.sources.scratch import materialize, new_folder
-from tastemill.sources.store import Store, id_filter
+from tastemill.sources.store import Store
 from tastemill.sources.topics import FileTopic, Topic, message_events, recording
 from tastemill.streaming.relay import start_relay
 from tastemill.streaming.runner import CATCH_UP, for_each_batch
 from tastemill.streaming.user_state import seed_rated_products, update_user_state
 
+# Gets each batch's new lists ``(user_id, recs)``, and the same ones again if the batch is replayed after a stop.
+Publisher = Callable[[DataFrame], None]
+
 
 def start_recommender(
     events: DataFrame,
     store: Store,
     interval: str | None = TRIGGER_INTERVAL,
     similarities: Similarities | Callable[[], Similarities] | None = None,
+    publish: Publisher | None = None,
 ) -> StreamingQuery:
     """Keep users' lists current, along with their recent ratings and rated products, from a stream of events.
 
@@ -40,13 +46,13 @@ def start_recommender(
     def recommend(batch: DataFrame, label: str) -> None:
         recent, rated = update_user_state(store, batch, label)
         current = similarities() if callable(similarities) else similarities
-        store.upsert(tables.STREAM_RECS, user_lists(recent.where("recency = 1"), recent, rated, current), label)
+        _replace_lists(store, user_lists(recent.where("recency = 1"), recent, rated, current), label, publish)
 
     return for_each_batch(events.where(is_complete()), store, "recommender", recommend, interval)
 
 
 def start_stored_history_recommender(
-    messages: DataFrame, store: Store, interval: str | None = TRIGGER_INTERVAL
+    messages: DataFrame, store: Store, interval: str | None = TRIGGER_INTERVAL, publish: Publisher | None = None
 ) -> StreamingQuery:
     """Keep users' lists current from rating messages, where another system maintains ``recent_lists`` and ``ratings``.
 
@@ -55,16 +61,16 @@ def start_stored_history_recommender(
     similarities = StoredSimilarities(store.read(tables.NEIGHBOUR_LISTS))
 
     def recommend(batch: DataFrame, label: str) -> None:
-        their_rows = id_filter(batch.select("user_id").distinct())
+        their_rows = Lookup(batch.select("user_id").distinct())
         known = store.read(tables.LAST_MESSAGES, their_rows)
         last = materialize(newest(known.union(batch.select(known.columns)), ["user_id"], ["arrived_at", "message_id"]))
         store.upsert(tables.LAST_MESSAGES, last, label)
 
         keys = last.select(recent_list_key(F.col("user_id")).alias("list_key"))
-        lists = store.read(tables.RECENT_LISTS).join(keys, "list_key", "left_semi")
+        lists = store.read(tables.RECENT_LISTS, Lookup(keys))
         recent = materialize(parse_recent_entries(lists.withColumn("entries", F.slice("entries", 1, HISTORY_SIZE))))
         rated = rated_pairs(store.read(tables.RATINGS, their_rows)).distinct()
-        store.upsert(tables.STREAM_RECS, user_lists(last, recent, rated, similarities), label)
+        _replace_lists(store, user_lists(last, recent, rated, similarities), label, publish)
 
     return for_each_batch(accepted(parse_messages(messages)), store, "stored_history_recommender", recommend, interval)
 
@@ -86,13 +92,20 @@ def user_lists(latest: DataFrame, recent: DataFrame, rated: DataFrame, similarit
     history = F.expr("collect_list(struct(product_id, score)) AS history")
     histories = recent.groupBy(F.col("user_id").alias("moment")).agg(history)
     always_rated = rated.selectExpr("user_id", "product_id", "bigint(NULL) AS since")
-    candidates = materialize(similarities.candidates(triggers, always_rated))
-    involved = recent.select("product_id").union(candidates.select("candidate_id"))
-    ranked = prioritize(candidates, histories, similarities, involved).withColumnRenamed("priority", "score")
+    candidates = materialize(similarities.near(triggers.select("product_id")).candidates(triggers, always_rated))
+    around_candidates = similarities.near(candidates.selectExpr("candidate_id AS product_id"), recent.select("product_id"))
+    ranked = prioritize(candidates, histories, around_candidates).withColumnRenamed("priority", "score")
     lists = ranked.groupBy("moment").agg(ordered_list("rank", "product_id", "score").alias("recs"))
     return triggers.join(lists, "moment", "left").selectExpr("user_id", "coalesce(recs, array()) AS recs")
 
 
+def _replace_lists(store: Store, lists: DataFrame, label: str, publish: Publisher | None) -> None:
+    lists = materialize(lists) if publish else lists
+    store.upsert(tables.STREAM_RECS, lists, label)
+    if publish:
+        publish(lists)
+
+
 def current_recommendations(store: Store) -> DataFrame:
     """``stream_recs`` as ``(user_id, rank, product_id, priority)``. An empty list is one row of rank 0."""
     return flatten(store.read(tables.STREAM_RECS), keep_empty=True).withColumnRenamed("score", "priority")

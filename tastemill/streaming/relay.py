@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tastemill.defaults import TRIGGER_INTERVAL
 from tastemill.sources import tables
 from tastemill.sources.formats import RATING_COLUMNS, accepted, log_payload, parse_messages, rejected
+from tastemill.sources.lookups import Lookup
 from tastemill.sources.scratch import new_folder
-from tastemill.sources.store import Store, id_filter
+from tastemill.sources.store import Store
 from tastemill.sources.topics import FileTopic, Topic, recording
 from tastemill.streaming.runner import CATCH_UP, for_each_batch, start
 
@@ -45,7 +46,7 @@ def land_ratings(store: Store, table: tables.Table, ratings: DataFrame, label: s
     that cover the batch's times are consulted.
     """
     ratings = ratings.select(*RATING_COLUMNS)
-    same_times = store.read(table, id_filter(ratings.select("ts").distinct()))
+    same_times = store.read(table, Lookup(ratings.select("ts").distinct()))
     store.append(table, ratings.distinct().join(same_times, list(RATING_COLUMNS), "left_anti"), label)
 
 

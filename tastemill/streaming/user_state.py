@@ -12,8 +12,9 @@ from tastemill.defaults import TRIGGER_INTERVAL
 from tastemill.operators.cleaning import is_complete, rated_pairs
 from tastemill.operators.history import most_recent
 from tastemill.sources import tables
+from tastemill.sources.lookups import Lookup
 from tastemill.sources.scratch import materialize
-from tastemill.sources.store import Store, id_filter
+from tastemill.sources.store import Store
 from tastemill.sources.topics import recording
 from tastemill.streaming.runner import CATCH_UP, for_each_batch
 
@@ -30,11 +31,11 @@ def seed_rated_products(store: Store) -> None:
 
 def update_user_state(store: Store, events: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
     """Merge complete events into the state, and return their users' recent ratings and rated products."""
-    their_rows = id_filter(events.select("user_id").distinct())
+    their_rows = Lookup(events.select("user_id").distinct())
     known = store.read(tables.RECENT_RATINGS, their_rows).drop("recency")
     recent = materialize(most_recent(known.union(events.select(known.columns)).distinct()))
     store.upsert(tables.RECENT_RATINGS, recent, label)
-    rated, just_rated = store.read(tables.RATED_PRODUCTS, their_rows), rated_pairs(events).distinct()
+    rated, just_rated = materialize(store.read(tables.RATED_PRODUCTS, their_rows)), rated_pairs(events).distinct()
     store.append(tables.RATED_PRODUCTS, just_rated.join(rated, rated.columns, "left_anti"), label)
     return recent, rated.union(just_rated)
 

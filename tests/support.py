@@ -73,6 +73,19 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_through(rows: DataFrame, node: str, metric: str) -> int:
+    """Run the rows' plan, and add up one metric of its nodes whose names start with ``node``."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows = rows.select("*")
+        rows.collect()
+    total, nodes = 0, [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        plan = nodes.pop()
+        total += plan.metrics().apply(metric).value() if plan.nodeName().startswith(node) else 0
+        nodes += [plan.children().apply(place) for place in range(plan.children().size())]
+    return total
+
+
 def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 

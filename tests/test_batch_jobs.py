@@ -136,6 +136,7 @@ def test_a_catalogue_merge_can_be_stopped_and_repeated(spark, small_shop_dir):
     assert tuples(store.read(tables.PRODUCTS)) == merged != before
     assert len({row[0] for row in merged}) == len(merged)
     assert tuples(store.read(tables.CATALOG_CHANGES).select("outcome").distinct()) == [("unchanged",)]
+    assert store.read(tables.REJECTED_LINES).count() == store.read(tables.REJECTED_LINES).distinct().count() > 0
 
 
 def test_appended_ratings_reach_both_copies_once(store, files, tmp_path):
@@ -145,8 +146,8 @@ def test_appended_ratings_reach_both_copies_once(store, files, tmp_path):
     with stop_before_write(3), pytest.raises(Stopped):
         deliveries.append_ratings(store, delivery, "monday")
     deliveries.append_ratings(store, delivery, "monday")
-    assert store.read(tables.REJECTED_LINES).where("body = 'nonsense'").count() == 1
     deliveries.append_ratings(store, delivery)
+    assert store.read(tables.REJECTED_LINES).where("body = 'nonsense'").count() == 1
     assert store.read(tables.RATINGS).count() == 5
     assert tuples(store.read(tables.RATINGS)) == tuples(store.read(tables.RATINGS_BY_PRODUCT))
 

@@ -114,13 +114,15 @@ def test_text_lines_are_numbered_across_files_and_splits(spark, tmp_path):
         assert tuples(read_lines(spark, tmp_path)) == list(enumerate(lines, 1))
 
 
-def test_a_message_keeps_its_id_through_kafka_records(spark):
-    messages = small_table(spark, [(42, "7", "7|书")], "message_id bigint, message_key string, body string")
+def test_a_resent_message_keeps_its_id_through_kafka_records_and_no_other_gets_it(spark):
+    messages = small_table(spark, [(2 * 65536 + 3, "7", "7|书")], "message_id bigint, message_key string, body string")
     sent = to_kafka_records(messages)
     delivered = sent.withColumns(
         {"value": F.encode("value", "UTF-8"), "partition": F.lit(3), "offset": F.lit(2).cast("bigint")}
     ).withColumn("timestamp", F.lit(datetime(2024, 1, 1)))
     foreign = delivered.withColumn("headers", F.lit(None).cast(delivered.schema["headers"].dataType))
     assert sent.first().key == "7"
-    received = from_kafka_records(delivered.union(foreign)).drop("arrived_at")
-    assert tuples(received) == [(42, "7|书"), (2 * 65536 + 3, "7|书")]
+    resent = delivered.withColumn("offset", F.lit(9).cast("bigint"))
+    first, again, other = (from_kafka_records(records).first() for records in (delivered, resent, foreign))
+    assert first.message_id == again.message_id != other.message_id
+    assert first.body == other.body == "7|书"

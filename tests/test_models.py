@@ -1,10 +1,12 @@
 """Training, tuning and refreshing, checked against brute force and by held-out accuracy."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from tastemill.defaults import TUNING_RANKS, TUNING_REGS
+from tastemill.defaults import SEED, TUNING_RANKS, TUNING_REGS
 from tastemill.operators import als
 from tastemill.operators.least_squares import LeastSquares, unpacked
 from tastemill.operators.ridge import Setting, Stack
@@ -30,7 +32,7 @@ def assert_list_follows(ids, scores, expected):
 def test_saved_model_is_a_least_squares_fit(spark, any_shop_dir):
     rows, ratings = frame(training.als_train_model(spark, any_shop_dir)), brute_force.scored_ratings(any_shop_dir)
     users, products = vectors_of(rows, "user"), vectors_of(rows, "product")
-    assert_same_vectors(users, ridge(ratings, "user_id", products, 0.1), 1e-3)
+    assert_same_vectors(products, ridge(ratings, "product_id", users, 0.1), 1e-9)
     for kind, part in rows.groupby("kind"):
         assert dict(zip(part.id, part.rating_count)) == ratings[f"{kind}_id"].value_counts().to_dict()
     assert rmse(ratings.score - predictions(ratings, users, products)) < 0.85 * ratings.score.std()
@@ -54,18 +56,28 @@ def test_an_exported_model_serves_lists_without_training_again(spark, small_shop
     assert tuples(store.read(tables.USER_RECS)) == from_training != []
 
 
-def test_fit_with_an_id_too_busy_for_one_task(spark, shop_dir):
-    model = als.fit(Store(spark, shop_dir).read(tables.RATINGS), ratings_per_task=1000)
-    users, products = (dict(frame(side).itertuples(index=False)) for side in (model.users, model.products))
-    ratings = brute_force.scored_ratings(shop_dir)
-    assert_same_vectors(products, ridge(ratings, "product_id", users, 0.1), 1e-9)
-    assert rmse(ratings.score - predictions(ratings, users, products)) < 0.85 * ratings.score.std()
+def test_the_model_is_the_same_when_busy_ids_are_split_over_tasks(spark, shop_dir):
+    whole, split = (als.fit(Store(spark, shop_dir).read(tables.RATINGS), block_rows=rows) for rows in (None, 1000))
+    users, products = dict(split.users.collect()), dict(split.products.collect())
+    assert_same_vectors(users, dict(whole.users.collect()), 1e-6)
+    assert_same_vectors(products, dict(whole.products.collect()), 1e-6)
+    assert_same_vectors(products, ridge(brute_force.scored_ratings(shop_dir), "product_id", users, 0.1), 1e-9)
+
+
+@pytest.mark.parametrize(("score", "block_rows"), [(9e18, None), (1e200, None), (-1e200, 8)])
+def test_fit_survives_a_wild_score(spark, score, block_rows):
+    rows = [(user, product, 3.0, 0) for user in range(6) for product in range(4)] + [(1, 1, score, 0)]
+    model = als.fit(spark.createDataFrame(rows, tables.RATINGS.schema), block_rows=block_rows)
+    assert np.isfinite([vector for _, vector in model.users.union(model.products).collect()]).sum() == 10 * 3
 
 
-def test_fit_survives_a_wild_score(spark):
-    rows = [(user, product, 3.0, 0) for user in range(6) for product in range(4)] + [(1, 1, 9e18, 0)]
-    model = als.fit(spark.createDataFrame(rows, tables.RATINGS.schema))
-    assert np.isfinite([vector for _, vector in model.users.collect()]).sum() == 6 * 3
+def test_a_fit_that_overflows_leaves_the_saved_model_alone(spark, store):
+    store.replace(tables.RATINGS, spark.createDataFrame([(1, 1, 3.0, 0)], tables.RATINGS.schema))
+    training.train_model(store, iterations=1)
+    store.append(tables.RATINGS, spark.createDataFrame([(1, 1, 1.7e308, 0)] * 2, tables.RATINGS.schema))
+    with pytest.raises(Exception, match="The fit overflowed"):
+        training.train_model(store, iterations=1)
+    assert store.version(tables.SAVED_MODEL) == 1
 
 
 @pytest.mark.parametrize("block_rows", [None, 40, 8])
@@ -112,13 +124,16 @@ def test_warm_start_equals_brute_force(spark, any_shop_dir):
         assert_same_vectors(by_dimension(rows[rows.kind == kind], "id"), expected, 1e-9)
 
 
-@pytest.mark.parametrize("finished_writes", [2, 5])
-def test_warm_start_goes_on_after_a_stop(spark, small_shop_dir, finished_writes):
+@pytest.mark.parametrize(("finished_writes", "solves_left", "block_rows"), [(2, 6, 200), (5, 2, None), (6, 2, None)])
+def test_warm_start_goes_on_after_a_stop(spark, small_shop_dir, finished_writes, solves_left, block_rows):
     store = Store.over(spark, small_shop_dir)
     with stop_before_write(finished_writes + 1), pytest.raises(Stopped):
-        refresh.warm_start(store, run_id="night")
-    refresh.warm_start(store, run_id="night")
-    refresh.warm_start(store, run_id="night")
+        refresh.warm_start(store, run_id="night", block_rows=block_rows)
+    assert store.version(tables.USER_FACTORS) == store.version(tables.PRODUCT_FACTORS) == 0
+    with patch.object(LeastSquares, "solve", autospec=True, side_effect=LeastSquares.solve) as solve:
+        refresh.warm_start(store, run_id="night", block_rows=block_rows)
+        refresh.warm_start(store, run_id="night", block_rows=block_rows)
+    assert solve.call_count == solves_left
     assert store.version(tables.REFRESHED_PRODUCT_FACTORS) == 4
     for table, expected in zip((tables.USER_FACTORS, tables.PRODUCT_FACTORS), warm_started(small_shop_dir)):
         assert_same_vectors(dict(store.read(table).collect()), expected, 1e-9)
@@ -155,6 +170,25 @@ def test_split_ignores_order_and_partitioning(spark, small_shop_dir):
     assert tuples(tuning.split_ratings(ratings)) == tuples(tuning.split_ratings(ratings.repartition(5, "score")))
 
 
+def test_copies_of_one_rating_are_split_like_any_other_rows(spark):
+    copies = spark.range(250_000).selectExpr("1L AS user_id", "2L AS product_id", "4D AS score", "bigint(NULL) AS ts")
+    sizes = dict(tuning.split_ratings(copies).groupBy("split").count().collect())
+    assert sum(sizes.values()) == 250_000 and abs(sizes["train"] - 200_000) < 1500
+
+
+def test_an_error_of_the_grid_equals_that_of_a_plain_fit(spark, small_shop_dir):
+    split = tuning.train_test_split(spark, small_shop_dir)
+    train, test = (frame(split.where(split["split"] == side)) for side in ("train", "test"))
+    products = dict(frame(als.starting_vectors(split, Stack((Setting(5, 0.1),)), SEED)).itertuples(index=False))
+    for _ in range(5):
+        users = ridge(train, "user_id", products, 0.1)
+        products = ridge(train, "product_id", users, 0.1)
+    test = test[test.user_id.isin(users) & test.product_id.isin(products)]
+    grid = tuning.search_grid(Store.over(spark, small_shop_dir), [2, 5], [1.0, 0.1])
+    expected = rmse(test.score - predictions(test, users, products))
+    assert grid.where("model_rank = 5 AND reg = 0.1").first().rmse == pytest.approx(expected, abs=1e-4)
+
+
 def test_grid_search_finds_a_setting_that_beats_the_mean(spark, shop_dir):
     rows, split = frame(tuning.als_grid_search(spark, shop_dir)), frame(tuning.train_test_split(spark, shop_dir))
     train, test = split[split.split == "train"], split[split.split == "test"]

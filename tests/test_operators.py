@@ -2,6 +2,7 @@
 
 import random
 from math import log10
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tastemill.operators.history import timeline, with_history
 from tastemill.operators.positions import with_position
 from tastemill.operators.ranking import top_k
 from tastemill.operators.realtime import StoredSimilarities
+from tastemill.operators.search import matching
 from tastemill.operators.whole_history import best_by_whole_history
 from tastemill.plans import charts, neighbours, neighbours_sql, replay
 from tastemill.sources import tables
@@ -90,7 +92,7 @@ def test_priorities_of_a_worked_example(spark):
 @pytest.mark.parametrize("basket_size", [4, 30])
 def test_co_rated_products_with_more_busy_accounts_than_bits(spark, small_shop_dir, basket_size):
     pairs = rated_pairs(Store(spark, small_shop_dir).read(tables.RATINGS))
-    found = co_rated_neighbours(pairs, 20, 2, basket_size)
+    found = co_rated_neighbours(pairs, 20, 2, basket_size, mask_bits=70)
     assert assert_matches_sql(found, neighbours_sql.CO_RATED_NEIGHBOURS, small_shop_dir)
 
 
@@ -102,6 +104,23 @@ def test_co_rated_products_that_share_only_the_busiest_accounts(spark, tmp_path)
     assert assert_matches_sql(neighbours.co_rated_products(spark, shop), neighbours_sql.CO_RATED_NEIGHBOURS, shop)
 
 
+def test_co_rated_products_when_a_hundred_accounts_each_rate_a_third_of_the_catalogue(spark, tmp_path):
+    draw = random.Random(0)
+    ratings = [(user, product, 3.0, 0) for user in range(100) for product in draw.sample(range(900), 300)]
+    shop = write_shop(tmp_path, {tables.RATINGS: ratings})
+    arrange, loads = matching._Tiles.arrange, []
+
+    def measured(tiles, items, visits):
+        rows = arrange(tiles, items, visits)
+        loads.append([size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()])
+        return rows
+
+    with patch.object(matching._Tiles, "arrange", measured):
+        found = co_rated_neighbours(rated_pairs(Store(spark, shop).read(tables.RATINGS)), 20, 2, block_rows=150)
+    assert assert_matches_sql(found, neighbours_sql.CO_RATED_NEIGHBOURS, shop) == 900 * 20
+    assert loads and all(len(tasks) >= 8 and max(tasks) < 1.5 * min(tasks) for tasks in loads)
+
+
 def test_long_chains_contract_to_their_components(spark):
     links = spark.range(3000).where("id % 1000 > 0").selectExpr("id AS product_id", "id - 1 AS similar_id")
     components = graph.connected_components(spark.range(3001).toDF("product_id"), links)
@@ -116,11 +135,11 @@ def test_a_long_strong_path_beats_a_short_weak_one(spark):
     assert paths[10, 1] == pytest.approx(0.99**2)
 
 
-def test_sorted_lists_that_continue_in_further_rows(spark, odd_shop_dir):
+def test_sorted_lists_have_one_row_per_product(spark, odd_shop_dir):
     store = Store.over(spark, odd_shop_dir)
-    neighbours.write_sorted_neighbours(store, row_entries=4)
+    neighbours.write_sorted_neighbours(store)
     lists = store.read(tables.SORTED_NEIGHBOURS)
-    assert lists.agg(F.max(F.size("recs"))).first()[0] == 4
+    assert lists.count() == lists.select("product_id").distinct().count()
     assert_matches_sql(neighbours.sorted_pairs(lists), neighbours_sql.SORTED_PAIRS, odd_shop_dir)
 
 

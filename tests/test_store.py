@@ -6,8 +6,9 @@ import pytest
 
 from tastemill.sources import tables
 from tastemill.sources.external import Endpoint
+from tastemill.sources.lookups import Lookup
 from tastemill.sources.scratch import materialize, scratch_scope, shared_folder, small_table
-from tastemill.sources.store import MissingTableError, Store, id_filter
+from tastemill.sources.store import MissingTableError, Store
 from tastemill.sources.tables import Table
 from tests.shops import write_table
 from tests.support import Stopped, plan_of, stop_before_write, tuples
@@ -99,7 +100,7 @@ def test_a_store_over_a_folder_never_writes_there(spark, tmp_path, rows):
 def test_lookups_by_few_and_by_many_ids(spark, store, count):
     store.replace(KEYED, spark.range(2000).selectExpr("id", "0 AS value"))
     store.upsert(KEYED, spark.range(2).selectExpr("id", "1 AS value"))
-    found = store.read(KEYED, id_filter(spark.range(count)))
+    found = store.read(KEYED, Lookup(spark.range(count)))
     assert tuples(found) == [(n, int(n < 2)) for n in range(count)]
     assert ("In(id, [0,1,2])" in plan_of(found)) == (count == 3)
 
