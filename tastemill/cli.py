@@ -12,11 +12,13 @@ from tastemill.defaults import STORED_MODEL_RANK, TRIGGER_INTERVAL
 from tastemill.operators.realtime import VectorSimilarities
 from tastemill.plans import (
     archives,
+    comparison,
     content,
     deliveries,
     loading,
     model_lists,
     neighbours,
+    publishing,
     rebuild,
     refresh,
     reports,
@@ -30,7 +32,7 @@ from tastemill.sources import tables
 from tastemill.sources.external import Endpoint
 from tastemill.sources.store import Store
 from tastemill.sources.topics import FileTopic, KafkaTopic, Topic, message_events
-from tastemill.streaming import monitors, popularity, recommender, relay, retraining, user_state
+from tastemill.streaming import monitors, popularity, recommender, relay, retraining, storefront, user_state
 from tastemill.streaming.runner import CATCH_UP
 
 
@@ -107,6 +109,9 @@ COMMANDS: dict[str, Callable] = {
     "recent-lists": archives.write_recent_lists,
     "apply-lists": serving.apply_list_writes,
     "storefront": serving.export_lists,
+    "compare": comparison.compare,
+    "publish": publishing.publish_tables,
+    "publish-lists": storefront.start_list_publisher,
     "relay": relay.start_relay,
     "land-ratings": relay.start_rating_store,
     "user-state": user_state.start_user_state,
@@ -152,6 +157,7 @@ _ARGUMENTS = {
     "run_id": {"help": "rerun with the same id to go on after a stop"},
     "kind": {"choices": ["user", "product"]},
     "table": {"choices": tables.BY_NAME, "metavar": "table"},
+    "table_names": {"choices": tables.BY_NAME, "nargs": "+", "metavar": "table_names"},
     "name": {"choices": ready_made_queries(), "metavar": "name"},
 }
 

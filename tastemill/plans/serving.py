@@ -33,13 +33,18 @@ def apply_list_writes(store: Store, writes: DataFrame) -> None:
     upsert_newer(store, tables.CURRENT_LISTS, list_writes(writes), _WRITE_ORDER)
 
 
+def standing_lists(served_lists: DataFrame) -> DataFrame:
+    """Each user's newest write in a log of list writes."""
+    return newest(list_writes(served_lists), ["user_id"], _WRITE_ORDER)
+
+
 def export_lists(store: Store) -> None:
     """Replace ``storefront_lists``: a JSON line per user with their newest list, in order, with product details.
 
     Repeats, products that the catalogue lacks and products that the user has rated are left out.
     """
     ratings = store.read(tables.RATINGS)
-    current = newest(list_writes(store.read(tables.SERVED_LISTS)), ["user_id"], _WRITE_ORDER)
+    current = standing_lists(store.read(tables.SERVED_LISTS))
     details = current_catalog(store.read(tables.PRODUCTS)).join(product_statistics(ratings), "product_id", "left")
     unrated = shown_products(current).join(rated_pairs(ratings).distinct(), ["user_id", "product_id"], "left_anti")
     entries = ordered_list("place", "product_id", "product_name", "image_url", "avg_score").alias("products")

@@ -1,10 +1,20 @@
 """Other Spark data sources, such as MongoDB, JDBC, ORC or JSON, that tables are imported from and exported to."""
 
-from collections.abc import Mapping
+import uuid
+from collections import deque
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill.sources.folders import Folders
+from tastemill.sources.lookups import Lookup, buckets_for, buckets_in, parts_of, read_parts, write_buckets
+from tastemill.sources.tables import Table
+
+# The option by which a connector is told its table, where that is not "table".
+_TABLE_OPTIONS = {"jdbc": "dbtable", "mongodb": "collection"}
+
 
 @dataclass(frozen=True)
 class Endpoint:
@@ -25,3 +35,106 @@ class Endpoint:
         Connectors that match on a key turn this into an upsert, as MongoDB's does with ``idFieldList``.
         """
         rows.withColumnsRenamed(dict(self.names)).write.save(format=self.format, mode="append", **self.options)
+
+
+class ExternalStore(Protocol):
+    """Named tables that the shop reads. Each has one writer at a time."""
+
+    def read(self, table: Table) -> DataFrame:
+        """The table as its readers see it now."""
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, even if there are none."""
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Replace the rows of every key in ``rows``, which may be read more than once. The key is one column."""
+
+
+def external_store(spark: SparkSession, source_format: str, options: Mapping[str, str] | Sequence = ()) -> ExternalStore:
+    """Files of that format under the option ``path``, or without a path the tables of a database connector."""
+    options = dict(options)
+    paths = [options.pop(name) for name in list(options) if name.lower() == "path"]
+    return FileTables(spark, paths[0], source_format, options) if paths else ConnectorTables(spark, source_format, options)
+
+
+@dataclass(frozen=True)
+class ConnectorTables:
+    """The tables of a database. Upserts need a connector that matches on a key, as MongoDB's does."""
+
+    spark: SparkSession
+    format: str
+    options: Mapping[str, str]
+
+    def read(self, table: Table) -> DataFrame:
+        return self.spark.read.load(**self._address(table)).select(table.columns)
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        rows.write.save(mode="overwrite", **self._address(table))
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        rows.write.save(mode="append", idFieldList=",".join(table.key), **self._address(table))
+
+    def _address(self, table: Table) -> dict[str, str]:
+        return {"format": self.format, _TABLE_OPTIONS.get(self.format, "table"): table.name, **self.options}
+
+
+class FileTables:
+    """Plain files. The last manifest in ``<root>/<table>/_manifests`` names, one per line, the folders of a table.
+
+    Those folders hold each row once, so a reader of the format takes them as they are. A change writes new folders and
+    then a new manifest: readers never see half of it, and a stopped change leaves the old table. An upsert rewrites
+    only the buckets of its keys. Folders that this object wrote go ``keep`` changes after they were superseded; those
+    of earlier runs are left to the operator.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, file_format: str, options: Mapping[str, str], keep: int = 256):
+        self._spark, self._root, self._keep = spark, str(root).rstrip("/"), keep
+        self._options, self._folders = {"format": file_format, **options}, Folders(spark, self._root)
+        self._own: set[str] = set()
+        self._superseded: deque[set[str]] = deque()
+
+    def parts(self, table: Table) -> list[str]:
+        """The folders that make up the table now."""
+        if not (version := self._version(table)):
+            return []
+        return [f"{self._home(table)}/{line}" for line in self._folders.read_text(self._manifest(table, version)).split()]
+
+    def read(self, table: Table) -> DataFrame:
+        return read_parts(self._spark, self.parts(table), table.schema, **self._options)
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        self._change(table, rows, buckets_for(rows) if table.key else 1, dropped=self.parts(table))
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        (key,), parts = table.key, self.parts(table)
+        touched = Lookup(rows.select(key)).among(parts)
+        others = read_parts(self._spark, touched, table.schema, **self._options).join(rows, key, "left_anti")
+        self._change(table, others.unionByName(rows), buckets_in(parts), dropped=touched)
+
+    def _change(self, table: Table, rows: DataFrame, buckets: int, dropped: list[str]) -> None:
+        version = self._version(table) + 1
+        folder = f"{self._home(table)}/{version:09d}-{uuid.uuid4().hex[:12]}"
+        if table.key:
+            write_buckets(rows.select(table.columns), folder, table.key, buckets, **self._options)
+        else:
+            rows.select(table.columns).write.save(folder, **self._options)
+        written, manifest = parts_of(self._spark, folder), self._manifest(table, version)
+        parts = sorted(set(self.parts(table)).difference(dropped).union(written))
+        self._folders.write_text(manifest, "".join(f"{part.removeprefix(self._home(table))[1:]}\n" for part in parts))
+
+        self._own.update(written, [manifest])
+        self._superseded.append(self._own.intersection([*dropped, self._manifest(table, version - 1)]))
+        if len(self._superseded) > self._keep:
+            for path in self._superseded.popleft():
+                self._folders.remove(path)
+                self._own.discard(path)
+
+    def _version(self, table: Table) -> int:
+        names = self._folders.names_in(f"{self._home(table)}/_manifests")
+        return max((int(name) for name in names if name.isdigit()), default=0)
+
+    def _manifest(self, table: Table, version: int) -> str:
+        return f"{self._home(table)}/_manifests/{version:09d}"
+
+    def _home(self, table: Table) -> str:
+        return f"{self._root}/{table.name}"

@@ -12,7 +12,8 @@ from tastemill.operators.realtime import StoredSimilarities, VectorSimilarities
 from tastemill.plans.model_lists import product_neighbours
 from tastemill.plans.shared_sql import rating_fields
 from tastemill.plans.training import load_model
-from tastemill.sources import tables
+from tastemill.sources import lookups, tables
+from tastemill.sources.external import external_store
 from tastemill.sources.store import Store
 from tastemill.sources.topics import FileTopic
 from tastemill.streaming import (
@@ -25,10 +26,13 @@ from tastemill.streaming import (
     relay,
     relay_sql,
     retraining,
+    storefront,
+    storefront_sql,
     user_state,
     user_state_sql,
 )
 from tastemill.streaming.runner import CATCH_UP
+from tests import brute_force
 from tests.shops import write_shop, write_table
 from tests.support import assert_matches_sql, sql_frame, stop_before_write, tuples
 
@@ -96,6 +100,18 @@ def test_recommender_from_stored_history(rough_ride, odd_shop_dir):
     assert_matches_sql(lists, recommender_sql.LISTS_FROM_STORED_HISTORY, odd_shop_dir)
 
 
+def test_published_lists(spark, rough_ride, odd_shop_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookups, "BUCKET_BYTES", 4000)
+    options = {"path": str(tmp_path / "shop")}
+
+    def start(messages, store, interval):
+        return storefront.start_list_publisher(messages, store, "json", options, interval)
+
+    rough_ride(start, tables.RATING_MESSAGES, failing_write=2)
+    entries = storefront.published_entries(external_store(spark, "json", options))
+    assert_matches_sql(entries, storefront_sql.PUBLISHED_LISTS, odd_shop_dir)
+
+
 def test_relay_and_recommender_together(spark, rough_ride, odd_shop_dir, tmp_path):
     topic = FileTopic(str(tmp_path / "topic"))
 
@@ -233,3 +249,16 @@ def test_the_running_recommender_switches_to_a_retrained_table(spark, small_shop
     assert after.keys() == expected.keys()
     for user, recs in expected.items():
         assert dict(after[user]) == pytest.approx(dict(recs), abs=1e-8)
+
+
+def test_the_refreshing_recommender_retrains_on_every_delivery_and_serves_every_user(spark, small_shop_dir, tmp_path):
+    store = Store.over(spark, small_shop_dir)
+    source = Deliveries(store, small_shop_dir, tables.RATING_EVENTS, tmp_path)
+    for part in range(PARTS):
+        source.deliver(part)
+        for query in retraining.start_refreshing_recommender(source.stream, store, CATCH_UP):
+            query.awaitTermination()
+    lists, active = recommender.current_recommendations(store), set(brute_force.complete_events(small_shop_dir).user_id)
+    assert store.version(tables.SAVED_MODEL) == PARTS
+    assert {row.user_id for row in lists.collect()} == active <= dict(load_model(store).users.collect()).keys()
+    assert lists.join(store.read(tables.RATED_PRODUCTS), ["user_id", "product_id"]).isEmpty()
