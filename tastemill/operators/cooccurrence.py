@@ -38,7 +38,8 @@ def co_rated_neighbours(
     bits, words = [(row.user_id, bit) for bit, row in enumerate(busiest)], range((max(len(busiest), 1) + 63) // 64)
     marked = pairs.join(small_table(pairs.sparkSession, bits, "user_id bigint, bit int"), "user_id", "left")
     mask = ", ".join(f"bit_or(if(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0L))" for word in words)
-    products = materialize(marked.groupBy("product_id").agg(F.expr(f"array({mask}) AS mask"), F.expr("count(*) AS size")))
+    profile = F.expr(f"array({mask}) AS mask"), F.expr("count(*) AS size")
+    products = materialize(marked.groupBy("product_id").agg(*profile))
     others = products.toDF("similar_id", "other_mask", "other_size")
     common_bits = " + ".join(f"bit_count(mask[{word}] & other_mask[{word}])" for word in words)
 

@@ -40,4 +40,4 @@ def unroll(rows: DataFrame, count: str, name: str, at_once: int = _COPIES_AT_ONC
     few = rows.where(f"`{count}` <= {at_once}").selectExpr("*", f"1L AS `{name}`")
     many = rows.where(f"`{count}` > {at_once}").withColumn(name, F.expr(f"explode(sequence(1L, `{count}`, {at_once}))"))
     stretches = few.union(many.repartition(parallelism(rows.sparkSession), *many.columns))
-    return stretches.withColumn(name, F.expr(f"explode(sequence(`{name}`, least(`{name}` + {at_once - 1}, `{count}`)))"))
+    return stretches.withColumn(name, F.explode(F.sequence(name, F.least(F.col(name) + (at_once - 1), count))))

@@ -139,7 +139,8 @@ def best_matches(
 def all_matches(index: Index, queries: DataFrame, above: float) -> DataFrame:
     """Every item strictly above a score, as one row ``(query id, recs)`` per query that has any, best first."""
     key = queries.columns[0]
-    return search_visits(index, index.visits(index.prepare(queries.withColumnRenamed(key, "id")), above), key, None, above)
+    prepared = index.prepare(queries.withColumnRenamed(key, "id"))
+    return search_visits(index, index.visits(prepared, above), key, None, above)
 
 
 def search_visits(

@@ -1,6 +1,6 @@
 """The nightly hand-over of whole tables to the external store that the shop reads."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from tastemill.functions.numbers import finite_or_null
 from tastemill.plans.loading import delivered_files, parse_file
 from tastemill.sources import tables
-from tastemill.sources.external import external_store
+from tastemill.sources.external import Options, external_store
 from tastemill.sources.formats import accepted
 from tastemill.sources.scratch import new_folder
 from tastemill.sources.store import Store
 
 
-def publish_tables(
-    store: Store, table_names: Sequence[str], source_format: str, options: Mapping[str, str] | Sequence = ()
-) -> None:
+def publish_tables(store: Store, table_names: Sequence[str], source_format: str, options: Options = ()) -> None:
     """Replace the named tables in an external store with the stored ones, and leave its other tables alone.
 
     Rows go as they are, with repeats, nulls and nested lists. A rerun leaves one copy of each table.
@@ -37,8 +35,8 @@ def publish_external_tables(spark: SparkSession, data_dir: str, source_format: s
     external = external_store(spark, source_format, options)
     products = external.read(tables.PRODUCTS).selectExpr("'products' AS dataset", "* EXCEPT (row_id)")
     ratings = external.read(tables.RATINGS).selectExpr("'ratings' AS dataset", "*")
-    entries = external.read(tables.NEIGHBOUR_LISTS).select("product_id", F.posexplode_outer("recs").alias("at", "entry"))
-    entries = entries.selectExpr(
+    lists = external.read(tables.NEIGHBOUR_LISTS)
+    entries = lists.select("product_id", F.posexplode_outer("recs").alias("at", "entry")).selectExpr(
         "'neighbour_lists' AS dataset",
         "product_id",
         "entry.score",

@@ -15,6 +15,8 @@ from tastemill.sources.tables import Table
 # The option by which a connector is told its table, where that is not "table".
 _TABLE_OPTIONS = {"jdbc": "dbtable", "mongodb": "collection"}
 
+Options = Mapping[str, str] | Sequence[tuple[str, str]]
+
 
 @dataclass(frozen=True)
 class Endpoint:
@@ -50,11 +52,12 @@ class ExternalStore(Protocol):
         """Replace the rows of every key in ``rows``, which may be read more than once. The key is one column."""
 
 
-def external_store(spark: SparkSession, source_format: str, options: Mapping[str, str] | Sequence = ()) -> ExternalStore:
+def external_store(spark: SparkSession, source_format: str, options: Options = ()) -> ExternalStore:
     """Files of that format under the option ``path``, or without a path the tables of a database connector."""
     options = dict(options)
-    paths = [options.pop(name) for name in list(options) if name.lower() == "path"]
-    return FileTables(spark, paths[0], source_format, options) if paths else ConnectorTables(spark, source_format, options)
+    if paths := [options.pop(name) for name in list(options) if name.lower() == "path"]:
+        return FileTables(spark, paths[0], source_format, options)
+    return ConnectorTables(spark, source_format, options)
 
 
 @dataclass(frozen=True)
@@ -97,7 +100,8 @@ class FileTables:
         """The folders that make up the table now."""
         if not (version := self._version(table)):
             return []
-        return [f"{self._home(table)}/{line}" for line in self._folders.read_text(self._manifest(table, version)).split()]
+        lines = self._folders.read_text(self._manifest(table, version)).split()
+        return [f"{self._home(table)}/{line}" for line in lines]
 
     def read(self, table: Table) -> DataFrame:
         return read_parts(self._spark, self.parts(table), table.schema, **self._options)

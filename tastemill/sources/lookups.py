@@ -100,7 +100,8 @@ def write_buckets(rows: DataFrame, folder: str, order: Sequence[str], count: int
 @lru_cache(maxsize=512)
 def parts_of(spark: SparkSession, folder: str) -> tuple[str, ...]:
     """The bucket folders of a finished write, which never changes."""
-    return tuple(f"{folder}/{name}" for name in Folders(spark, folder).names_in(folder) if _BUCKET.match(name)) or (folder,)
+    buckets = filter(_BUCKET.match, Folders(spark, folder).names_in(folder))
+    return tuple(f"{folder}/{name}" for name in buckets) or (folder,)
 
 
 def read_parts(spark: SparkSession, parts: Sequence[str], schema: StructType | str, **options: str) -> DataFrame:
@@ -118,4 +119,5 @@ def bloom_filter(keys: DataFrame) -> Restriction:
         bit = F.shiftright(spread, 6 * place).bitwiseAND(63).cast("int")
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
     filled = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    return lambda rows: rows.join(filled, (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return lambda rows: rows.join(filled, is_set, "left_semi")

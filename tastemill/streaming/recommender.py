@@ -93,8 +93,8 @@ def user_lists(latest: DataFrame, recent: DataFrame, rated: DataFrame, similarit
     histories = recent.groupBy(F.col("user_id").alias("moment")).agg(history)
     always_rated = rated.selectExpr("user_id", "product_id", "bigint(NULL) AS since")
     candidates = materialize(similarities.near(triggers.select("product_id")).candidates(triggers, always_rated))
-    around_candidates = similarities.near(candidates.selectExpr("candidate_id AS product_id"), recent.select("product_id"))
-    ranked = prioritize(candidates, histories, around_candidates).withColumnRenamed("priority", "score")
+    nearby = similarities.near(candidates.selectExpr("candidate_id AS product_id"), recent.select("product_id"))
+    ranked = prioritize(candidates, histories, nearby).withColumnRenamed("priority", "score")
     lists = ranked.groupBy("moment").agg(ordered_list("rank", "product_id", "score").alias("recs"))
     return triggers.join(lists, "moment", "left").selectExpr("user_id", "coalesce(recs, array()) AS recs")
 

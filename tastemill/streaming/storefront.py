@@ -1,7 +1,5 @@
 """Serving the shop live: each rating message replaces its user's list in the external store that the shop reads."""
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +9,7 @@ from tastemill.functions.numbers import finite_or_null
 from tastemill.operators.ranking import flatten
 from tastemill.plans.serving import standing_lists
 from tastemill.sources import tables
-from tastemill.sources.external import ExternalStore, external_store
+from tastemill.sources.external import ExternalStore, Options, external_store
 from tastemill.sources.scratch import new_folder
 from tastemill.sources.store import Store
 from tastemill.sources.topics import recording
@@ -25,7 +23,7 @@ def start_list_publisher(
     messages: DataFrame,
     store: Store,
     source_format: str,
-    options: Mapping[str, str] | Sequence = (),
+    options: Options = (),
     interval: str | None = TRIGGER_INTERVAL,
 ) -> StreamingQuery:
     """Run the stored-history recommender, and keep one current list per user in the external table ``user_lists``.

@@ -48,16 +48,21 @@ def test_hundreds_of_keys_skip_most_pages_of_a_bucket(spark, store):
     ("start", "table", "row", "expected"),
     [
         (recommender.start_recommender, tables.RATING_EVENTS, (0, 7, 7, 4.0, 0, None), "recent_ratings rated_products"),
-        (recommender.start_stored_history_recommender, tables.RATING_MESSAGES, (9, None, "7|7|4|9"), "recent_lists ratings"),
+        (
+            recommender.start_stored_history_recommender,
+            tables.RATING_MESSAGES,
+            (9, None, "7|7|4|9"),
+            "recent_lists ratings",
+        ),
     ],
     ids=["own_state", "stored_history"],
 )
 def test_a_small_batch_opens_only_its_own_buckets(spark, store, tmp_path, small_buckets, start, table, row, expected):
     ids = spark.range(2000)
-    ratings = ids.selectExpr("id AS user_id", "id AS product_id", "4D AS score", "0 AS ts", "0 AS event_id", "1 AS recency")
+    ratings = ids.selectExpr("id AS user_id", "id AS product_id", "4D AS score", "0 AS ts")
     neighbours = "array(struct(id + 1, 0.75D), struct(id - 1, 0.75D)) AS recs"
     store.replace(tables.RATINGS, ratings)
-    store.replace(tables.RECENT_RATINGS, ratings)
+    store.replace(tables.RECENT_RATINGS, ratings.selectExpr("*", "0 AS event_id", "1 AS recency"))
     store.replace(tables.RECENT_LISTS, ids.selectExpr("'userId:' || id AS list_key", "array(id || ':4') AS entries"))
     store.replace(tables.NEIGHBOUR_LISTS, ids.selectExpr("id AS product_id", neighbours))
     write_table(tmp_path / "in", table, [row])
