@@ -40,7 +40,7 @@ class InvertedIndex:
         self._lists_of = np.split(lists[longest_first], np.cumsum(np.bincount(members, minlength=self._sets))[:-1])
 
     def search(self, query: int, least: int, wanted: list[int]) -> Iterator[tuple[int, int]]:
-        """``(set, overlap)`` for those of the sorted ``wanted`` sets that share ``least`` elements with set ``query``."""
+        """``(set, overlap)`` for each of the sorted ``wanted`` sets that shares ``least`` elements with the query."""
         lists = self._lists_of[query]
         allowance = min(least / (_PROBE_COST * log2(self._lengths[lists[0]]) + 1), least - 1)
         cut = np.searchsorted(np.cumsum(self._weights[lists]), allowance, side="right")

@@ -20,7 +20,9 @@ _MOST_CROWDED = 100_000
 _MOST_LEVELS = 32
 
 
-def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES, crowded_copies: int = CROWDED_COPIES) -> DataFrame:
+def exact_duplicates(
+    docs: DataFrame, block_bytes: int = BLOCK_BYTES, crowded_copies: int = CROWDED_COPIES
+) -> DataFrame:
     """``(doc_id, keep_id, group_size, kept)`` per document. Of equal texts, the one with the largest id is kept.
 
     Texts are equal if they are identical after lower-casing A to Z. Null and empty texts form one group, and a text

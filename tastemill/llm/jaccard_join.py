@@ -126,7 +126,8 @@ def _cells(records: DataFrame, percent: int, cell_documents: int) -> DataFrame:
     cells = F.expr(f"ceil(greatest(count(*) / {cell_documents}, sum(shared) / {_CELL_SHINGLES})) AS cells")
     sizes = settled(followers.groupBy("leader").agg(cells))
     dealt = followers.join(sizes, "leader").selectExpr("leader", "cells", "pmod(xxhash64(doc_id), cells)", "doc_id")
-    return sizes.selectExpr("leader", "cells", "explode(sequence(0L, cells - 1)) AS cell", "leader AS doc_id").union(dealt)
+    leaders = sizes.selectExpr("leader", "cells", "explode(sequence(0L, cells - 1)) AS cell", "leader AS doc_id")
+    return leaders.union(dealt)
 
 
 def _connect(records: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -134,7 +135,8 @@ def _connect(records: DataFrame, members: DataFrame, percent: int) -> DataFrame:
 
     def links(seats: DataFrame) -> DataFrame:
         seated = seats.join(records, "doc_id").repartition(parallelism(seats.sparkSession), "leader", "cell")
-        return settled(seated.groupBy("leader", "cell").applyInArrow(lambda cell: _link(cell, percent), "a long, b long"))
+        cells = seated.groupBy("leader", "cell")
+        return settled(cells.applyInArrow(lambda cell: _link(cell, percent), "a long, b long"))
 
     within = links(members.selectExpr("leader", "cell", "doc_id", "doc_id AS label", "false AS guest"))
     labels = component_labels(within)
@@ -146,7 +148,8 @@ def _connect(records: DataFrame, members: DataFrame, percent: int) -> DataFrame:
         divided = divided.join(labels.toDF(node, label), node, "left").withColumn(label, F.coalesce(label, node))
     divided = settled(divided)
     strays = divided.where("label <> leader_label")
-    guests = strays.selectExpr("leader", "explode(array_remove(sequence(0L, cells - 1), cell)) AS cell", "doc_id", "label")
+    other_cells = "explode(array_remove(sequence(0L, cells - 1), cell)) AS cell"
+    guests = strays.selectExpr("leader", other_cells, "doc_id", "label")
     hosts = divided.select(*guests.columns).join(settled(strays.select("leader").distinct()), "leader", "left_semi")
     across = links(guests.withColumn("guest", F.lit(True)).unionByName(hosts.withColumn("guest", F.lit(False))))
     return labels if across.isEmpty() else component_labels(labels.toDF("a", "b").unionByName(across))

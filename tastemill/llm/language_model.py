@@ -22,6 +22,7 @@ from tastemill.llm.arrays import as_lists, bytes_of, offsets_of, owners_of, scra
 from tastemill.llm.corpus import settled, texts_of
 from tastemill.llm.maxent import BRANCHES, LEAVES, MaxEnt, context_features
 from tastemill.llm.words import split_words
+from tastemill.operators.totals import summed
 
 ROUNDS = 2
 TABLE_BITS = 17
@@ -115,7 +116,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         .join(model.vocabulary, "token")
         .selectExpr("doc_id", "0L AS n_tokens", "1L AS n_known", "log10(count + 1) AS log_counts", "0D AS gain")
     )
-    sums = scored.drop("rare").unionByName(rare).groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in rare.columns[1:]))
+    sums = summed(scored.drop("rare").unionByName(rare), "doc_id")
     base_score = F.col("log_counts") - F.col("n_tokens") * log10(model.total + model.distinct + 1)
     score = F.col("log_counts") + F.col("gain") - F.col("n_tokens") * log10(masses.sum())
     return sums.select(
@@ -153,7 +154,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _leaf_masses(vocabulary: DataFrame, lexicon: Lexicon) -> np.ndarray:
     leaf = F.arrow_udf(lambda tokens: pa.array(lexicon.look_up(tokens)[0]), "int")
     seen = vocabulary.groupBy(leaf("token").alias("leaf")).agg(F.expr("sum(count + 1) AS mass")).toArrow()
-    return np.bincount(seen["leaf"].to_numpy(), seen["mass"].to_numpy(), LEAVES) + (np.arange(LEAVES) < _SPELLING_CLASSES)
+    unseen = np.arange(LEAVES) < _SPELLING_CLASSES
+    return np.bincount(seen["leaf"].to_numpy(), seen["mass"].to_numpy(), LEAVES) + unseen
 
 
 def _mean_change(texts: DataFrame, lexicon: Lexicon, masses: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -60,7 +60,7 @@ def mix_to_targets(
     ignored, and an empty table gives no rows.
     """
     axes = [f"axis_{number}" for number in range(len(dimensions))]
-    values = (F.coalesce(F.col(name).cast("string"), F.lit(UNKNOWN)).alias(axis) for name, axis in zip(dimensions, axes))
+    values = (F.ifnull(F.col(name).cast("string"), F.lit(UNKNOWN)).alias(axis) for name, axis in zip(dimensions, axes))
     n_tokens = F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_tokens")
     counted = settled(texts_of(docs, *values).select("doc_id", *axes, n_tokens))
 

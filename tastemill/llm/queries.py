@@ -84,7 +84,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with the CRC-32 of its ids."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(tokenizer_dir), END_ID)
-    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset")
+    digest = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,11 @@ from tastemill.llm.queries import END_ID, tokenizer_file
 from tests.llm.corpora import ODD_ROWS, documents, prose, standing
 from tests.support import tuples
 
-TRICKY_ROWS = [(20, "it 's it's <|endoftext|> e ́ é ΟΔΟΣ 12 3.5\u0085    \x1c"), (21, "　")]
+TRICKY_ROWS = [
+    (20, "it 's it's. <|endoftext|>. e \u0301 e\u0301. İ. ΟΔΟΣ 12 3.5\u0085 \u00a0 \x1c a.b,c... so!. \x01 end"),
+    (21, "\u3000"),
+    (22, ". starts with a stop"),
+]
 
 
 def assert_round_trip(pieces, rows, file, window):

@@ -34,8 +34,8 @@ def brute_force(rows, k):
 
 
 def search(spark, rows, k, **settings):
-    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("*", "1 AS vector", "2 AS score")
-    vectors = quantize(table, 256)
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    vectors = quantize(table.selectExpr("*", "1 AS vector", "2 AS score"), 256)
     return tuples(top_inner_products(vectors.where("vec_id % 5 = 0"), vectors, k, **settings))
 
 
