@@ -1,7 +1,7 @@
 """Which occurrences of hashed word sequences are not alone in the corpus.
 
-There is about one occurrence per word, and most are unique. They are therefore shuffled as arrays, one row per batch
-of texts and range of hashes, and only the repeated ones come back as rows of their documents.
+There is about one occurrence per word, and most are unique. They are therefore shuffled as arrays rather than rows:
+all of them to buckets of hashes, and the repeated ones on to buckets of documents.
 """
 
 from collections.abc import Callable, Iterator
@@ -35,37 +35,49 @@ def repeated_occurrences(
     """
     tasks = task_count(rows.sparkSession, expected / _BUCKET_OCCURRENCES)
     buckets = max(tasks, ceil(expected / _BUCKET_OCCURRENCES))
-    columns = [*columns, "repeated"]
+    sent, returned = [*columns, "repeated"], ["doc_id", report]
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in map(find, batches):
             first, found["repeated"] = _first_and_repeated(found)
-            address = np.where(first, found["hash"].view(np.uint64), scramble(found["doc_id"]))
-            bucket = (address % buckets).astype(np.min_scalar_type(buckets))
-            order = np.argsort(bucket, kind="stable")
-            offsets = run_offsets(bucket[order])
-            lists = {name: as_lists(offsets, found[name][order]) for name in columns}
-            yield pa.record_batch({"bucket": bucket[order[offsets[:-1]]].astype(np.int32), **lists})
+            yield _by_bucket(found, np.where(first, found["hash"].view(np.uint64), scramble(found["doc_id"])), buckets)
+
+    def compare(bucket: pa.Table) -> pa.Table:
+        found = {name: flat(bucket[name])[1] for name in sent}
+        chosen = found["repeated"] | _first_and_repeated(found)[1]
+        found = {name: found[name][chosen] for name in returned}
+        return pa.Table.from_batches([_by_bucket(found, scramble(found["doc_id"]), buckets)])
 
     def gather(bucket: pa.Table) -> pa.Table:
-        found = {name: flat(bucket[name])[1] for name in columns}
-        chosen = np.flatnonzero(found["repeated"] | _first_and_repeated(found)[1])
-        offsets = run_offsets(found["doc_id"][chosen])
-        doc_ids = found["doc_id"][chosen[offsets[:-1]]]
-        return pa.table({"doc_id": doc_ids, "repeated": as_lists(offsets, found[report][chosen])})
+        doc_ids, values = (flat(bucket[name])[1] for name in returned)
+        order = np.argsort(doc_ids)
+        offsets = run_offsets(doc_ids[order])
+        return pa.table({"doc_id": doc_ids[order[offsets[:-1]]], "repeated": as_lists(offsets, values[order])})
 
-    schema = ", ".join(f"`{name}` array<{_TYPES[name]}>" for name in columns)
     return (
-        rows.mapInArrow(scatter, f"bucket int, {schema}")
+        rows.mapInArrow(scatter, _schema(sent))
+        .repartitionById(tasks, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(compare, _schema(returned))
         .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(gather, f"doc_id long, repeated array<{_TYPES[report]}>")
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("repeated")).alias("repeated"))
     )
 
 
+def _schema(columns: list[str]) -> str:
+    return ", ".join(["bucket int", *(f"`{name}` array<{_TYPES[name]}>" for name in columns)])
+
+
+def _by_bucket(found: Occurrences, addresses: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One row per bucket that is addressed, with its occurrences as one array per column."""
+    bucket = (addresses % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    offsets = run_offsets(bucket[order])
+    lists = {name: as_lists(offsets, values[order]) for name, values in found.items()}
+    return pa.record_batch({"bucket": bucket[order[offsets[:-1]]].astype(np.int32), **lists})
+
+
 def _first_and_repeated(found: Occurrences) -> tuple[np.ndarray, np.ndarray]:
     """Two masks: one occurrence of each hash, and all occurrences of the hashes that have several."""
     keys = [found[name] for name in ("hash", "check") if name in found]
