@@ -28,7 +28,8 @@ _QUERY_TERMS = 32
 _NEIGHBOURS = 16
 # The usual BM25 constants for term saturation and length normalisation.
 _K1, _B = 1.2, 0.75
-_WORDS_PER_CALL = 256
+# Words are encoded this many to a string, each followed by a rare one that marks its end.
+_WORDS_PER_CALL, _MARK = 128, "\x01"
 _CHUNKS = "doc_id long, start long, length long, doc_tokens long, signature int, ids binary"
 _PIECES = "sequence_id long, offset long, doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -69,13 +70,14 @@ class BatchEncoder:
         self._tokenizer, self._id_type = Tokenizer.from_str(definition), id_type
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *words = self._encode(["One  two,\nthree", "One", "two,", "three"])
-        self._cache = WordCache(self._encode_words) if whole == list(chain(*words)) else None
+        whole, *words = self._encode([f"One  two,\nthree. {_MARK}", "One", "two", ",", "three", ".", _MARK])
+        self._mark = words[-1]
+        self._cache = WordCache(self._encode_words) if whole == list(chain(*words)) and len(self._mark) == 1 else None
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The offsets and ids of the texts, each followed by ``end_id``."""
         if self._cache:
-            words = split_words(texts)
+            words = split_words(_detach_stops(texts))
             distinct, places = words.distinct()
             word_offsets, data = bytes_of(pa.array(self._cache(distinct), pa.binary()).take(places))
             offsets, ids = word_offsets[words.offsets] // self._id_type.itemsize, data.view(self._id_type)
@@ -87,14 +89,26 @@ class BatchEncoder:
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        ids, sizes = [], []
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        parts = [pa.array([], pa.binary())]
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return as_strings(offsets_of(np.concatenate(sizes)), np.array(ids, self._id_type), pa.binary()).to_pylist()
+            ids = np.array(self._encode([f" {_MARK} ".join([*some, ""])])[0], self._id_type)
+            marks = np.flatnonzero(ids == self._mark)
+            if len(marks) == len(some):
+                offsets = offsets_of(np.diff(marks, prepend=-1) - 1)
+                parts.append(as_strings(offsets, np.delete(ids, marks), pa.binary()))
+            else:
+                parts.append(pa.array([np.array(own, self._id_type).tobytes() for own in self._encode(some)]))
+        return pa.concat_arrays(parts)
+
+
+def _detach_stops(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter from a to z and a full stop or comma, which leaves far fewer distinct words."""
+    offsets, data = bytes_of(texts)
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    stops = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
+    return as_strings(offsets + np.searchsorted(stops, offsets), np.insert(data, stops, ord(" ")))
 
 
 class Bm25Index:
@@ -192,6 +206,7 @@ def _pack_shard(shard: pa.Table, id_type: np.dtype, window: int) -> pa.Table:
     offsets, ids = offsets // id_type.itemsize, data.view(id_type)
     pieces = np.array(list(_fill_windows(Bm25Index(offsets, ids), np.diff(offsets), window)), np.int64)
     sequences, places, chunks, starts, lengths = pieces.T
+    in_order = ids[ranges(offsets[chunks] + starts, lengths)]
     columns = {
         "sequence_id": shard["shard"][0].as_py() << 32 | sequences,
         "offset": places,
@@ -199,6 +214,6 @@ def _pack_shard(shard: pa.Table, id_type: np.dtype, window: int) -> pa.Table:
         "start": shard["start"].to_numpy()[chunks] + starts,
         "length": lengths,
         "doc_tokens": shard["doc_tokens"].take(chunks),
-        "ids": as_strings(offsets_of(lengths), ids[ranges(offsets[chunks] + starts, lengths)].astype("<u4"), pa.binary()),
+        "ids": as_strings(offsets_of(lengths), in_order.astype("<u4"), pa.binary()),
     }
     return pa.table(columns)

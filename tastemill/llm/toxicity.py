@@ -62,7 +62,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.arrow_udf("score double, worst_word string")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        margins = WordCache(lambda words: _word_margins(words, model.machine).tolist())
+        margins = WordCache(lambda words: pa.array(_word_margins(words, model.machine)))
         return (_judge_texts(texts, margins, model.false_alarms) for texts in batches)
 
     judged = texts_of(docs).select("doc_id", judge(_join_spaced_letters(F.col("text"))).alias("verdict"))
@@ -171,7 +171,7 @@ def _judge_texts(texts: pa.Array, margins_of: WordCache, false_alarms: float) ->
     distinct, places = words.distinct()
     plain = pc.ascii_rtrim(pc.utf8_lower(distinct), ".,;:!?").dictionary_encode()
     owners, places = owners_of(words.offsets), plain.indices.to_numpy()[places]
-    margins = np.array(margins_of(plain.dictionary), float)[places]
+    margins = margins_of(plain.dictionary).to_numpy()[places]
 
     worst, first = np.full(len(texts), -np.inf), np.full(len(texts), len(places))
     np.maximum.at(worst, owners, margins)

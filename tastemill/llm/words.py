@@ -1,10 +1,11 @@
 """The words of a batch of texts as flat arrays, and hashes of word sequences."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from tastemill.llm.arrays import as_strings, bytes_of, offsets_of, scramble
@@ -58,15 +59,22 @@ def hash_sequences(word_hashes: np.ndarray, starts: np.ndarray, lengths: np.ndar
 
 
 class WordCache:
-    """Remembers a costly function of words from batch to batch, and starts afresh once it holds ``capacity``."""
-
-    def __init__(self, compute: Callable[[list[str]], Sequence], capacity: int = 500_000):
-        self._compute, self._capacity, self._known = compute, capacity, {}
-
-    def __call__(self, distinct: pa.Array) -> list:
-        if len(self._known) > self._capacity:
-            self._known.clear()
-        words = distinct.to_pylist()
-        if new := [word for word in words if word not in self._known]:
-            self._known.update(zip(new, self._compute(new)))
-        return list(map(self._known.__getitem__, words))
+    """Remembers a costly function of words from batch to batch, until about ``capacity`` bytes are taken.
+
+    The words met first stay, since in any text they include the common ones.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = 32 << 20):
+        self._compute, self._capacity = compute, capacity
+        self._words, self._values = pa.array([], pa.string()), compute([])
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        rows = np.full(len(distinct), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        values = pa.concat_arrays([self._values, self._compute(new.to_pylist())])
+        if self._words.nbytes + self._values.nbytes < self._capacity:
+            self._words, self._values = pa.concat_arrays([self._words, new]), values
+        return values.take(rows)
