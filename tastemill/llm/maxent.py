@@ -61,15 +61,16 @@ class MaxEnt:
         """One pass of AdaGrad over the tokens, in shuffled mini-batches."""
         order = np.random.default_rng(0).permutation(len(leaves))
         # Seen as complex numbers, the weights take a scattered sum two at a time.
-        pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(BRANCHES // 2)
+        columns = self.weights.view(np.complex64).T
         for first in range(0, len(order), _BATCH_TOKENS):
             some = order[first : first + _BATCH_TOKENS]
             for rows, chosen, _, odds in self._softmaxes(features.take(some, axis=1), leaves[some]):
                 gradient = odds / -np.einsum("tb->t", odds)[:, None]
                 gradient.ravel()[chosen] += 1
                 np.add.at(self._squares, rows.ravel(), np.tile(np.einsum("tb,tb->t", gradient, gradient), len(rows)))
-                steps = np.einsum("ft,tb->ftb", _LEARNING_RATE / np.sqrt(self._squares[rows]), gradient, order="C")
-                np.add.at(pairs, (rows[..., None] * len(columns) + columns).ravel(), steps.view(np.complex64).ravel())
+                rates = (_LEARNING_RATE / np.sqrt(self._squares[rows])).astype(np.complex64)
+                for column, slopes in zip(columns, np.ascontiguousarray(gradient.view(np.complex64).T)):
+                    np.add.at(column, rows.ravel(), (rates * slopes).ravel())
 
     def _softmaxes(self, features: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Per level: the rows used, the flat index of the branch taken, the logits and the unnormalised odds."""
