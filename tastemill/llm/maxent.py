@@ -17,8 +17,8 @@ LEAVES = BRANCHES**LEVELS
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _BATCH_TOKENS = 4096
-_LEARNING_RATE = 0.15
-_INITIAL_SQUARES = 4.0
+_LEARNING_RATE = 0.4
+_INITIAL_SQUARES = 32.0
 
 
 def context_features(offsets: np.ndarray, leaves: np.ndarray) -> np.ndarray:
