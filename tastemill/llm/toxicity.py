@@ -26,6 +26,7 @@ from tastemill.llm.string_kernel import KernelMachine, fit_machine
 from tastemill.llm.words import WordCache, split_words
 
 SAMPLE_PER_LABEL = 5_000
+MOST_CUES = 1_000
 MOST_SENTENCES = 10_000
 MOST_CLEAN_WORDS = 200_000
 LANDMARKS = 1024
@@ -69,12 +70,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return judged.select("doc_id", "verdict.*")
 
 
-def label_sentences(docs: DataFrame, labels: DataFrame, sample_per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
+def label_sentences(
+    docs: DataFrame, labels: DataFrame, sample_per_label: int = SAMPLE_PER_LABEL, most_cues: int = MOST_CUES
+) -> DataFrame:
     """``(words, toxic, cue)``: sentences of at most ``sample_per_label`` toxic and as many clean documents.
 
     ``labels`` has ``(doc_id, label)``, with 1 for toxic; null labels are ignored. All sentences of a clean document
     are clean. A sentence of a toxic document is toxic if it has a cue: a word with a fragment that is used in many
-    contexts, and hardly ever in clean documents. Its other sentences could be either and are left out.
+    contexts, and hardly ever in clean documents. It has a row for each of the ``most_cues`` commonest cues that it
+    holds. The document's other sentences could be either and are left out.
     """
     sentences = settled(_sentences(labelled_sample(texts_of(docs), labels, sample_per_label)))
     # Uses are counted by their distinct neighbours, so that the words of a much copied document gain nothing.
@@ -90,7 +94,8 @@ def label_sentences(docs: DataFrame, labels: DataFrame, sample_per_label: int =
     fragments = fragments.withColumn("fragment", F.expr(f"substring(' ' || word || ' ', start, {_FRAGMENT_LETTERS})"))
     evidence = F.sum("toxic") * log(_CUE_PURITY / share) + F.sum("clean") * log((1 - _CUE_PURITY) / (1 - share))
     telling = fragments.groupBy("fragment").agg(evidence.alias("evidence")).where(F.col("evidence") > _CUE_EVIDENCE)
-    cues = fragments.where("toxic > clean").join(telling, "fragment").select(F.col("word").alias("cue"))
+    cues = fragments.where("toxic > clean").join(telling, "fragment").selectExpr("word AS cue", "toxic").distinct()
+    cues = F.broadcast(cues.orderBy(F.desc("toxic"), "cue").limit(most_cues))
 
     toxic = sentences.where("label = 1").selectExpr("words", "true AS toxic", "explode(array_distinct(words)) AS cue")
     clean = sentences.where("label = 0").selectExpr("words", "false AS toxic", "string(NULL) AS cue")
@@ -118,7 +123,7 @@ def train_toxicity(
     if not uses or not len(no_cues):
         return ToxicityModel(KernelMachine(np.zeros(0, np.uint64), np.zeros(0), -1.0), 1.0)
 
-    cues = [word for word, _ in uses.most_common(_EXAMPLES_PER_FIT)]
+    cues = [word for word, _ in uses.most_common()]
     disguised = [f"{cue[:place]}_{cue[place:]}" for cue in cues for place in range(1, len(cue))][:_EXAMPLES_PER_FIT]
     hard = no_cues[:_EXAMPLES_PER_FIT]
     for _ in range(_FITS):
