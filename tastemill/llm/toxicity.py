@@ -4,7 +4,7 @@ A sentence is toxic if one of its words is. The machine therefore learns from se
 2002): every word of a clean sentence must fall below the margin, and the cue of a toxic sentence above it. The kernel
 sees through inserted letters, and letters spread out by spaces or punctuation are also read together.
 
-A document's score grows with its toxic words. Each weighs as much as it would surprise in a clean text of that length.
+A document's score says how much its number of toxic words would surprise in a clean text of that length.
 """
 
 import re
@@ -39,18 +39,19 @@ _CUE_PURITY, _CUE_EVIDENCE = 0.98, 14
 _FITS = 3
 _EXAMPLES_PER_FIT = 1000
 _COST, _DISGUISE_COST = 30, 20
-_STEEPNESS = 4
-# The log odds of a text with no toxic word, and the least and most that one adds: two always suffice.
-_CLEAN_ODDS, _SURPRISE = -4.0, (2.75, 10.0)
+# Words are counted beyond each of these margins, since a blatant one is a far rarer false alarm than a doubtful one.
+_LEVELS, _STEEPNESS = (0, 1, 2, 3), 4
+# The log odds of a text with no toxic word.
+_CLEAN_ODDS = -3.5
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine, and the share of the words of clean sentences that it takes for toxic."""
+    """The machine, and for each level of margins the share of the words of clean sentences that pass it."""
 
     machine: KernelMachine
-    false_alarms: float
+    false_alarms: np.ndarray
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -121,21 +122,21 @@ def train_toxicity(
     clean, counts = seen["word"].to_pylist(), seen["count"].to_numpy()
     no_cues = np.flatnonzero([word not in uses for word in clean])
     if not uses or not len(no_cues):
-        return ToxicityModel(KernelMachine(np.zeros(0, np.uint64), np.zeros(0), -1.0), 1.0)
+        return ToxicityModel(KernelMachine(np.zeros(0, np.uint64), np.zeros(0), -1.0), np.ones(len(_LEVELS)))
 
     cues = [word for word, _ in uses.most_common()]
     disguised = [f"{cue[:place]}_{cue[place:]}" for cue in cues for place in range(1, len(cue))][:_EXAMPLES_PER_FIT]
     hard = no_cues[:_EXAMPLES_PER_FIT]
     for _ in range(_FITS):
         harmless = [clean[number] for number in hard]
-        sizes = len(cues), len(disguised), len(harmless)
-        signs, costs = np.repeat([1.0, 1.0, -1.0], sizes), np.repeat([_COST, _DISGUISE_COST, _COST], sizes)
+        signs = np.repeat([1.0, -1.0], [len(cues) + len(disguised), len(harmless)])
+        costs = np.append(np.repeat([_COST, _DISGUISE_COST], [len(cues), len(disguised)]), _COST * counts[hard] ** 0.5)
         chosen = (cues[: landmarks // 2] + harmless)[:landmarks]
         machine = fit_machine(cues + disguised + harmless, signs, costs, chosen)
         margins = machine.margins(clean)
         hard = np.union1d(hard, no_cues[np.argsort(-margins[no_cues], kind="stable")[:_EXAMPLES_PER_FIT]])
         hard = hard[np.argsort(-margins[hard], kind="stable")]
-    return ToxicityModel(machine, (counts[margins > 0].sum() + 1) / counts.sum())
+    return ToxicityModel(machine, (counts @ (margins[:, None] > _LEVELS) + 1) / counts.sum())
 
 
 def _join_spaced_letters(text: Column) -> Column:
@@ -171,7 +172,7 @@ def _word_margins(words: list[str], machine: KernelMachine) -> np.ndarray:
     return worst
 
 
-def _judge_texts(texts: pa.Array, margins_of: WordCache, false_alarms: float) -> pa.Array:
+def _judge_texts(texts: pa.Array, margins_of: WordCache, false_alarms: np.ndarray) -> pa.Array:
     words = split_words(texts)
     distinct, places = words.distinct()
     plain = pc.ascii_rtrim(pc.utf8_lower(distinct), ".,;:!?").dictionary_encode()
@@ -183,11 +184,15 @@ def _judge_texts(texts: pa.Array, margins_of: WordCache, false_alarms: float) ->
     tied, no_letters = np.flatnonzero(margins == worst[owners]), np.isinf(worst)
     np.minimum.at(first, owners[tied], tied)
 
-    # The worst word counts even if it is harmless, so that clean texts are ranked too. No word counts twice.
+    # The worst word counts a little even if it falls short of the boundary. No word counts twice.
     counted = np.append(first[~no_letters], np.flatnonzero(margins > 0))
     counted = counted[np.unique(owners[counted] << 32 | places[counted], return_index=True)[1]]
-    hits = np.bincount(owners[counted], sigmoid(_STEEPNESS * margins[counted]), len(texts))
-    surprise = np.clip(-np.log(false_alarms * np.maximum(words.counts, 1)), *_SURPRISE)
-    scores = np.where(no_letters, 0, sigmoid(_CLEAN_ODDS + hits * surprise))
+    hits = np.zeros((len(texts), len(_LEVELS)))
+    np.add.at(hits, owners[counted], sigmoid(_STEEPNESS * (margins[counted, None] - _LEVELS)))
+    # The log likelihood ratio of so many hits to the Poisson count of false alarms in a clean text of this length.
+    expected = np.outer(np.maximum(words.counts, 1), false_alarms)
+    excess = np.maximum(hits, expected)
+    surprise = excess * np.log(excess / expected) - excess + expected
+    scores = np.where(no_letters, 0, sigmoid(_CLEAN_ODDS + surprise.max(axis=1)))
     worst_words = words.strings.take(pa.array(first, mask=no_letters))
     return pa.StructArray.from_arrays([scores, worst_words], ["score", "worst_word"])
