@@ -1,25 +1,31 @@
 """Which occurrences of hashed word sequences are not alone in the corpus.
 
 There is about one occurrence per word, and most are unique. They are therefore shuffled as arrays rather than rows:
-all of them to buckets of hashes, and the repeated ones on to buckets of documents.
+all of them to buckets of hashes, and the repeated ones on to buckets of documents. Where there are so many buckets
+that a batch would leave each a tiny array, the occurrences get there in several hops, like digits in a radix sort.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastemill.llm.arrays import as_lists, flat, run_offsets, run_starts, scramble
 from tastemill.session import task_count
 
+BUCKET_OCCURRENCES = 2_000_000
+FAN_OUT = 4096
+
 # Columns of equal length: doc_id, hash, and optionally check (more bits of the hash) and position.
 Occurrences = dict[str, np.ndarray]
 
-_TYPES = {"doc_id": "long", "hash": "long", "check": "long", "position": "int", "repeated": "boolean"}
-_BUCKET_OCCURRENCES = 2_000_000
+_TYPES = {"doc_id": "long", "hash": "long", "check": "long", "position": "int", "role": "byte"}
+# An occurrence's role in its batch: the only one of its hash, the first of several, or a later one.
+_ONLY, _FIRST, _LATER = range(3)
 
 
 def repeated_occurrences(
@@ -33,53 +39,86 @@ def repeated_occurrences(
     A hash that a batch holds many times is known to be repeated, and only one occurrence goes to the hash's bucket to
     tell the others there. The rest are spread by document, so the commonest passage loads no bucket.
     """
-    tasks = task_count(rows.sparkSession, expected / _BUCKET_OCCURRENCES)
-    buckets = max(tasks, ceil(expected / _BUCKET_OCCURRENCES))
-    sent, returned = [*columns, "repeated"], ["doc_id", report]
+    tasks = task_count(rows.sparkSession, expected / BUCKET_OCCURRENCES)
+    buckets = max(tasks, ceil(expected / BUCKET_OCCURRENCES))
+    to_hashes = _Route([*columns, "role"], _hash_address, buckets, tasks)
+    to_documents = _Route(["doc_id", report], _document_address, buckets, tasks)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in map(find, batches):
-            first, found["repeated"] = _first_and_repeated(found)
-            yield _by_bucket(found, np.where(first, found["hash"].view(np.uint64), scramble(found["doc_id"])), buckets)
+            yield to_hashes.pack({**found, "role": _roles(found)})
 
     def compare(bucket: pa.Table) -> pa.Table:
-        found = {name: flat(bucket[name])[1] for name in sent}
-        chosen = found["repeated"] | _first_and_repeated(found)[1]
-        found = {name: found[name][chosen] for name in returned}
-        return pa.Table.from_batches([_by_bucket(found, scramble(found["doc_id"]), buckets)])
+        found = to_hashes.unpack(bucket)
+        chosen = (found["role"] != _ONLY) | (_roles(found) != _ONLY)
+        return pa.table(to_documents.pack({name: found[name][chosen] for name in to_documents.columns}))
 
     def gather(bucket: pa.Table) -> pa.Table:
-        doc_ids, values = (flat(bucket[name])[1] for name in returned)
+        doc_ids, values = to_documents.unpack(bucket).values()
         order = np.argsort(doc_ids)
         offsets = run_offsets(doc_ids[order])
         return pa.table({"doc_id": doc_ids[order[offsets[:-1]]], "repeated": as_lists(offsets, values[order])})
 
-    return (
-        rows.mapInArrow(scatter, _schema(sent))
-        .repartitionById(tasks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(compare, _schema(returned))
-        .repartitionById(tasks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(gather, f"doc_id long, repeated array<{_TYPES[report]}>")
-    )
+    # Roles depend on the batches, so a task that is run again must form the same ones.
+    scattered = rows.sortWithinPartitions("doc_id").mapInArrow(scatter, to_hashes.schema)
+    compared = to_hashes.deliver(scattered).applyInArrow(compare, to_documents.schema)
+    return to_documents.deliver(compared).applyInArrow(gather, f"doc_id long, repeated array<{_TYPES[report]}>")
+
+
+@dataclass(frozen=True)
+class _Route:
+    """A shuffle of occurrences to ``buckets`` by their ``address``, as one row of arrays per batch and destination."""
+
+    columns: list[str]
+    address: Callable[[Occurrences], np.ndarray]
+    buckets: int
+    tasks: int
+
+    @property
+    def schema(self) -> str:
+        return ", ".join(["destination int", *(f"`{name}` array<{_TYPES[name]}>" for name in self.columns)])
+
+    @property
+    def spans(self) -> list[int]:
+        """For each hop, how many consecutive buckets make up one destination."""
+        spans = [1]
+        while spans[0] * FAN_OUT < self.buckets:
+            spans.insert(0, spans[0] * FAN_OUT)
+        return spans
+
+    def pack(self, found: Occurrences, hop: int = 0) -> pa.RecordBatch:
+        destinations = (self.address(found) % self.buckets).astype(np.min_scalar_type(self.buckets)) // self.spans[hop]
+        order = np.argsort(destinations, kind="stable")
+        offsets = run_offsets(destinations[order])
+        lists = {name: as_lists(offsets, found[name][order]) for name in self.columns}
+        return pa.record_batch({"destination": destinations[order[offsets[:-1]]].astype(np.int32), **lists})
+
+    def unpack(self, rows: pa.Table | pa.RecordBatch) -> Occurrences:
+        return {name: flat(rows[name])[1] for name in self.columns}
+
+    def deliver(self, packed: DataFrame) -> GroupedData:
+        """The packed rows, grouped by bucket. On the way, many tasks share the work of each destination."""
+        for hop, span in enumerate(self.spans[:-1], 1):
+            lane = F.spark_partition_id() % ceil(self.tasks * span / self.buckets)
+            arrived = packed.withColumn("lane", lane).repartition(self.tasks, "destination", "lane")
+            packed = arrived.sortWithinPartitions("destination").mapInArrow(self._repacker(hop), self.schema)
+        return packed.repartitionById(self.tasks, "destination").groupBy("destination")
+
+    def _repacker(self, hop: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        return lambda batches: (self.pack(self.unpack(batch), hop) for batch in batches)
 
 
-def _schema(columns: list[str]) -> str:
-    return ", ".join(["bucket int", *(f"`{name}` array<{_TYPES[name]}>" for name in columns)])
+def _hash_address(found: Occurrences) -> np.ndarray:
+    addresses, later = found["hash"].astype(np.uint64), found["role"] == _LATER
+    addresses[later] = scramble(found["doc_id"][later])
+    return addresses
 
 
-def _by_bucket(found: Occurrences, addresses: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket that is addressed, with its occurrences as one array per column."""
-    bucket = (addresses % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    offsets = run_offsets(bucket[order])
-    lists = {name: as_lists(offsets, values[order]) for name, values in found.items()}
-    return pa.record_batch({"bucket": bucket[order[offsets[:-1]]].astype(np.int32), **lists})
+def _document_address(found: Occurrences) -> np.ndarray:
+    return scramble(found["doc_id"])
 
 
-def _first_and_repeated(found: Occurrences) -> tuple[np.ndarray, np.ndarray]:
-    """Two masks: one occurrence of each hash, and all occurrences of the hashes that have several."""
+def _roles(found: Occurrences) -> np.ndarray:
     keys = [found[name] for name in ("hash", "check") if name in found]
     order = np.argsort(keys[0])
     starts = run_starts(*(key[order] for key in keys))
@@ -87,6 +126,6 @@ def _first_and_repeated(found: Occurrences) -> tuple[np.ndarray, np.ndarray]:
         # Two sequences agree in the first half of their hash, which is too rare to sort by both halves every time.
         order = np.lexsort(keys)
         starts = run_starts(*(key[order] for key in keys))
-    first, repeated = np.empty_like(starts), np.empty_like(starts)
-    first[order], repeated[order] = starts, ~(starts & np.roll(starts, -1))
-    return first, repeated
+    roles = np.full(len(order), _ONLY, np.int8)
+    roles[order[starts & ~np.roll(starts, -1)]], roles[order[~starts]] = _FIRST, _LATER
+    return roles
