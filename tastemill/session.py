@@ -12,6 +12,8 @@ _SQL_SETTINGS = {
     # Split the partitions of a hot join key even where that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.pushdown.inFilterThreshold": str(PUSHED_VALUES),
+    # The JVM does not compile larger methods, such as one with a long dot product, so Spark had better split them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams never drop late rows, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
