@@ -39,15 +39,11 @@ class Lookup:
 
     def __init__(self, keys: DataFrame):
         (self.column,), self._keys = keys.columns, keys
-        few = keys.select("*", hash_bucket(_MOST_BUCKETS, self.column)).take(_PUSHED_KEYS + 1)
-        self._few = dict(few) if len(few) <= _PUSHED_KEYS else None
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         if self._few is None:
             return rows.join(self._keys, self.column, "left_semi").select(rows.columns)
-        literals = (f"{key}L" if isinstance(key, int) else f"string(X'{key.encode().hex()}')" for key in self._few)
-        lists = (f"`{self.column}` IN ({', '.join(some)})" for some in batched(literals, PUSHED_VALUES))
-        return rows.where(" OR ".join(lists) or "false")
+        return rows.where(self._is_listed)
 
     def among(self, parts: Sequence[str]) -> list[str]:
         """Those of one table's bucket folders that can hold a key."""
@@ -56,6 +52,18 @@ class Lookup:
         wanted = {str(bucket % count) for bucket in self._finest_buckets}
         return [part for part in parts if part.rpartition("=")[2] in wanted]
 
+    @cached_property
+    def _few(self) -> dict[int | str, int] | None:
+        """The keys with their buckets in the finest cut, or None if there are too many to list."""
+        few = self._keys.select("*", hash_bucket(_MOST_BUCKETS, self.column)).take(_PUSHED_KEYS + 1)
+        return dict(few) if len(few) <= _PUSHED_KEYS else None
+
+    @cached_property
+    def _is_listed(self) -> Column:
+        literals = (f"{key}L" if isinstance(key, int) else f"string(X'{key.encode().hex()}')" for key in self._few)
+        lists = (f"`{self.column}` IN ({', '.join(some)})" for some in batched(literals, PUSHED_VALUES))
+        return F.expr(" OR ".join(lists) or "false")
+
     @cached_property
     def _finest_buckets(self) -> set[int]:
         if self._few is not None:
@@ -72,9 +80,10 @@ class KeyedCopy:
         write_buckets(rows, self._folder, rows.columns[:1], buckets_for(rows))
 
     def read(self, only: Lookup | None = None) -> DataFrame:
-        if only is None:
+        """At least the rows of the given keys. A copy that fits one bucket is cheaper to read than to look into."""
+        if only is None or buckets_in(parts := parts_of(self._spark, self._folder)) == 1:
             return read_parts(self._spark, [self._folder], self._schema)
-        return only(read_parts(self._spark, only.among(parts_of(self._spark, self._folder)), self._schema))
+        return only(read_parts(self._spark, only.among(parts), self._schema))
 
 
 def buckets_for(rows: DataFrame) -> int:
