@@ -52,7 +52,8 @@ def start_model_error(
     def add(batch: DataFrame, label: str) -> None:
         tastes = users.join(batch.select("user_id").distinct(), "user_id", "left_semi")
         traits = products.join(batch.select("product_id").distinct(), "product_id", "left_semi")
-        hours = with_predictions(batch, tastes, traits, "left").groupBy(hour_start("arrived_at").alias("hour_start"))
+        predicted = with_predictions(batch, tastes, traits, rank, "left")
+        hours = predicted.groupBy(hour_start("arrived_at").alias("hour_start"))
         added = hours.agg(
             F.expr("count(*) AS event_count"),
             F.expr("count_if(NOT user_known) AS unknown_users"),
