@@ -79,7 +79,8 @@ def label_sentences(
     ``labels`` has ``(doc_id, label)``, with 1 for toxic; null labels are ignored. All sentences of a clean document
     are clean. A sentence of a toxic document is toxic if it has a cue: a word with a fragment that is used in many
     contexts, and hardly ever in clean documents. It has a row for each of the ``most_cues`` commonest cues that it
-    holds. The document's other sentences could be either and are left out.
+    holds. The document's other sentences could be either and are left out. Labelled single sentences can be given
+    as documents.
     """
     sentences = settled(_sentences(labelled_sample(texts_of(docs), labels, sample_per_label)))
     # Uses are counted by their distinct neighbours, so that the words of a much copied document gain nothing.
@@ -136,7 +137,9 @@ def train_toxicity(
         margins = machine.margins(clean)
         hard = np.union1d(hard, no_cues[np.argsort(-margins[no_cues], kind="stable")[:_EXAMPLES_PER_FIT]])
         hard = hard[np.argsort(-margins[hard], kind="stable")]
-    return ToxicityModel(machine, (counts @ (margins[:, None] > _LEVELS) + 1) / counts.sum())
+    # New words are about as common as those seen once (Good, 1953), and one in as many as are known may be an alarm.
+    unseen = (np.count_nonzero(counts == counts.min()) + 1) / len(counts)
+    return ToxicityModel(machine, (counts @ (margins[:, None] > _LEVELS) + unseen) / counts.sum())
 
 
 def _join_spaced_letters(text: Column) -> Column:
