@@ -67,8 +67,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         margins = WordCache(lambda words: pa.array(_word_margins(words, model.machine)))
         return (_judge_texts(texts, margins, model.false_alarms) for texts in batches)
 
-    judged = texts_of(docs).select("doc_id", judge(_join_spaced_letters(F.col("text"))).alias("verdict"))
-    return judged.select("doc_id", "verdict.*")
+    judged = texts_of(docs).select("doc_id", judge(_join_spaced_letters(F.col("text"))).alias("outcome"))
+    return judged.select("doc_id", "outcome.*")
 
 
 def label_sentences(
