@@ -54,7 +54,7 @@ def near_duplicate_groups(
 
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     shared = repeated_occurrences(texts, partial(_postings, length=shingle_words), ["doc_id", "hash"], total, "hash")
-    representatives = shared.join(classes.selectExpr("class_id AS doc_id", "n_shingles"), "doc_id")
+    representatives = settled(shared).join(classes.selectExpr("class_id AS doc_id", "n_shingles"), "doc_id")
     records = _rarest_first(settled(representatives.where(f"100 * size(repeated) >= {percent} * n_shingles")), percent)
     labels = _connect(records, _cells(records, percent, cell_documents), percent)
 
