@@ -39,7 +39,8 @@ class MaxEnt:
     """The model for leaves with the unigram ``masses``. ``weights`` has ``BRANCHES`` columns and 2^n rows."""
 
     def __init__(self, masses: np.ndarray, weights: np.ndarray):
-        self.weights = weights
+        # An unpickled array has its own copy of its type, which would put scattered sums on NumPy's slow path.
+        self.weights = weights.view(np.float32)
         self._shift = 32 - (len(weights) - 1).bit_length()
         self._squares = np.full(len(weights), _INITIAL_SQUARES, np.float32)
         self._priors, self._salts = [], []
