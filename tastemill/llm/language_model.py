@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.llm.arrays import as_lists, bytes_of, offsets_of, owners_of, scramble
+from tastemill.llm.arrays import as_lists, bytes_of, scramble
 from tastemill.llm.corpus import settled, texts_of
 from tastemill.llm.maxent import BRANCHES, LEAVES, MaxEnt, context_features
 from tastemill.llm.words import split_words
@@ -164,7 +164,7 @@ def _mean_change(texts: DataFrame, lexicon: Lexicon, masses: np.ndarray, weights
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, counts, start = shared.value
-        known, maxent, seen = Lexicon(tokens, counts), MaxEnt(masses, start.copy()), 0
+        known, maxent, seen = Lexicon(tokens, counts), MaxEnt(masses, start), 0
         for batch in batches:
             offsets, distinct, places = _tokenize(batch["text"])
             leaves = known.look_up(distinct)[0][places]
@@ -202,14 +202,14 @@ def _average_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _score_batch(texts: pa.Array, lexicon: Lexicon, maxent: MaxEnt) -> pa.Array:
     offsets, distinct, places = _tokenize(texts)
-    leaves, counts = (values[places] for values in lexicon.look_up(distinct))
-    owners, rare = owners_of(offsets), counts == 0
-    rare_offsets = offsets_of(rare)[offsets]
+    leaves, counts = lexicon.look_up(distinct)
+    leaves, rare = leaves[places], np.flatnonzero((counts == 0)[places])
+    rare_offsets = np.searchsorted(rare, offsets)
     columns = {
         "n_tokens": np.diff(offsets),
         "n_known": np.diff(offsets - rare_offsets),
-        "log_counts": np.bincount(owners, np.log10(counts + 1)),
-        "gain": np.bincount(owners, maxent.gains(context_features(offsets, leaves), leaves)),
+        "log_counts": np.add.reduceat(np.log10(counts + 1)[places], offsets[:-1]),
+        "gain": np.add.reduceat(maxent.gains(context_features(offsets, leaves), leaves), offsets[:-1]),
         "rare": as_lists(rare_offsets, distinct.take(places[rare])),
     }
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from tastemill.llm.arrays import ranges, scramble
+from tastemill.llm.arrays import scramble
 
 BRANCHES, LEVELS = 16, 3
 LEAVES = BRANCHES**LEVELS
@@ -17,30 +17,31 @@ LEAVES = BRANCHES**LEVELS
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _BATCH_TOKENS = 4096
+_CACHE_LINE = 64
 _LEARNING_RATE = 0.4
 _INITIAL_SQUARES = 32.0
 
 
 def context_features(offsets: np.ndarray, leaves: np.ndarray) -> np.ndarray:
     """One row of hashes per feature and one column per token. No context reaches into the text before."""
-    sizes = np.diff(offsets)
-    positions = ranges(np.zeros_like(sizes), sizes)
-    earlier = {back: np.where(positions < back, LEAVES, np.roll(leaves, back)) for back in set().union(*FEATURES)}
-    hashes = np.empty((len(FEATURES), len(leaves)), np.uint32)
-    for number, distances in enumerate(FEATURES):
-        key = np.int64(number)
-        for place, back in enumerate(distances, 1):
-            key = key | earlier[back].astype(np.int64) << 16 * place
-        hashes[number] = scramble(key) >> 32
+    earlier, hashes = [leaves.astype(np.uint32)], np.empty((len(FEATURES), len(leaves)), np.uint32)
+    for _ in range(max(map(max, FEATURES))):
+        earlier.append(np.roll(earlier[-1], 1))
+        earlier[-1][offsets[:-1]] = LEAVES
+    for number, (key, distances) in enumerate(zip(hashes, FEATURES)):
+        key[:] = number << 16
+        for back in distances:
+            key += earlier[back]
+            key *= 0x85EBCA6B
+            key ^= key >> 15
     return hashes
 
 
 class MaxEnt:
-    """The model for leaves with the unigram ``masses``. ``weights`` has ``BRANCHES`` columns and 2^n rows."""
+    """The model for leaves with the unigram ``masses``. It copies ``weights``: 2^n rows of ``BRANCHES``."""
 
     def __init__(self, masses: np.ndarray, weights: np.ndarray):
-        # An unpickled array has its own copy of its type, which would put scattered sums on NumPy's slow path.
-        self.weights = weights.view(np.float32)
+        self.weights = _aligned_copy(weights)
         self._shift = 32 - (len(weights) - 1).bit_length()
         self._squares = np.full(len(weights), _INITIAL_SQUARES, np.float32)
         self._priors, self._salts = [], []
@@ -76,8 +77,20 @@ class MaxEnt:
     def _softmaxes(self, features: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Per level: the rows used, the flat index of the branch taken, the logits and the unnormalised odds."""
         for level, (priors, salts) in enumerate(zip(self._priors, self._salts)):
-            nodes, branches = np.divmod(leaves // BRANCHES ** (LEVELS - level - 1), BRANCHES)
+            children = (leaves // BRANCHES ** (LEVELS - level - 1)).astype(np.intp)
+            nodes = children // BRANCHES
             rows = ((features ^ salts[nodes]) * 0x9E3779B1 >> self._shift).astype(np.intp)
-            logits = np.clip(self.weights.take(rows, axis=0).sum(axis=0), -30, 30)
-            odds = np.exp(logits) * priors.take(nodes, axis=0)
-            yield rows, np.arange(len(leaves)) * BRANCHES + branches, logits, odds
+            logits = self.weights.take(rows[0], axis=0)
+            for others in rows[1:]:
+                logits += self.weights.take(others, axis=0)
+            odds = np.exp(logits.clip(-30, 30, out=logits))
+            odds *= priors.take(nodes, axis=0)
+            yield rows, (np.arange(len(leaves)) - nodes) * BRANCHES + children, logits, odds
+
+
+def _aligned_copy(weights: np.ndarray) -> np.ndarray:
+    """A copy in which every row fills one cache line rather than straddling two."""
+    memory = np.empty(weights.nbytes + _CACHE_LINE, np.uint8)
+    copy = memory[-memory.ctypes.data % _CACHE_LINE :][: weights.nbytes].view(np.float32).reshape(weights.shape)
+    copy[:] = weights
+    return copy
