@@ -9,8 +9,9 @@ Spark narrows the corpus down to small cells in which every similar pair is sure
 4. A neighbourhood is cut into cells of bounded size, each with a copy of the leader.
 
 In a cell, links are found by T-occurrence search with DivideSkip, and documents already connected are not compared.
-Whoever is then not connected with the leader also searches the other cells. So a huge group of near copies costs
-about one comparison per document, and no link that would join two groups is missed.
+Whoever is then not connected with the leader is a stray, and also searches those of the neighbourhood whose sizes
+still allow a link. So a huge group of near copies costs about one comparison per document, and no link that would
+join two groups is missed.
 """
 
 from functools import partial
@@ -18,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.llm.arrays import flat, offsets_of, owners_of, ranges, run_starts, scramble
@@ -33,7 +34,10 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 CELL_DOCUMENTS = 512
 _CELL_SHINGLES = 1_000_000
+# The documents of a band differ by a hundredth in size at most, and by a sixteenth in reach relative to their size.
+_SIZE_STEPS, _REACH_STEPS = 100, 16
 _SET = ["n_shingles", "sum_a", "sum_b"]
+_MEETING = ["leader", "cell", "shift"]
 
 
 def near_duplicate_groups(
@@ -56,7 +60,7 @@ def near_duplicate_groups(
     shared = repeated_occurrences(texts, partial(_postings, length=shingle_words), ["doc_id", "hash"], total, "hash")
     representatives = settled(shared).join(classes.selectExpr("class_id AS doc_id", "n_shingles"), "doc_id")
     records = _rarest_first(settled(representatives.where(f"100 * size(repeated) >= {percent} * n_shingles")), percent)
-    labels = _connect(records, _cells(records, percent, cell_documents), percent)
+    labels = _connect(records, _followers(records, percent), percent, cell_documents)
 
     roots = classes.join(labels.toDF("class_id", "root"), "class_id", "left")
     grouped = sets.join(roots, _SET, "left")
@@ -106,55 +110,82 @@ def _rarest_first(shared: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _cells(records: DataFrame, percent: int, cell_documents: int) -> DataFrame:
-    """``(leader, cells, cell, doc_id)``: the members of each neighbourhood, dealt to its cells."""
+def _followers(records: DataFrame, percent: int) -> DataFrame:
+    """``(leader, doc_id, n_shingles, shared, reach)``: the members of each neighbourhood, without its leader.
+
+    A pair overlaps at most in the shingles from its rarest common one on. ``reach`` is the largest partner for which
+    that is enough.
+    """
     prefix = f"slice(shingles, 1, int(size(shingles) - ({percent} * n_shingles + 99) div 100 + 1))"
     entries = records.selectExpr(
         "doc_id", "n_shingles", "typicality", "size(shingles) AS shared", f"posexplode({prefix}) AS (place, shingle)"
-    )
-
-    def leaves_enough_for(partner_size: str) -> str:
-        return f"{100 + percent}L * (shared - place) >= {percent} * (n_shingles + {partner_size})"
+    ).withColumn("reach", F.expr(f"{100 + percent}L * (shared - place) div {percent} - n_shingles"))
 
     # The smaller document of a pair has a partner of at least its own size, and bounds the size for the larger one.
-    lists = entries.where(leaves_enough_for("n_shingles")).groupBy("shingle")
+    lists = entries.where("reach >= n_shingles").groupBy("shingle")
     leader = F.expr("max_by(doc_id, struct(typicality, doc_id)) AS leader")
     elected = settled(lists.agg(leader, F.min("n_shingles").alias("smallest")))
-    followers = entries.join(elected, "shingle").where(leaves_enough_for("smallest")).where("doc_id <> leader")
-    followers = settled(followers.select("leader", "doc_id", "shared").distinct())
+    joined = entries.join(elected, "shingle").where("reach >= smallest AND doc_id <> leader")
+    return settled(joined.groupBy("leader", "doc_id", "n_shingles", "shared").agg(F.max("reach").alias("reach")))
 
-    cells = F.expr(f"ceil(greatest(count(*) / {cell_documents}, sum(shared) / {_CELL_SHINGLES})) AS cells")
-    sizes = settled(followers.groupBy("leader").agg(cells))
-    dealt = followers.join(sizes, "leader").selectExpr("leader", "cells", "pmod(xxhash64(doc_id), cells)", "doc_id")
-    leaders = sizes.selectExpr("leader", "cells", "explode(sequence(0L, cells - 1)) AS cell", "leader AS doc_id")
-    return leaders.union(dealt)
 
-
-def _connect(records: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+def _connect(records: DataFrame, followers: DataFrame, percent: int, cell_documents: int) -> DataFrame:
     """``(node, component_id)`` for the documents that have a link."""
 
     def links(seats: DataFrame) -> DataFrame:
-        seated = seats.join(records, "doc_id").repartition(parallelism(seats.sparkSession), "leader", "cell")
-        cells = seated.groupBy("leader", "cell")
-        return settled(cells.applyInArrow(lambda cell: _link(cell, percent), "a long, b long"))
+        seated = seats.join(records, "doc_id").repartition(parallelism(seats.sparkSession), *_MEETING)
+        return settled(seated.groupBy(*_MEETING).applyInArrow(lambda cell: _link(cell, percent), "a long, b long"))
 
-    within = links(members.selectExpr("leader", "cell", "doc_id", "doc_id AS label", "false AS guest"))
-    labels = component_labels(within)
+    cells = F.expr(f"ceil(greatest(count(*) / {cell_documents}, sum(shared) / {_CELL_SHINGLES})) AS cells")
+    sizes = settled(followers.groupBy("leader").agg(cells))
+    dealt = followers.join(sizes, "leader").selectExpr("leader", "pmod(xxhash64(doc_id), cells) AS cell", "doc_id")
+    members = dealt.union(sizes.selectExpr("leader", "explode(sequence(0L, cells - 1))", "leader AS doc_id"))
+    labels = component_labels(links(members.selectExpr("*", "0L AS shift", "doc_id AS label", "false AS guest")))
 
-    divided = members.where("cells > 1")
-    if divided.isEmpty():
+    if sizes.where("cells > 1").isEmpty():
         return labels
+    divided = followers.join(sizes.where("cells > 1"), "leader", "left_semi")
     for node, label in (("doc_id", "label"), ("leader", "leader_label")):
         divided = divided.join(labels.toDF(node, label), node, "left").withColumn(label, F.coalesce(label, node))
-    divided = settled(divided)
-    strays = divided.where("label <> leader_label")
-    other_cells = "explode(array_remove(sequence(0L, cells - 1), cell)) AS cell"
-    guests = strays.selectExpr("leader", other_cells, "doc_id", "label")
-    hosts = divided.select(*guests.columns).join(settled(strays.select("leader").distinct()), "leader", "left_semi")
-    across = links(guests.withColumn("guest", F.lit(True)).unionByName(hosts.withColumn("guest", F.lit(False))))
+    divided = settled(divided.withColumn("stray", F.expr("label <> leader_label")).drop("leader_label"))
+    if divided.where("stray").isEmpty():
+        return labels
+    across = links(seat_strays(divided, cell_documents))
     return labels if across.isEmpty() else component_labels(labels.toDF("a", "b").unionByName(across))
 
 
+def seat_strays(followers: DataFrame, cell_documents: int) -> DataFrame:
+    """``(leader, cell, shift, doc_id, label, guest)``: each stray as a guest of all followers that it may link with.
+
+    ``followers`` has ``(leader, doc_id, n_shingles, shared, reach, label, stray)``. Two of them can link only if each
+    is within the other's reach. So a neighbourhood's bands of like size and reach are laid end to end and cut into new
+    cells, and a stray visits just the cells of fitting bands. Many guests of one cell come in shifts of bounded size.
+    """
+    band, cell = ["leader", "reach_step", "size_step"], ["leader", "cell"]
+    banded = followers.selectExpr(
+        "*",
+        f"{_REACH_STEPS} * reach div n_shingles AS reach_step",
+        f"floor({_SIZE_STEPS} * ln(n_shingles)) AS size_step",
+        f"greatest(shared, {_CELL_SHINGLES // cell_documents}) AS room",
+    )
+    extent = map(F.expr, ("sum(room) AS length", "min(n_shingles) AS smallest", "max(reach) AS farthest"))
+    before = F.sum("length").over(Window.partitionBy("leader").orderBy(*band[1:])) - F.col("length")
+    bands = settled(banded.groupBy(*band).agg(*extent).withColumn("before", before))
+
+    fitting = banded.where("stray").join(bands, "leader").where("smallest <= reach AND n_shingles <= farthest")
+    each_cell = f"explode(sequence(before div {_CELL_SHINGLES}, (before + length - 1) div {_CELL_SHINGLES})) AS cell"
+    visits = settled(fitting.selectExpr("leader", each_cell, "doc_id", "label", "room").distinct())
+    shifts = settled(visits.groupBy(*cell).agg(F.ceil(F.sum("room") / _CELL_SHINGLES).alias("shifts")))
+    own_cell = f"(before + pmod(xxhash64(doc_id), length)) div {_CELL_SHINGLES} AS cell"
+    homes = banded.join(bands, band).selectExpr("leader", own_cell, "doc_id", "label")
+
+    def seats(placed: DataFrame, shift: str, guest: bool) -> DataFrame:
+        return placed.join(shifts, cell).selectExpr(*cell, f"{shift} AS shift", "doc_id", "label", f"{guest} AS guest")
+
+    guests = seats(visits, "pmod(xxhash64(doc_id), shifts)", guest=True)
+    return guests.union(seats(homes, "explode(sequence(0L, shifts - 1))", guest=False))
+
+
 def _link(cell: pa.Table, percent: int) -> pa.Table:
     """Links that connect all that can be connected in a cell. Documents with equal labels already are.
 

@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -7,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tastemill.llm.divide_skip import InvertedIndex
-from tastemill.llm.jaccard_join import near_duplicate_groups
+from tastemill.llm.jaccard_join import near_duplicate_groups, seat_strays
+from tastemill.sources.scratch import small_table
 from tests.llm.corpora import ODD_ROWS, documents, edited, lowered, prose, standing, words_of
 from tests.support import tuples
 
@@ -60,3 +62,40 @@ def test_dense_sets_at_a_low_threshold(spark):
     rows = [(doc_id, " ".join(map(str, draw.sample(range(30), draw.randint(1, 10))))) for doc_id in range(200)]
     groups = near_duplicate_groups(documents(spark, rows), shingle_words=1, percent=50, cell_documents=8)
     assert tuples(groups) == brute_force(rows, 1, 50)
+
+
+def meetings_of_strays(spark, followers, cell_documents):
+    """The guests and hosts of each meeting, for one leader's ``(n_shingles, reach, stray)`` numbered in order."""
+    rows = [(-1, doc_id, size, size, reach, doc_id, stray) for doc_id, (size, reach, stray) in enumerate(followers)]
+    schema = "leader long, doc_id long, n_shingles long, shared int, reach long, label long, stray boolean"
+    meetings = defaultdict(lambda: ([], []))
+    for seat in seat_strays(small_table(spark, rows, schema), cell_documents).toArrow().to_pylist():
+        meetings[seat["cell"], seat["shift"]][not seat["guest"]].append(seat["doc_id"])
+    return list(meetings.values())
+
+
+def test_strays_meet_everyone_within_mutual_reach(spark):
+    draw = random.Random(2)
+    sizes = [draw.randint(1, 400) for _ in range(300)]
+    followers = [(size, round(size * draw.uniform(0.8, 1.25)), draw.random() < 0.3) for size in sizes]
+    met = {(a, b) for guests, hosts in meetings_of_strays(spark, followers, 5) for a in guests for b in hosts}
+    for a, (size, reach, stray) in enumerate(followers):
+        fitting = [b for b, (other, other_reach, _) in enumerate(followers) if other <= reach and size <= other_reach]
+        assert not stray or all((a, b) in met for b in fitting)
+
+
+def test_strays_of_a_large_group_visit_only_its_few_short_copies_in_bounded_shifts(spark):
+    copies, short_copies, strays = [(1000, 1200, False)] * 5000, [(900, 1100, False)] * 3, [(1000, 910, True)] * 5000
+    meetings = meetings_of_strays(spark, copies + short_copies + strays, 50)
+    assert sum(len(guests) for guests, _ in meetings) <= 2 * len(strays)
+    assert max(len(guests) + len(hosts) for guests, hosts in meetings) <= 4 * 50
+
+
+def test_strays_link_with_the_one_short_copy_that_they_resemble(spark):
+    words = [f"w{place}" for place in range(204)]
+    texts = [edited(" ".join(words), seed, 1) for seed in range(30)] + [" ".join(words), " ".join(words[:184])]
+    texts += [" ".join(words[: 168 + seed % 8] + [f"{seed}x{n}" for n in range(36 - seed % 8)]) for seed in range(40)]
+    rows = list(enumerate(texts))
+    expected = brute_force(rows)
+    assert 32 < sum(component == 0 for _, _, component in expected) < len(rows)
+    assert tuples(near_duplicate_groups(documents(spark, rows), cell_documents=4)) == expected
