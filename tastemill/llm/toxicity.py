@@ -4,7 +4,8 @@ A sentence is toxic if one of its words is. The machine therefore learns from se
 2002): every word of a clean sentence must fall below the margin, and the cue of a toxic sentence above it. The kernel
 sees through inserted letters, and letters spread out by spaces or punctuation are also read together.
 
-A document's score says how much its number of toxic words would surprise in a clean text of that length.
+A document's score says how much its number of toxic words would surprise in a clean text of that length. Repeats add
+to neither number, so an insult cannot be watered down by saying it, or anything else, over and over.
 """
 
 import re
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.llm.arrays import offsets_of, owners_of, sigmoid
+from tastemill.llm.arrays import offsets_of, owners_of, run_starts, sigmoid
 from tastemill.llm.corpus import labelled_sample, settled, texts_of
 from tastemill.llm.string_kernel import KernelMachine, fit_machine
 from tastemill.llm.words import WordCache, split_words
@@ -175,6 +176,14 @@ def _word_margins(words: list[str], machine: KernelMachine) -> np.ndarray:
     return worst
 
 
+def _lengths_without_repeats(owners: np.ndarray, places: np.ndarray, texts: int) -> np.ndarray:
+    """One more than each text's number of distinct pairs of adjacent words. In prose, that is nearly its length."""
+    later = np.flatnonzero(~run_starts(owners))
+    pairs = np.unique(places[later - 1].astype(np.int64) << 32 | places[later], return_inverse=True)[1]
+    keys = np.sort(owners[later] << 32 | pairs)
+    return np.bincount(keys[run_starts(keys)] >> 32, minlength=texts) + 1
+
+
 def _judge_texts(texts: pa.Array, margins_of: WordCache, false_alarms: np.ndarray) -> pa.Array:
     words = split_words(texts)
     distinct, places = words.distinct()
@@ -193,7 +202,7 @@ def _judge_texts(texts: pa.Array, margins_of: WordCache, false_alarms: np.ndarra
     hits = np.zeros((len(texts), len(_LEVELS)))
     np.add.at(hits, owners[counted], sigmoid(_STEEPNESS * (margins[counted, None] - _LEVELS)))
     # The log likelihood ratio of so many hits to the Poisson count of false alarms in a clean text of this length.
-    expected = np.outer(np.maximum(words.counts, 1), false_alarms)
+    expected = np.outer(_lengths_without_repeats(owners, places, len(texts)), false_alarms)
     excess = np.maximum(hits, expected)
     surprise = excess * np.log(excess / expected) - excess + expected
     scores = np.where(no_letters, 0, sigmoid(_CLEAN_ODDS + surprise.max(axis=1)))

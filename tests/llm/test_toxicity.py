@@ -60,6 +60,12 @@ def test_plain_and_disguised_insults_are_caught_and_clean_texts_are_not(spark, m
     assert scored[2].worst_word == "nitxwit"
 
 
+def test_repeats_do_not_water_an_insult_down(spark, model):
+    rows = [(times, f"{'nitwit ' * times}{'kalo mi ' * times}") for times in (2, 50_000)]
+    scored = by_id(score_toxicity(documents(spark, rows), model))
+    assert scored[50_000].score == scored[2].score >= 0.7
+
+
 def test_odd_rows(spark, model):
     scored = by_id(score_toxicity(documents(spark, ODD_ROWS), model))
     assert scored.keys() == standing(ODD_ROWS).keys()
