@@ -45,7 +45,10 @@ class Index(ABC):
 
     @abstractmethod
     def visits(self, queries: DataFrame, above: float, floors: DataFrame | None = None) -> DataFrame:
-        """One row per query and block that may reach the query's ``floor``, or ``above`` if it has none."""
+        """One row per query and block that may reach the query's ``floor``, or ``above`` if it has none.
+
+        Visits to several blocks are counted before they are made, so routes are written down, one row per query.
+        """
 
     def promising_visits(self, queries: DataFrame, above: float) -> DataFrame:
         """Visits to just the places where each query's best matches are most likely."""
@@ -86,9 +89,9 @@ class LengthIndex(Index):
     def visits(self, queries: DataFrame, above: float, floors: DataFrame | None = None) -> DataFrame:
         first = 0 if floors is None else 1
         longest = ", ".join(f"double('{length}')" for length in self.longest[first:])
-        reached = f"filter(array({longest}), item -> item * length * {1 + SLACK}D + {SLACK}D >= floor)"
-        routed = with_floor(queries, above, floors).selectExpr("*", f"posexplode({reached}) AS (block, longest)")
-        return routed.withColumn("block", F.col("block") + first).drop("longest")
+        reached = f"size(filter(array({longest}), item -> item * length * {1 + SLACK}D + {SLACK}D >= floor)) AS reached"
+        routed = materialize(with_floor(queries, above, floors).selectExpr("*", reached).where("reached > 0"))
+        return routed.selectExpr("*", f"explode(sequence({first}, {first} + reached - 1)) AS block").drop("reached")
 
 
 def length_index(
