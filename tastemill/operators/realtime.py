@@ -19,7 +19,7 @@ from tastemill.functions.vectors import dot
 from tastemill.operators.cleaning import directions, stored_similarities
 from tastemill.operators.long_lists import HEAD_SIZE, list_heads
 from tastemill.operators.ranking import flatten, top_k
-from tastemill.operators.search import best_matches, vector_index
+from tastemill.operators.search import best_matches, direction_index
 from tastemill.session import parallelism
 from tastemill.sources.lookups import KeyedCopy, Lookup
 from tastemill.sources.scratch import materialize
@@ -88,7 +88,7 @@ class VectorSimilarities:
         self._rank, self._threshold = rank, threshold
         self._keyed_directions = KeyedCopy(directions(factors, rank))
         self._directions = self._keyed_directions.read()
-        self._index = vector_index(self._directions, rank)
+        self._index = direction_index(self._directions, rank)
 
     def near(self, products: DataFrame, partners: DataFrame | None = None) -> Self:
         view, needed = copy(self), products if partners is None else products.union(partners)
