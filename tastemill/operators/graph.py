@@ -9,12 +9,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tastemill.functions.numbers import rounded
-from tastemill.session import spread
-from tastemill.sources.scratch import materialize
+from tastemill.functions.numbers import hash_bucket, rounded
+from tastemill.operators.blocks import Blocks
+from tastemill.session import task_count
+from tastemill.sources.lookups import bloom_filter
+from tastemill.sources.scratch import materialize, settled
 
 _WEIGHT_BANDS = 20
 _LAYERS_PER_MERGE = 8
+# The origins of a block have about this many links, and those that are kept together this many at most.
+_LINKS_PER_BLOCK, _LINKS_PER_GROUP = 250_000, 20_000
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
@@ -72,28 +76,45 @@ def strongest_paths(links: DataFrame, threshold: float) -> DataFrame:
 
     Only paths that improved in the last iteration are extended. Links are banded by weight, and a path is joined
     just to the bands that can keep it above the threshold, so it never meets the mass of a hub's weak links.
+
+    Paths stay in the block of their origin, which is sent the links that they can follow. The many ways between two
+    products are compared there and never shuffled.
     """
     direct = links.selectExpr("product_id", "similar_id", "least(similarity, 1D) AS strength")
     steps = direct.toDF("via", "target", "weight").withColumn("band", F.expr(f"floor((1 - weight) * {_WEIGHT_BANDS})"))
     bands = f"explode(sequence(0L, floor((1 - {threshold}D / strength) * {_WEIGHT_BANDS}))) AS band"
 
-    def strongest(*paths: DataFrame) -> DataFrame:
-        pairs = reduce(DataFrame.unionByName, paths).groupBy("product_id", "similar_id")
-        return pairs.agg(F.max("strength").alias("strength"))
+    def strongest(paths: DataFrame) -> DataFrame:
+        return paths.groupBy("block", "product_id", "similar_id").agg(F.max("strength").alias("strength"))
 
-    frontier, layers = direct, [direct]
+    blocks = Blocks(task_count(links.sparkSession, links.count() / _LINKS_PER_BLOCK))
+    frontier = settled(direct.join(_origin_blocks(links, blocks), "product_id", "left").fillna({"block": 0}))
+    layers = [frontier]
     while not frontier.isEmpty():
+        ends = frontier.groupBy("block", F.col("similar_id").alias("via")).agg(F.max("strength").alias("strength"))
+        ends, origins = settled(ends), frontier.select("product_id").distinct()
+        sent = ends.selectExpr("block", "via", bands).join(bloom_filter(ends.select("via"))(steps), ["via", "band"])
         longer = (
-            spread(frontier)
-            .selectExpr("product_id", "similar_id AS via", "strength", bands)
-            .join(steps, ["via", "band"])
-            .selectExpr("product_id", "target AS similar_id", "strength * weight AS strength")
+            blocks.place(frontier)
+            .selectExpr("block", "product_id", "similar_id AS via", "strength", bands)
+            .join(blocks.hold(sent), ["block", "via", "band"])
+            .selectExpr("block", "product_id", "target AS similar_id", "strength * weight AS strength")
             .where((rounded(F.col("strength")) > threshold) & F.expr("product_id <> similar_id"))
         )
-        known = reduce(DataFrame.unionByName, layers).toDF("origin", "end", "best")
-        no_better = F.expr("product_id = origin AND similar_id = end AND strength <= best")
-        frontier = materialize(strongest(longer).join(known, no_better, "left_anti"))
+        known = blocks.hold(bloom_filter(origins)(reduce(DataFrame.unionByName, layers)))
+        known = known.selectExpr("block AS home", "product_id AS origin", "similar_id AS end", "strength AS best")
+        no_better = F.expr("block = home AND product_id = origin AND similar_id = end AND strength <= best")
+        frontier = settled(strongest(longer).join(known, no_better, "left_anti"))
         layers.append(frontier)
         if len(layers) > _LAYERS_PER_MERGE:
-            layers = [materialize(strongest(*layers))]
-    return strongest(*layers)
+            layers = [settled(strongest(blocks.place(reduce(DataFrame.unionByName, layers))))]
+    return strongest(blocks.place(reduce(DataFrame.unionByName, layers))).drop("block")
+
+
+def _origin_blocks(links: DataFrame, blocks: Blocks) -> DataFrame:
+    """``(product_id, block)``. Products with much the same neighbours, by their least hash, tend to share a block."""
+    group = F.expr("least(min(xxhash64(similar_id)), xxhash64(product_id)) AS group")
+    origins = links.groupBy("product_id").agg(group, F.count("*").alias("links"))
+    sizes = origins.groupBy("group").agg(F.expr(f"ceil(sum(links) / {_LINKS_PER_GROUP}) AS pieces"))
+    block = hash_bucket(blocks.count, "group", hash_bucket(F.col("pieces"), "product_id"))
+    return origins.join(sizes, "group").select("product_id", block.alias("block"))
