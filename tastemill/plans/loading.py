@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.session import source_bytes, task_count
 from tastemill.sources import tables
 from tastemill.sources.formats import RATING_COLUMNS, accepted, parse_product_lines, parse_rating_lines, rejected
 from tastemill.sources.lines import read_lines
@@ -14,6 +15,8 @@ from tastemill.sources.store import Store
 
 _PARSERS = {"products": parse_product_lines, "ratings": parse_rating_lines}
 _RATINGS_BY = {"user": tables.RATINGS, "product": tables.RATINGS_BY_PRODUCT}
+# Stored ratings take over ten times their size in memory, so a task counts the partners of only this many bytes.
+_BYTES_PER_TASK = 4 << 20
 
 
 class MalformedLineError(ValueError):
@@ -73,7 +76,9 @@ def summarize_ratings_of(store: Store, kind: str, rows: DataFrame) -> DataFrame:
     """For every user or product that ``rows`` names: its stored ratings, distinct partners and latest time."""
     key, partner = ("user_id", "product_id") if kind == "user" else ("product_id", "user_id")
     wanted = rows.select(key).dropna().distinct()
-    found = store.read(_RATINGS_BY[kind], Lookup(wanted)).groupBy(key)
+    stored = store.read(_RATINGS_BY[kind], Lookup(wanted))
+    tasks = task_count(store.spark, source_bytes(stored) / _BYTES_PER_TASK)
+    found = stored.repartition(tasks, key, partner).groupBy(key)
     summary = found.agg(
         F.count("*").alias("rating_count"),
         F.count_distinct(partner).alias("partner_count"),
