@@ -8,24 +8,30 @@ with the user's recent ratings to get its priority.
 """
 
 from copy import copy
+from math import ceil
 from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.defaults import LIST_SIZE, SIMILARITY_THRESHOLD, STORED_MODEL_RANK
+from tastemill.defaults import HISTORY_SIZE, LIST_SIZE, SIMILARITY_THRESHOLD, STORED_MODEL_RANK
 from tastemill.functions.numbers import is_like, priority, rounded
 from tastemill.functions.vectors import dot
+from tastemill.operators.blocks import Blocks
 from tastemill.operators.cleaning import directions, stored_similarities
 from tastemill.operators.long_lists import HEAD_SIZE, list_heads
 from tastemill.operators.ranking import flatten, top_k
 from tastemill.operators.search import best_matches, direction_index
-from tastemill.session import parallelism
+from tastemill.session import parallelism, task_count
 from tastemill.sources.lookups import KeyedCopy, Lookup
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import materialize, settled
 
 # A long list is narrowed down for spans of this many binary digits of moments, and at last for single moments.
 _SPAN_BITS = (24, 18, 12, 6, 0)
+# A task holds the neighbour lists of this many moments of a timeline.
+_MOMENTS_PER_BLOCK = 50_000
+_RATED_BY_THEN = "user_id = rater_id AND candidate_id = rated_id AND (since IS NULL OR since <= moment)"
+_ENTRIES = "inline(arrays_zip(candidates, similarities)) AS (candidate_id, similarity)"
 
 
 class Similarities(Protocol):
@@ -37,6 +43,9 @@ class Similarities(Protocol):
     def candidates(self, triggers: DataFrame, rated: DataFrame, k: int = LIST_SIZE) -> DataFrame:
         """``(moment, user_id, candidate_id, similarity, rank)``. Rated products go before the cut."""
 
+    def with_histories(self, candidates: DataFrame, histories: DataFrame) -> DataFrame:
+        """Candidates with the ``history`` of their moment, partitioned as ``similar_pairs`` wants them."""
+
     def similar_pairs(self, pairs: DataFrame) -> DataFrame:
         """The rows whose ``candidate_id`` is similar to their ``product_id``, with that ``similarity``."""
 
@@ -61,25 +70,78 @@ class StoredSimilarities:
 
     def candidates(self, triggers: DataFrame, rated: DataFrame, k: int = LIST_SIZE) -> DataFrame:
         """Only the triggers that use up the head of a long list go on to read all of it."""
-        found = _nearest_unrated(triggers, self._heads, rated, k)
+        found = self._from_heads(triggers, rated, k)
         if self._long_lists is None:
             return found
-        found = materialize(found)
+        found = settled(found)
         at_risk = triggers.join(self._long_lists, "product_id", "left_semi")
         short = materialize(at_risk.join(found.where(f"rank = {k}"), "moment", "left_anti"))
         repeats = short.groupBy("user_id", "product_id").count().agg(F.max("count")).first()[0]
         if repeats is None:
             return found
         search = _nearest_unrated if repeats <= 2 ** _SPAN_BITS[-2] else _nearest_unrated_by_spans
-        return found.join(short, "moment", "left_anti").unionByName(search(short, self._edges, rated, k))
+        # The head comes first in its list, so what was found there stands and only the further ranks are new.
+        redone = search(short, self._edges, rated, k).join(short.drop("user_id"), "moment")
+        heads = self._heads.selectExpr("product_id", "similar_id AS candidate_id")
+        return found.unionByName(redone.join(heads, heads.columns, "left_anti").select(found.columns))
+
+    def with_histories(self, candidates: DataFrame, histories: DataFrame) -> DataFrame:
+        return _by_moment(candidates).join(histories, "moment")
 
     def similar_pairs(self, pairs: DataFrame) -> DataFrame:
-        close = self._edges.where(F.col("similarity") > self._threshold)
-        return pairs.join(close.toDF("candidate_id", "product_id", "similarity"), ["candidate_id", "product_id"])
+        return pairs.join(self._close(), ["candidate_id", "product_id"])
 
     def reported(self, value: Column) -> Column:
         return rounded(value)
 
+    def _close(self) -> DataFrame:
+        return self._edges.where(F.col("similarity") > self._threshold).toDF("candidate_id", "product_id", "similarity")
+
+    def _from_heads(self, triggers: DataFrame, rated: DataFrame, k: int) -> DataFrame:
+        return _nearest_unrated(triggers, self._heads, rated, k)
+
+
+class TimelineSimilarities(StoredSimilarities):
+    """Stored similarities for all moments of a ``timeline``. Further columns of a trigger stay with its candidates.
+
+    Consecutive moments form a block, and the lists that it needs are sent there whole. Moments times neighbours, and
+    candidates times history entries, then exist only inside a task.
+    """
+
+    def __init__(
+        self,
+        neighbour_lists: DataFrame,
+        moments: DataFrame,
+        head_size: int = HEAD_SIZE,
+        block_rows: int = _MOMENTS_PER_BLOCK,
+    ):
+        super().__init__(neighbour_lists, head_size=head_size)
+        self._moments, count = moments, moments.count() + HISTORY_SIZE
+        self._blocks = Blocks(task_count(moments.sparkSession, count / block_rows))
+        self._span = ceil(count / self._blocks.count)
+
+    def with_histories(self, candidates: DataFrame, histories: DataFrame) -> DataFrame:
+        held = self._blocks.hold(self._with_block(histories))
+        return self._blocks.place(self._with_block(candidates)).join(held, ["block", "moment"])
+
+    def similar_pairs(self, pairs: DataFrame) -> DataFrame:
+        last = f"int((moment + {HISTORY_SIZE - 1}) DIV {self._span})"
+        remembered = self._moments.selectExpr("*", f"explode(sequence(int(moment DIV {self._span}), {last})) AS block")
+        sent = self._blocks.place(_lists_for(remembered, self._close())).selectExpr("block", "product_id", _ENTRIES)
+        return pairs.join(sent.hint("shuffle_hash"), ["block", "candidate_id", "product_id"])
+
+    def _from_heads(self, triggers: DataFrame, rated: DataFrame, k: int) -> DataFrame:
+        triggers, blocks = self._with_block(triggers), self._blocks
+        lists = blocks.hold(_lists_for(triggers, self._heads.withColumnRenamed("similar_id", "candidate_id")))
+        neighbours = blocks.place(triggers).join(lists, ["block", "product_id"]).selectExpr(*triggers.columns, _ENTRIES)
+        rated = blocks.hold(rated.join(triggers.select("block", "user_id").distinct(), "user_id"))
+        rated = rated.selectExpr("block AS home", "user_id AS rater_id", "product_id AS rated_id", "since")
+        unrated = neighbours.join(rated, F.expr(f"block = home AND {_RATED_BY_THEN}"), "left_anti")
+        return top_k(unrated, ["moment", "block"], _nearest_first(), k).drop("block", "product_id")
+
+    def _with_block(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("block", F.expr(f"int(moment DIV {self._span})"))
+
 
 class VectorSimilarities:
     """Cosines computed from product vectors when they are needed, so that no table of all similar pairs exists."""
@@ -102,6 +164,9 @@ class VectorSimilarities:
         found = found.selectExpr("user_id", "product_id AS candidate_id", "score AS similarity", "rank")
         return triggers.select("moment", "user_id").join(found, "user_id")
 
+    def with_histories(self, candidates: DataFrame, histories: DataFrame) -> DataFrame:
+        return _by_moment(candidates).join(histories, "moment")
+
     def similar_pairs(self, pairs: DataFrame) -> DataFrame:
         vectors = self._directions
         both = pairs.join(vectors.toDF("candidate_id", "candidate"), "candidate_id").join(vectors, "product_id")
@@ -120,12 +185,13 @@ def prioritize(candidates: DataFrame, histories: DataFrame, similarities: Simila
     Returns ``(moment, user_id, product_id, base, likes, dislikes, priority, rank)``. Only history entries similar
     to the candidate count: ``base`` is their mean of similarity times score. Candidates without any are dropped.
     """
-    entries = _by_moment(candidates).join(histories.select("moment", "history"), "moment")
+    entries = similarities.with_histories(candidates, histories.select("moment", "history"))
+    others = entries.drop("moment", "candidate_id", "similarity", "rank", "history").columns
     entries = entries.withColumn("entry", F.explode("history"))
-    pairs = entries.select("moment", "user_id", "candidate_id", "entry.product_id", "entry.score")
+    pairs = entries.select("moment", *others, "candidate_id", "entry.product_id", "entry.score")
     terms = (
         similarities.similar_pairs(pairs)
-        .groupBy("moment", "user_id", F.col("candidate_id").alias("product_id"))
+        .groupBy("moment", *others, F.col("candidate_id").alias("product_id"))
         .agg(
             F.expr("avg(similarity * score) AS base"),
             F.count_if(is_like("score")).cast("int").alias("likes"),
@@ -133,7 +199,7 @@ def prioritize(candidates: DataFrame, histories: DataFrame, similarities: Simila
         )
     )
     value = priority(F.col("base"), F.col("likes"), F.col("dislikes"))
-    rank = F.row_number().over(Window.partitionBy("moment").orderBy(rounded(value).desc(), "product_id"))
+    rank = F.row_number().over(Window.partitionBy("moment", *others).orderBy(rounded(value).desc(), "product_id"))
     return terms.withColumns({"priority": similarities.reported(value), "rank": rank})
 
 
@@ -142,12 +208,18 @@ def _by_moment(rows: DataFrame) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession), "moment")
 
 
+def _lists_for(moments: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``candidates`` and ``similarities`` of a product, once for every block with a moment on it."""
+    lists = edges.groupBy("product_id").agg(F.expr("collect_list(struct(candidate_id, similarity)) AS edges"))
+    lists = lists.selectExpr("product_id", "edges.candidate_id AS candidates", "edges.similarity AS similarities")
+    return moments.select("block", "product_id").distinct().join(lists, "product_id")
+
+
 def _nearest_unrated(triggers: DataFrame, edges: DataFrame, rated: DataFrame, k: int) -> DataFrame:
     neighbours = _by_moment(triggers).join(edges, "product_id")
     neighbours = neighbours.selectExpr("moment", "user_id", "similar_id AS candidate_id", "similarity")
     rated = rated.selectExpr("user_id AS rater_id", "product_id AS rated_id", "since")
-    by_then = F.expr("user_id = rater_id AND candidate_id = rated_id AND (since IS NULL OR since <= moment)")
-    return top_k(neighbours.join(rated, by_then, "left_anti"), ["moment"], _nearest_first(), k)
+    return top_k(neighbours.join(rated, F.expr(_RATED_BY_THEN), "left_anti"), ["moment"], _nearest_first(), k)
 
 
 def _nearest_unrated_by_spans(triggers: DataFrame, edges: DataFrame, rated: DataFrame, k: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tastemill.defaults import HISTORY_SIZE, LIST_SIZE
 from tastemill.operators.cleaning import complete_events, rated_pairs
 from tastemill.operators.history import timeline, with_history
-from tastemill.operators.realtime import StoredSimilarities, prioritize
+from tastemill.operators.realtime import TimelineSimilarities, prioritize
 from tastemill.sources import tables
 from tastemill.sources.scratch import materialize
 from tastemill.sources.store import Store
@@ -18,7 +18,7 @@ class Replay:
     def __init__(self, events: DataFrame, neighbour_lists: DataFrame, ratings: DataFrame, k: int = LIST_SIZE):
         self._k = k
         self._moments = timeline(complete_events(events))
-        self._similarities = StoredSimilarities(neighbour_lists)
+        self._similarities = TimelineSimilarities(neighbour_lists, self._moments)
         users = self._moments.select("user_id").distinct()
         before_any_event = rated_pairs(ratings).join(users, "user_id").selectExpr("*", "0L AS moment")
         rated = before_any_event.unionByName(self._moments.select(before_any_event.columns))
@@ -31,12 +31,12 @@ class Replay:
 
     def candidates(self) -> DataFrame:
         """Per event, the most similar products that the user had not rated by then."""
-        return self._by_event(self._candidates()).select("event_id", "rank", "user_id", "candidate_id", "similarity")
+        return self._candidates().select("event_id", "rank", "user_id", "candidate_id", "similarity")
 
     def lists(self) -> DataFrame:
         """The list after every event, with the terms of each priority."""
         columns = ["event_id", "rank", "user_id", "product_id", "base", "likes", "dislikes", "priority"]
-        return self._by_event(self._lists()).select(columns)
+        return self._lists().select(columns)
 
     def hit_rate(self) -> DataFrame:
         """How often the product rated next stood at each rank, and within it. Rank 0 counts the misses."""
@@ -50,15 +50,12 @@ class Replay:
         return rows.selectExpr("hit_rank", "trial_count", f"try_divide({within}, trials) AS hit_rate")
 
     def _candidates(self) -> DataFrame:
-        triggers = self._moments.select("moment", "user_id", "product_id")
+        triggers = self._moments.select("moment", "event_id", "user_id", "product_id")
         return self._similarities.candidates(triggers, self._rated, self._k)
 
     def _lists(self) -> DataFrame:
         return prioritize(self._candidates(), with_history(self._moments), self._similarities)
 
-    def _by_event(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._moments.select("moment", "event_id"), "moment")
-
 
 def event_histories(events: DataFrame, size: int = HISTORY_SIZE) -> DataFrame:
     """One row per event and entry of its user's history at that time; ``recency`` 1 is the event itself."""
