@@ -7,6 +7,7 @@ fits one setting at a time.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.defaults import MODEL_ITERATIONS, MODEL_RANK, MODEL_REG, SEED
+from tastemill.functions.numbers import hash_bucket
 from tastemill.functions.vectors import dot
+from tastemill.operators.blocks import Blocks
 from tastemill.operators.cleaning import rated_pairs, scored_ratings
 from tastemill.operators.least_squares import LeastSquares, both_equations, gram_matrix, unpacked
 from tastemill.operators.matrices import values
 from tastemill.operators.ridge import Setting, Stack
-from tastemill.session import spread
+from tastemill.session import parallelism, spread
 from tastemill.sources.scratch import ScratchArea, materialize, scratch_scope, settled
 
 KINDS = ("user", "product")
@@ -27,6 +30,8 @@ KINDS = ("user", "product")
 _RANKS_PER_PASS = 600
 # With many ratings a pass takes fewer settings, down to the widest alone, so that a step shuffles about this much.
 _STEP_BYTES = 2 << 30
+# A task that predicts holds this many bytes of each side's vectors, each of which has a fixed overhead.
+_TILE_BYTES, _VECTOR_OVERHEAD = 128 << 20, 80
 
 
 @dataclass(frozen=True)
@@ -127,8 +132,12 @@ def with_predictions(
 
     With ``how="left"``, rows that lack a vector stay and get a null prediction.
     """
-    joined = rows.join(users.selectExpr("user_id", "features AS taste"), "user_id", how)
-    joined = joined.join(products.selectExpr("product_id", "features AS traits"), "product_id", how)
+    users = users.selectExpr("user_id", "features AS taste")
+    products = products.selectExpr("product_id", "features AS traits")
+    if rows.isStreaming:
+        joined = rows.join(users, "user_id", how).join(products, "product_id", how)
+    else:
+        joined = _joined_in_tiles(rows, users, products, _TILE_BYTES // (8 * rank + _VECTOR_OVERHEAD), how)
     return joined.select(
         *rows.columns,
         F.isnotnull("taste").alias("user_known"),
@@ -137,6 +146,24 @@ def with_predictions(
     )
 
 
+def _joined_in_tiles(rows: DataFrame, users: DataFrame, products: DataFrame, tile_rows: int, how: str) -> DataFrame:
+    """Join both sides where a band of users crosses a band of products, so that no row is shuffled with a vector."""
+    across = max(1, ceil(products.count() / tile_rows))
+    down = max(ceil(users.count() / tile_rows), ceil(parallelism(rows.sparkSession) / across))
+    user_band, product_band = hash_bucket(down, "user_id"), hash_bucket(across, "product_id")
+    tiles, rows = Blocks(down * across), rows.withColumn("block", user_band * across + product_band)
+    if across == 1:
+        users = users.withColumn("block", user_band)
+        products = products.withColumn("block", F.expr(f"explode(sequence(0, {down - 1}))"))
+    else:
+        # Vectors go only where a row needs them, so their copies can never outgrow the rows.
+        rows = settled(rows)
+        users = rows.select("block", "user_id").distinct().join(users, "user_id")
+        products = rows.select("block", "product_id").distinct().join(products, "product_id")
+    rows = tiles.place(rows).join(tiles.hold(users), ["block", "user_id"], how)
+    return rows.join(tiles.hold(products), ["block", "product_id"], how)
+
+
 def _side_by_side(settings: Sequence[Setting], pair_count: int) -> Iterator[Stack]:
     affordable = _STEP_BYTES // (np.dtype(np.float32).itemsize * max(pair_count, 1))
     ranks_per_pass = min(_RANKS_PER_PASS, max(affordable, *(setting.rank for setting in settings)))

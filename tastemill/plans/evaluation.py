@@ -11,7 +11,6 @@ from tastemill.functions.numbers import finite_or_null, is_like, rounded
 from tastemill.operators import als
 from tastemill.operators.cleaning import complete_events, once_per_event, scored_ratings
 from tastemill.plans.model_lists import stored_model
-from tastemill.session import spread
 from tastemill.sources import tables
 from tastemill.sources.scratch import small_table
 from tastemill.sources.store import Store
@@ -93,13 +92,13 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported model's error on the stored ratings."""
     store = Store.over(spark, data_dir)
-    return monthly_error(spread(store.read(tables.RATINGS)), *stored_model(store))
+    return monthly_error(store.read(tables.RATINGS), *stored_model(store))
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of the exported model's errors on the stored ratings."""
     store = Store.over(spark, data_dir)
-    return error_quantiles(spread(store.read(tables.RATINGS)), *stored_model(store))
+    return error_quantiles(store.read(tables.RATINGS), *stored_model(store))
 
 
 def als_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
