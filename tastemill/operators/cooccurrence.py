@@ -18,6 +18,8 @@ from tastemill.sources.scratch import materialize, small_table
 
 _BASKET_SIZE = 256
 _MASK_BITS = 4096
+# A bit is compared for all pairs of products, so it pays only for an account that rated over this share of them.
+_LEAST_SHARE = 0.01
 
 
 def co_rated_neighbours(
@@ -34,7 +36,8 @@ def co_rated_neighbours(
     """
     pairs = materialize(pairs.distinct())
     busy = materialize(pairs.groupBy("user_id").count().where(f"count > {basket_size}"))
-    busiest = busy.orderBy(F.desc("count"), "user_id").take(mask_bits)
+    least = _LEAST_SHARE * pairs.select("product_id").distinct().count()
+    busiest = busy.where(F.col("count") > least).orderBy(F.desc("count"), "user_id").take(mask_bits)
     bits, words = [(row.user_id, bit) for bit, row in enumerate(busiest)], range((max(len(busiest), 1) + 63) // 64)
     marked = pairs.join(small_table(pairs.sparkSession, bits, "user_id bigint, bit int"), "user_id", "left")
     mask = ", ".join(f"bit_or(if(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0L))" for word in words)
@@ -42,12 +45,14 @@ def co_rated_neighbours(
     products = materialize(marked.groupBy("product_id").agg(*profile))
     others = products.toDF("similar_id", "other_mask", "other_size")
     common_bits = " + ".join(f"bit_count(mask[{word}] & other_mask[{word}])" for word in words)
+    own_bits = " + ".join(f"bit_count(mask[{word}])" for word in words)
 
     def best(scored: DataFrame) -> DataFrame:
         return top_k(scored, ["product_id"], [F.desc("similarity"), "similar_id"], k)
 
     def with_similarity(counted: DataFrame) -> DataFrame:
-        both = counted.join(products, "product_id").join(others, "similar_id")
+        hopeful = counted.join(products, "product_id").where(f"count + {own_bits} >= {min_shared}")
+        both = hopeful.join(others, "similar_id")
         shared = both.withColumn("shared_raters", F.expr(f"count + {common_bits}"))
         cosine = rounded(F.expr("shared_raters / sqrt(double(size) * other_size)")).alias("similarity")
         enough = shared.where(F.col("shared_raters") >= min_shared)
