@@ -6,6 +6,7 @@ seed's best unused neighbours; the one that does not fit is cut, and its rest is
 """
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -55,7 +56,7 @@ def pack_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:
-            encoder = encoder or BatchEncoder(shared.value, id_type)
+            encoder = encoder or encoder_for(shared.value, id_type)
             yield _chunks(batch["doc_id"].to_numpy(), *encoder.encode(batch["text"], end_id), window)
 
     chunks = settled(texts_of(docs).mapInArrow(cut, _CHUNKS))
@@ -103,6 +104,12 @@ class BatchEncoder:
         return pa.concat_arrays(parts)
 
 
+@lru_cache(maxsize=1)
+def encoder_for(definition: str, id_type: np.dtype) -> BatchEncoder:
+    """One encoder for all tasks of a worker, which so loads the tokenizer and encodes the common words only once."""
+    return BatchEncoder(definition, id_type)
+
+
 def _detach_stops(texts: pa.Array) -> pa.Array:
     """Put a space between a letter from a to z and a full stop or comma, which leaves far fewer distinct words."""
     offsets, data = bytes_of(texts)

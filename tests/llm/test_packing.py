@@ -3,10 +3,11 @@ from math import log
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tastemill.llm.packing import Bm25Index, pack_documents
+from tastemill.llm.packing import Bm25Index, encoder_for, pack_documents
 from tastemill.llm.queries import END_ID, tokenizer_file
 from tests.llm.corpora import ODD_ROWS, documents, prose, standing
 from tests.support import tuples
@@ -67,3 +68,13 @@ def test_index_scores_follow_the_bm25_formula():
     index = Bm25Index(np.cumsum([0, *map(len, chunks)]), np.concatenate(chunks))
     expected = [sum(weight(term, own) for term in terms[0]) for own in terms[1:]]
     np.testing.assert_allclose(index.scores(0)[1:], expected, rtol=1e-5)
+
+
+def test_tasks_share_an_encoder_only_if_they_share_the_tokenizer():
+    text = "one more, and one more."
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        file = Path(tokenizer_file()).with_name(name)
+        first, second = (encoder_for(file.read_text(encoding="utf-8"), np.dtype("<u2")) for _ in range(2))
+        expected = [*Tokenizer.from_file(str(file)).encode(text, add_special_tokens=False).ids, END_ID]
+        assert first is second
+        assert [one.encode(pa.array([text]), END_ID)[1].tolist() for one in (first, second)] == [expected] * 2
