@@ -5,7 +5,14 @@ query is sent only to the blocks that can matter to it. Tasks score their block
 nothing but the matches.
 """
 
-from tastemill.operators.search.dense import approximate_matches, cell_index, direction_index, vector_index
+from tastemill.operators.search.dense import (
+    approximate_matches,
+    cell_index,
+    direction_index,
+    sketch_block_rows,
+    sketch_index,
+    vector_index,
+)
 from tastemill.operators.search.masks import mask_index
 from tastemill.operators.search.matching import Index, all_matches, best_matches
 from tastemill.operators.search.sparse import token_index
@@ -18,6 +25,8 @@ __all__ = [
     "cell_index",
     "direction_index",
     "mask_index",
+    "sketch_block_rows",
+    "sketch_index",
     "token_index",
     "vector_index",
 ]
