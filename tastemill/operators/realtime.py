@@ -130,6 +130,11 @@ class TimelineSimilarities(StoredSimilarities):
         sent = self._blocks.place(_lists_for(remembered, self._close())).selectExpr("block", "product_id", _ENTRIES)
         return pairs.join(sent.hint("shuffle_hash"), ["block", "candidate_id", "product_id"])
 
+    def entries_for(self, lists: DataFrame, wanted: DataFrame) -> DataFrame:
+        """The entries of prioritized lists for ``wanted`` moments and products, picked in the tasks that made them."""
+        held = self._blocks.hold(self._with_block(wanted))
+        return lists.join(held, ["block", "moment", "product_id"], "left_semi")
+
     def _from_heads(self, triggers: DataFrame, rated: DataFrame, k: int) -> DataFrame:
         triggers, blocks = self._with_block(triggers), self._blocks
         lists = blocks.hold(_lists_for(triggers, self._heads.withColumnRenamed("similar_id", "candidate_id")))

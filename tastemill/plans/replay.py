@@ -41,10 +41,10 @@ class Replay:
     def hit_rate(self) -> DataFrame:
         """How often the product rated next stood at each rank, and within it. Rank 0 counts the misses."""
         following = self._moments.selectExpr("user_id", "moment - 1 AS moment", "product_id")
-        trials = following.join(self._moments, ["user_id", "moment"], "left_semi")
-        hits = trials.join(self._lists(), ["moment", "product_id"], "left").fillna({"rank": 0})
-        counts = ", ".join(f"count_if(rank = {rank})" for rank in range(self._k + 1))
-        by_rank = hits.selectExpr(f"array({counts}) AS counts", "count(*) AS trials")
+        trials = materialize(following.join(self._moments, ["user_id", "moment"], "left_semi"))
+        hits, total = self._similarities.entries_for(self._lists(), trials), trials.count()
+        counts = [f"{total}L - count(*)", *(f"count_if(rank = {rank})" for rank in range(1, self._k + 1))]
+        by_rank = hits.selectExpr(f"array({', '.join(counts)}) AS counts", f"{total}L AS trials")
         within = "aggregate(slice(counts, 2, hit_rank), 0L, (total, count) -> total + count)"
         rows = by_rank.selectExpr("*", "posexplode(counts) AS (hit_rank, trial_count)")
         return rows.selectExpr("hit_rank", "trial_count", f"try_divide({within}, trials) AS hit_rate")

@@ -26,3 +26,11 @@ def test_candidates_are_not_shuffled_once_per_history_entry(spark):
     lists = [(product, [(100 + 20 * product + n, 0.9) for n in range(20)]) for product in range(50)]
     stored = small_table(spark, lists, tables.NEIGHBOUR_LISTS.schema), small_table(spark, [], tables.RATINGS.schema)
     assert 0 < shuffled(spark, lambda: Replay(spark.range(5000).selectExpr(*event), *stored).lists()) < 5000 * 20 * 40
+
+
+def test_hits_are_found_without_shuffling_the_lists(spark):
+    event = "id AS event_id", "id DIV 10 AS user_id", "pmod(xxhash64(id), 90) AS product_id", "4D AS score", "id AS ts"
+    lists = [(product, [((product + 3 * n + 1) % 90, 0.7 + n / 100) for n in range(25)]) for product in range(90)]
+    stored = small_table(spark, lists, tables.NEIGHBOUR_LISTS.schema), small_table(spark, [], tables.RATINGS.schema)
+    replay = Replay(spark.range(5000).selectExpr(*event), *stored)
+    assert shuffled(spark, replay.hit_rate) - shuffled(spark, replay.lists) < 5000 * 50
