@@ -11,6 +11,7 @@ from tastemill.operators.search.dense import (
     direction_index,
     sketch_block_rows,
     sketch_index,
+    vector_block_rows,
     vector_index,
 )
 from tastemill.operators.search.masks import mask_index
@@ -28,5 +29,6 @@ __all__ = [
     "sketch_block_rows",
     "sketch_index",
     "token_index",
+    "vector_block_rows",
     "vector_index",
 ]
