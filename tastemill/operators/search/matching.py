@@ -209,12 +209,12 @@ class _Tiles:
         self._has_one_block = index.block_count == 1
         # Every tile costs a copy of its block, so large blocks get few more tiles than there are cores.
         affordable = parallelism(self._spark) * BLOCK_ROWS // max(index.block_rows, BLOCK_ROWS)
-        tasks = max(self._spark.sparkContext.defaultParallelism, affordable)
+        cores = self._spark.sparkContext.defaultParallelism
         if self._has_one_block:
-            self._copies = {0: tasks}
+            self._copies = {0: max(cores, affordable)}
         else:
             loads = dict(visits.groupBy("block").count().collect())
-            per_task = min(ceil(sum(loads.values()) / (2 * tasks)), _VISITS_PER_TASK)
+            per_task = min(ceil(sum(loads.values()) / max(cores, 2 * affordable)), _VISITS_PER_TASK)
             self._copies = {block: ceil(load / per_task) for block, load in sorted(loads.items())}
 
     def arrange(self, items: DataFrame, visits: DataFrame) -> DataFrame:
