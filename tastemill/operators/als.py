@@ -32,6 +32,8 @@ _RANKS_PER_PASS = 600
 _STEP_BYTES = 2 << 30
 # A task that predicts holds this many bytes of each side's vectors, each of which has a fixed overhead.
 _TILE_BYTES, _VECTOR_OVERHEAD = 128 << 20, 80
+# Up to this many bands of products, sending vectors to all of their tiles costs less than finding out who needs them.
+_FEW_BANDS = 3
 
 
 @dataclass(frozen=True)
@@ -152,18 +154,25 @@ def _joined_in_tiles(rows: DataFrame, users: DataFrame, products: DataFrame, til
     down = max(ceil(users.count() / tile_rows), ceil(parallelism(rows.sparkSession) / across))
     user_band, product_band = hash_bucket(down, "user_id"), hash_bucket(across, "product_id")
     tiles, rows = Blocks(down * across), rows.withColumn("block", user_band * across + product_band)
-    if across == 1:
-        users = users.withColumn("block", user_band)
-        products = products.withColumn("block", F.expr(f"explode(sequence(0, {down - 1}))"))
+    if across <= _FEW_BANDS:
+        users = users.withColumn("block", F.explode(F.sequence(user_band * across, (user_band + 1) * across - 1)))
+        in_every_band = F.sequence(product_band, F.lit(tiles.count - 1), F.lit(across))
+        products = products.withColumn("block", F.explode(in_every_band))
     else:
         # Vectors go only where a row needs them, so their copies can never outgrow the rows.
         rows = settled(rows)
-        users = rows.select("block", "user_id").distinct().join(users, "user_id")
-        products = rows.select("block", "product_id").distinct().join(products, "product_id")
+        users, products = _where_needed(users, rows), _where_needed(products, rows)
     rows = tiles.place(rows).join(tiles.hold(users), ["block", "user_id"], how)
     return rows.join(tiles.hold(products), ["block", "product_id"], how)
 
 
+def _where_needed(vectors: DataFrame, rows: DataFrame) -> DataFrame:
+    """A copy of each vector for every ``block`` in which a row names its id."""
+    key = vectors.columns[0]
+    routes = rows.groupBy(key).agg(F.collect_set("block").alias("block"))
+    return vectors.join(routes, key).withColumn("block", F.explode("block"))
+
+
 def _side_by_side(settings: Sequence[Setting], pair_count: int) -> Iterator[Stack]:
     affordable = _STEP_BYTES // (np.dtype(np.float32).itemsize * max(pair_count, 1))
     ranks_per_pass = min(_RANKS_PER_PASS, max(affordable, *(setting.rank for setting in settings)))

@@ -25,3 +25,25 @@ def test_many_tiles_keep_repeated_unknown_and_null_ids(spark, how):
         found = als.with_predictions(ratings, users, products, 2, how).select(*ratings.columns, "prediction")
     expected = ratings.selectExpr("*", "if(user_id < 10 AND product_id < 10, user_id * product_id + 1D, NULL) AS dot")
     assert tuples(found) == tuples(expected if how == "left" else expected.dropna())
+
+
+def test_a_second_band_of_products_costs_little_more_than_one(spark):
+    vectors = spark.range(2000).selectExpr("id", "transform(sequence(1, 50), n -> xxhash64(id, n) / 1e19) AS features")
+    ratings = spark.range(20_000).selectExpr("pmod(xxhash64(id), 2000) AS user_id", "id % 2000 AS product_id")
+    users, products = vectors.toDF("user_id", "features"), vectors.toDF("product_id", "features")
+    products = products.selectExpr("product_id", "reverse(features) AS features")
+    with patch.object(als, "parallelism", return_value=4):
+        one_band = shuffled(spark, lambda: als.with_predictions(ratings, users, products, 50))
+        with patch.object(als, "_TILE_BYTES", 1000 * 480):
+            assert shuffled(spark, lambda: als.with_predictions(ratings, users, products, 50)) < 1.1 * one_band
+
+
+@pytest.mark.parametrize("tile_rows", [4, 5])
+def test_a_few_bands_give_every_rating_one_prediction(spark, tile_rows):
+    ratings = spark.range(300).selectExpr("nullif(id % 13, 3) AS user_id", "nullif(id % 11, 4) AS product_id")
+    vectors = spark.range(10).selectExpr("id", "array(double(id), 1D) AS features")
+    users, products = vectors.toDF("user_id", "features"), vectors.toDF("product_id", "features")
+    with patch.object(als, "_TILE_BYTES", tile_rows * 96):
+        found = als.with_predictions(ratings, users, products, 2, "left").select(*ratings.columns, "prediction")
+    expected = ratings.selectExpr("*", "if(user_id < 10 AND product_id < 10, user_id * product_id + 1D, NULL) AS dot")
+    assert tuples(found) == tuples(expected)
