@@ -54,16 +54,27 @@ class Similarities(Protocol):
 
 
 class StoredSimilarities:
-    """Similarities looked up in a table of neighbour lists."""
+    """Similarities looked up in a table of neighbour lists.
 
-    def __init__(self, neighbour_lists: DataFrame, threshold: float = SIMILARITY_THRESHOLD, head_size: int = HEAD_SIZE):
-        self._threshold = threshold
-        self._keyed_edges = KeyedCopy(stored_similarities(neighbour_lists))
-        self._edges = self._keyed_edges.read()
+    ``keyed`` lays them out so that a small batch reads only its own. A job that reads them all can spare those copies.
+    """
+
+    def __init__(
+        self,
+        neighbour_lists: DataFrame,
+        threshold: float = SIMILARITY_THRESHOLD,
+        head_size: int = HEAD_SIZE,
+        keyed: bool = True,
+    ):
+        self._threshold, edges = threshold, stored_similarities(neighbour_lists)
+        self._keyed_edges = KeyedCopy(edges) if keyed else None
+        self._edges = self._keyed_edges.read() if keyed else settled(edges)
         self._heads, self._long_lists = list_heads(self._edges, head_size)
-        self._keyed_heads = self._keyed_edges if self._long_lists is None else KeyedCopy(self._heads)
+        self._keyed_heads = KeyedCopy(self._heads) if keyed and self._long_lists is not None else self._keyed_edges
 
     def near(self, products: DataFrame, partners: DataFrame | None = None) -> Self:
+        if self._keyed_edges is None:
+            return self
         view, theirs = copy(self), Lookup(products.distinct())
         view._edges, view._heads = self._keyed_edges.read(theirs), self._keyed_heads.read(theirs)
         return view
@@ -115,7 +126,7 @@ class TimelineSimilarities(StoredSimilarities):
         head_size: int = HEAD_SIZE,
         block_rows: int = _MOMENTS_PER_BLOCK,
     ):
-        super().__init__(neighbour_lists, head_size=head_size)
+        super().__init__(neighbour_lists, head_size=head_size, keyed=False)
         self._moments, count = moments, moments.count() + HISTORY_SIZE
         self._blocks = Blocks(task_count(moments.sparkSession, count / block_rows))
         self._span = ceil(count / self._blocks.count)

@@ -1,10 +1,12 @@
 """A replay in blocks of the timeline gives the plain joins' rows without shuffling their fan-out."""
 
+from unittest.mock import patch
+
 from tastemill.operators.cleaning import complete_events
 from tastemill.operators.history import timeline, with_history
 from tastemill.operators.realtime import StoredSimilarities, TimelineSimilarities, prioritize
 from tastemill.plans.replay import Replay
-from tastemill.sources import tables
+from tastemill.sources import lookups, tables
 from tastemill.sources.scratch import small_table
 from tastemill.sources.store import Store
 from tests.support import assert_same_rows
@@ -34,3 +36,13 @@ def test_hits_are_found_without_shuffling_the_lists(spark):
     stored = small_table(spark, lists, tables.NEIGHBOUR_LISTS.schema), small_table(spark, [], tables.RATINGS.schema)
     replay = Replay(spark.range(5000).selectExpr(*event), *stored)
     assert shuffled(spark, replay.hit_rate) - shuffled(spark, replay.lists) < 5000 * 50
+
+
+def test_a_replay_lays_out_no_neighbours_for_lookups(spark):
+    events = spark.range(1).selectExpr("id AS event_id", "id AS user_id", "id AS product_id", "4D AS score", "id AS ts")
+    lists = [(0, [(n, 1 - n / 1000) for n in range(300)])]
+    stored = small_table(spark, lists, tables.NEIGHBOUR_LISTS.schema), small_table(spark, [], tables.RATINGS.schema)
+    with patch.object(lookups, "write_buckets", wraps=lookups.write_buckets) as lay_out:
+        found = Replay(events, *stored).candidates().select("rank", "candidate_id").collect()
+    assert sorted(found) == [(n, n) for n in range(1, 21)]
+    assert not lay_out.called
